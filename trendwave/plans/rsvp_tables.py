@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendwave.defaults import ALPHA, PERIOD_MS
 from trendwave.functions.scalars import is_accepted
-from trendwave.operators import scoring, trending
+from trendwave.operators import approx, reports, rsvp_state, scoring, trending
 from trendwave.operators.prepare import project_rsvps, scoring_input
 from trendwave.sources.tables import read_table
 
@@ -231,3 +231,118 @@ RSVP_TOPIC_NAMES_SQL = """
 SELECT rsvp_id, mtime, list_transform("group".group_topics, lambda x: x.topic_name) AS topic_name
 FROM rsvps
 """
+
+
+# ------------------------------------------------------- answers and reports
+
+def current_rsvp_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of every RSVP, by ``mtime`` (one row per ``rsvp_id``)."""
+    return rsvp_state.upsert_rsvp_state(_rsvps(spark, table_dir))
+
+
+def current_yes_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current yes answers, guests and people per event, honouring changed answers."""
+    return rsvp_state.current_yes_counts(current_rsvp_state(spark, table_dir))
+
+
+def event_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One descriptive row per event from its latest RSVP."""
+    return rsvp_state.event_profiles(_rsvps(spark, table_dir))
+
+
+def yes_rsvps_by_country(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Yes answers, distinct events and distinct members per group country."""
+    return reports.yes_by_country(_rsvps(spark, table_dir))
+
+
+def topic_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every spelling of each topic url key, with how many entries carry it."""
+    return reports.topic_name_variants(_rsvps(spark, table_dir))
+
+
+def rsvp_null_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows, exact copies and missing scoring fields of the RSVP table."""
+    return reports.rsvp_null_report(_rsvps(spark, table_dir))
+
+
+# ----------------------------------------------------------------- sketches
+
+def approx_members_per_event(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct members answering yes per event (HLL sketch)."""
+    yes = _rsvps(spark, table_dir).where(F.col("response") == "yes").select(
+        F.col("event.event_id").alias("event_id"), F.col("member.member_id").alias("member_id"))
+    return approx.approx_distinct(yes, "event_id", "member_id", name="members")
+
+
+def approx_events_per_topic(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct events with yes answers carrying each topic (HLL sketch)."""
+    yes = _rsvps(spark, table_dir).where(F.col("response") == "yes")
+    names = F.array_distinct(F.filter(F.col("group.group_topics.topic_name"), lambda x: x.isNotNull()))
+    pairs = yes.select(F.explode(names).alias("topic"), F.col("event.event_id").alias("event_id"))
+    return approx.approx_distinct(pairs, "topic", "event_id", name="events").drop("exact_rows")
+
+
+def approx_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Heavy-hitter topics among accepted answers, with approximate pair counts."""
+    rows = scoring_input(_rsvps(spark, table_dir))
+    names = F.array_distinct(F.filter("topic_name", lambda x: x.isNotNull()))
+    pairs = rows.select(F.explode(names).alias("topic"))
+    return approx.heavy_hitters(pairs, "topic", report=0.01, error=0.001, name="topic")
+
+
+def approx_score_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of the final event scores."""
+    return approx.approx_quantiles(event_decayed_scores(spark, table_dir), "score")
+
+
+YES_RSVPS_BY_COUNTRY_SQL = """
+SELECT "group".group_country AS group_country, count(*) AS yes_rsvps,
+       count(DISTINCT event.event_id) AS events, count(DISTINCT member.member_id) AS members
+FROM rsvps WHERE response = 'yes' GROUP BY ALL
+"""
+
+TOPIC_NAME_VARIANTS_SQL = """
+SELECT t.urlkey AS urlkey, t.topic_name AS topic_name, count(*) AS rows
+FROM (SELECT unnest("group".group_topics) AS t FROM rsvps)
+WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+RSVP_NULL_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS c FROM rsvps GROUP BY ALL)
+SELECT sum(c)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       coalesce(sum(c) FILTER (WHERE mtime IS NULL), 0)::BIGINT AS null_mtime,
+       coalesce(sum(c) FILTER (WHERE response IS NULL), 0)::BIGINT AS null_response,
+       coalesce(sum(c) FILTER (WHERE event.event_id IS NULL), 0)::BIGINT AS null_event_id,
+       coalesce(sum(c) FILTER (WHERE "group" IS NULL), 0)::BIGINT AS null_group,
+       coalesce(sum(c) FILTER (WHERE "group".group_topics IS NULL), 0)::BIGINT AS null_topics,
+       coalesce(sum(c) FILTER (WHERE response IS NOT NULL AND response NOT IN ('yes', 'no')), 0)::BIGINT AS not_yes_no,
+       (SELECT count(*) FROM (SELECT rsvp_id FROM d WHERE rsvp_id IS NOT NULL
+                              GROUP BY rsvp_id HAVING count(*) >= 2))::BIGINT AS repeated_rsvp_ids
+FROM d
+"""
+
+CURRENT_YES_COUNTS_SQL = """
+WITH latest AS (
+  SELECT * FROM rsvps
+  QUALIFY row_number() OVER (PARTITION BY rsvp_id
+                             ORDER BY mtime DESC NULLS LAST, venue NULLS FIRST, visibility NULLS FIRST,
+                                      response NULLS FIRST, guests NULLS FIRST) = 1
+)
+SELECT event.event_id AS event_id, count(*) FILTER (WHERE response = 'yes') AS yes_rsvps,
+       coalesce(sum(coalesce(guests, 0)) FILTER (WHERE response = 'yes'), 0)::BIGINT AS guests,
+       (count(*) FILTER (WHERE response = 'yes')
+        + coalesce(sum(coalesce(guests, 0)) FILTER (WHERE response = 'yes'), 0))::BIGINT AS people
+FROM latest GROUP BY ALL
+"""
+
+EVENT_PROFILES_SQL = """
+SELECT event.event_id AS event_id, event.event_name AS event_name, event.event_url AS event_url,
+       event.time AS event_time, "group".group_id AS group_id, "group".group_name AS group_name,
+       "group".group_city AS group_city, "group".group_country AS group_country,
+       count(*) OVER (PARTITION BY event.event_id) AS rsvp_rows
+FROM rsvps WHERE event.event_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event.event_id
+                           ORDER BY mtime DESC NULLS LAST, rsvp_id DESC NULLS LAST,
+                                    venue NULLS FIRST, visibility NULLS FIRST, response NULLS FIRST,
+                                    guests NULLS FIRST, member NULLS FIRST) = 1
+"""
