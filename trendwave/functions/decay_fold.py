@@ -10,19 +10,27 @@ modification time ``t``::
 
 The arithmetic is IEEE double precision, as on the JVM: a large negative
 ``k`` overflows the factor to ``+Infinity`` and a large positive one
-underflows it to ``0.0``.  Both the stream state function and the per-batch
-history over stored tables call :func:`fold_batches`, so they agree exactly.
+underflows it to ``0.0``.  A score that has become ``+Infinity`` stays
+``+Infinity`` (it is never multiplied by an underflowed factor into NaN), and
+a zero score stays zero before its batch term is added.
+
+The stream state functions and the per-batch history over stored tables all
+go through :class:`BatchSummaries` and :func:`fold_batches`, so they agree
+exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
 from trendwave.defaults import ALPHA, PERIOD_MS
 
 ZERO_STATE = (None, 0.0, 0, 0)  # topics, score, last_mtime, rsvp_count
+INF = float("inf")
 
 
 def trunc_periods(t: int, last: int, period_ms: int) -> int:
@@ -31,17 +39,32 @@ def trunc_periods(t: int, last: int, period_ms: int) -> int:
     return d // period_ms if d >= 0 else -((-d) // period_ms)
 
 
+def decay(score: float, k: int, alpha: float) -> float:
+    """``score * (1 - alpha) ** k`` in IEEE doubles, with zero and +Infinity kept."""
+    if score == 0.0 or score == INF:
+        return score
+    with np.errstate(all="ignore"):
+        factor = float(np.power(np.float64(1.0 - alpha), np.float64(k)))
+    return score * factor
+
+
 def step(state: tuple, n: int, t: int, topics, period_ms: int = PERIOD_MS,
          alpha: float = ALPHA, late: str = "rewind") -> tuple:
-    """Apply one batch to a ``(topics, score, last_mtime, rsvp_count)`` state."""
+    """Apply one batch to a ``(topics, score, last_mtime, rsvp_count)`` state.
+
+    ``late="clamp"`` keeps the clock at the largest time seen, so a late
+    batch adds its rows without decaying or rewinding.
+    """
     _, score, last, count = state
-    if late == "clamp" and t < last:
-        t = last
-    k = trunc_periods(int(t), int(last), period_ms)
-    with np.errstate(all="ignore"):
-        factor = float(np.power(np.float64(1.0 - alpha), np.float64(k)))
-    new_score = score * factor + alpha * n
-    return (topics, new_score, int(t), int(count) + int(n))
+    t = int(t)
+    last = int(last)
+    if late == "clamp":
+        t = max(t, last)
+    elif late != "rewind":
+        raise ValueError(f"unknown late policy {late!r}; use 'rewind' or 'clamp'")
+    k = trunc_periods(t, last, period_ms)
+    new_score = decay(float(score), k, alpha) + alpha * n
+    return (topics, new_score, t, int(count) + int(n))
 
 
 def fold_batches(batches: Iterable[tuple], state: tuple = ZERO_STATE,
@@ -60,6 +83,83 @@ def as_list(value):
     """Plain Python list (or None) from an Arrow/NumPy array cell."""
     if value is None:
         return None
-    if isinstance(value, float) and np.isnan(value):
+    if isinstance(value, float) and math.isnan(value):
         return None
     return [None if x is None else str(x) for x in value]
+
+
+def _null_first(v):
+    return (0,) if v is None else (1, v)
+
+
+def list_order_key(values):
+    """Sort key of a string list as Spark orders arrays: a null list first,
+    then element by element with null elements first, a prefix first."""
+    if values is None:
+        return (0,)
+    return (1, tuple(_null_first(x) for x in values))
+
+
+class BatchSummaries:
+    """Per-batch summaries of one key, built chunk by chunk.
+
+    For every batch it keeps the row count, the largest time and the first
+    row: least ``(time, tie)`` with a null tie first, then the least topic
+    list.  Memory is one entry per batch, however many rows arrive, so a hot
+    key is reduced as its Arrow chunks stream through.
+
+    Chunks are pandas frames with columns ``batch``, ``time``, ``tie_null``
+    (bool), ``tie`` (long, any value where ``tie_null``) and, optionally,
+    ``topics``.
+    """
+
+    def __init__(self, with_topics: bool = True, mode: str = "all"):
+        if mode not in ("all", "first"):
+            raise ValueError(f"unknown mode {mode!r}; use 'all' or 'first'")
+        self.with_topics = with_topics
+        self.mode = mode
+        self.batches: dict[int, list] = {}
+
+    def add(self, pdf: pd.DataFrame) -> None:
+        if pdf.empty:
+            return
+        pdf = pdf.assign(tie_rank=(~pdf["tie_null"].astype(bool)).astype("int8"),
+                         tie_value=pdf["tie"].where(~pdf["tie_null"].astype(bool), 0).astype("int64"))
+        keys = ["batch", "time", "tie_rank", "tie_value"]
+        ordered = pdf.sort_values(keys, kind="mergesort")
+        grouped = ordered.groupby("batch", sort=False)
+        counts = grouped.size()
+        latest = grouped["time"].max()
+        firsts = ordered.drop_duplicates("batch", keep="first")
+        # Rows tied with the first row on (time, tie) fall back to the topic list.
+        tied = ordered[ordered.duplicated(keys, keep=False)]
+        tied_batches = set(tied["batch"].tolist()) if len(tied) else set()
+        topics_col = "topics" in ordered.columns and self.with_topics
+        for row in firsts.itertuples(index=False):
+            b = int(row.batch)
+            t0, r0, v0 = int(row.time), int(row.tie_rank), int(row.tie_value)
+            topics = as_list(row.topics) if topics_col else None
+            if topics_col and b in tied_batches:
+                same = tied[(tied["batch"] == row.batch) & (tied["time"] == row.time)
+                            & (tied["tie_rank"] == r0) & (tied["tie_value"] == v0)]
+                if len(same):
+                    topics = min((as_list(x) for x in same["topics"]), key=list_order_key)
+            first = (t0, r0, v0, list_order_key(topics))
+            entry = self.batches.get(b)
+            if entry is None:
+                self.batches[b] = [int(counts[row.batch]), int(latest[row.batch]), first, topics]
+            else:
+                entry[0] += int(counts[row.batch])
+                entry[1] = max(entry[1], int(latest[row.batch]))
+                if first < entry[2]:
+                    entry[2], entry[3] = first, topics
+
+    def steps(self) -> list[tuple]:
+        """``(batch, n, t, topics)`` in batch order, as :func:`fold_batches` reads."""
+        out = []
+        for b in sorted(self.batches):
+            n, t, first, topics = self.batches[b]
+            if self.mode == "first":
+                n, t = 1, first[0]
+            out.append((b, n, t, topics))
+        return out

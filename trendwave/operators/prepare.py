@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwave.defaults import YES
-from trendwave.functions.scalars import is_accepted, topic_names
+from trendwave.defaults import PERIOD_MS, YES
+from trendwave.functions.scalars import batch_of, epoch_ms, is_accepted, topic_names
 from trendwave.schema import RSVP
 
 
@@ -86,3 +86,22 @@ def scoring_input(rsvps: DataFrame, value: str = YES) -> DataFrame:
     """Accepted RSVPs projected to the scoring input (the filter runs first,
     so Catalyst pushes it into the scan)."""
     return project_rsvps(accepted_rsvps(rsvps, value))
+
+
+def arrival_scoring_rows(records: DataFrame, arrived: str = "timestamp",
+                         period_ms: int = PERIOD_MS, value: str = YES) -> DataFrame:
+    """Accepted records as scoring rows, batched by when they arrived.
+
+    ``records`` holds the RSVP fields and an arrival timestamp column (the
+    log's ``timestamp``, or a feed chunk's ``received_at``); the batch is
+    ``floor(epoch ms of arrival / period_ms)``, so one batch can carry RSVPs
+    modified long before it.  Works on static and streaming frames.
+    """
+    ok = records.where(is_accepted("response", "mtime", value))
+    return ok.select(
+        batch_of(epoch_ms(arrived), period_ms).alias("batch"),
+        "mtime",
+        F.col("event.event_id").alias("event_id"),
+        topic_names("group").alias("topic_name"),
+        "rsvp_id",
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwave.defaults import PERIOD_MS, TOPIC
-from trendwave.functions.scalars import batch_of, epoch_ms, is_accepted
 from trendwave.operators import scoring
+from trendwave.operators.prepare import arrival_scoring_rows
 from trendwave.schema import RSVP_FIELDS
 from trendwave.sources import feed as src
 from trendwave.sources import messages as log
@@ -99,14 +99,7 @@ def ingest_feed_to_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def feed_scoring_rows(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     """Accepted feed records as scoring rows, batched by arrival of their chunk."""
-    ok = records.where(is_accepted())
-    return ok.select(
-        batch_of(epoch_ms("received_at"), period_ms).alias("batch"),
-        "mtime",
-        F.col("event.event_id").alias("event_id"),
-        F.col("group.group_topics.topic_name").alias("topic_name"),
-        "rsvp_id",
-    )
+    return arrival_scoring_rows(records, "received_at", period_ms)
 
 
 def feed_trend_scores(spark: SparkSession, table_dir: str) -> DataFrame:

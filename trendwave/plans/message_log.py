@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwave.defaults import PERIOD_MS, TOPIC
-from trendwave.functions.scalars import batch_of, epoch_ms, is_accepted
 from trendwave.operators import reports, scoring
+from trendwave.operators.prepare import arrival_scoring_rows
 from trendwave.schema import RSVP_FIELDS
 from trendwave.sources import messages as log
 from trendwave.sources.tables import read_table
@@ -40,14 +40,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def log_scoring_rows(decoded: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     """Accepted decoded messages as scoring rows, batched by log time."""
-    ok = decoded.where(F.col("decode_error").isNull() & is_accepted())
-    return ok.select(
-        batch_of(epoch_ms("timestamp"), period_ms).alias("batch"),
-        "mtime",
-        F.col("event.event_id").alias("event_id"),
-        F.col("group.group_topics.topic_name").alias("topic_name"),
-        "rsvp_id",
-    )
+    return arrival_scoring_rows(decoded.where(F.col("decode_error").isNull()), "timestamp", period_ms)
 
 
 def late_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -25,3 +25,27 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder ``<checkpoint dir>/trendwave/<name>-<random>``."""
     return f"{shared_root(spark)}/trendwave/{name}-{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist yet).
+
+    A metadata call on the driver through the cluster's file system client.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself earlier in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
