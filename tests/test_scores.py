@@ -76,16 +76,19 @@ def test_closed_form_equals_fold(spark, sf01):
     assert_same_rows(spark_rows(closed, hist.columns), spark_rows(hist), 1e-12)
 
 
-def test_fold_overflow_is_ieee():
+def test_fold_overflow_stays_infinite():
     steps = [(0, 1, 20_000_000, None), (1, 1, 10_000, None), (2, 1, 10_000_000, None),
-             (3, 1, 30_000_000, None)]
+             (3, 1, 30_000_000, None), (4, 1, 30_005_000, None)]
     states = [s for _, s in fold_batches(steps, ZERO_STATE)]
     # 1999 periods back overflows the factor, and the score, to +Infinity ...
     assert states[1][1] == float("inf")
     # ... which a later batch 999 periods ahead keeps infinite,
     assert states[2][1] == float("inf")
-    # while 2000 periods ahead underflow the factor to 0, and inf * 0 is NaN.
-    assert states[3][1] != states[3][1]
+    # and so does one 2000 periods ahead, whose factor underflows to 0.
+    assert states[3][1] == float("inf")
+    assert states[4][1] == float("inf")
+    # The first batch of a key decays a zero score: zero, whatever the factor.
+    assert [s for _, s in fold_batches([(0, 2, -10**12, None)], ZERO_STATE)][0][1] == 1.0
 
 
 def test_closed_form_has_no_python(spark, sf001):

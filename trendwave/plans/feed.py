@@ -71,18 +71,31 @@ def preview_decoded_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     return land_feed_records(spark, table_dir)
 
 
+PARSED_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete",
+                  "reason", "ok", "record"]
+QUARANTINE_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete",
+                      "reason"]
+
+
+def parse_once(spark: SparkSession, table_dir: str, root: str) -> DataFrame:
+    """Frame and parse the feed once, into a table under ``root``.
+
+    Jobs with two outputs (accepted records and the quarantine) read this
+    table twice instead of framing and parsing the feed twice; it also cuts
+    the lineage, so a lost executor re-reads it rather than re-parsing.
+    """
+    parsed_objects(spark, table_dir).select(*PARSED_COLUMNS).write.parquet(f"{root}/parsed")
+    return spark.read.parquet(f"{root}/parsed")
+
+
 def ingest_parsed(parsed: DataFrame, messages_path: str, quarantine_path: str,
                   topic: str = TOPIC) -> None:
     """Publish accepted records as Avro messages and quarantine the rest.
 
-    ``parsed`` comes from :func:`trendwave.sources.feed.parse_feed_objects`.
+    ``parsed`` comes from :func:`parse_once` (or holds the same columns).
     """
-    staged = parsed.select("chunk_id", "object_no", "file_name", "received_at", "text",
-                           "complete", "reason", "ok", "record")
-    bad = src.rejects(staged).select("chunk_id", "object_no", "file_name", "received_at",
-                                     "text", "complete", "reason")
-    bad.write.mode("append").parquet(quarantine_path)
-    good = src.drop_malformed(staged).select("record.*")
+    src.rejects(parsed).select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_path)
+    good = src.drop_malformed(parsed).select("record.*")
     log.write_messages(log.to_messages(log.encode_avro(good), topic), messages_path)
 
 
@@ -93,7 +106,7 @@ def ingest_feed_to_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     checkpoint folder and returns the log as written.
     """
     root = new_folder(spark, "ingest")
-    ingest_parsed(parsed_objects(spark, table_dir), f"{root}/messages", f"{root}/quarantine")
+    ingest_parsed(parse_once(spark, table_dir, root), f"{root}/messages", f"{root}/quarantine")
     return spark.read.parquet(f"{root}/messages")
 
 
@@ -110,9 +123,8 @@ def feed_trend_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     folder and returned from there.
     """
     root = new_folder(spark, "feed_scores")
-    parsed = parsed_objects(spark, table_dir)
-    src.rejects(parsed).select("chunk_id", "object_no", "file_name", "received_at", "text",
-                               "complete", "reason").write.parquet(f"{root}/quarantine")
+    parsed = parse_once(spark, table_dir, root)
+    src.rejects(parsed).select(*QUARANTINE_COLUMNS).write.parquet(f"{root}/quarantine")
     records = src.drop_malformed(parsed).select("received_at", "record.*")
     history = scoring.score_history(scoring.batch_summary(feed_scoring_rows(records)))
     history.write.parquet(f"{root}/changelog")

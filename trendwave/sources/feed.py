@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendwave.functions.framing import split_batches
-from trendwave.functions.json_records import parse_record
+from trendwave.functions.json_records import parse_records
 from trendwave.schema import RSVP
 
 CHUNK_SCHEMA = T.StructType([
@@ -46,6 +46,16 @@ def decode_utf8(df: DataFrame, col: str = "payload", name: str = "text") -> Data
     return df.withColumn(name, F.make_valid_utf8(F.col(col).cast("string")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's default parallelism when the scan gives
+    fewer partitions (a feed landed as a few large files); a scan that is
+    already split wider is left as it is, with no shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def split_json_objects(df: DataFrame, col: str = "payload", keep: tuple[str, ...] | None = None) -> DataFrame:
     """One row per JSON object of each payload: ``object_no`` (from 0), the
     object's exact bytes and ``complete`` (false for an unfinished tail).
@@ -54,6 +64,7 @@ def split_json_objects(df: DataFrame, col: str = "payload", keep: tuple[str, ...
     Arrow batches, in parallel over payloads; blank payloads give no rows.
     """
     keep = list(keep if keep is not None else [c for c in df.columns if c != col])
+    df = spread(df)
     out = T.StructType([df.schema[c] for c in keep] + [
         T.StructField("object_no", T.IntegerType()),
         T.StructField("object", T.BinaryType()),
@@ -69,8 +80,7 @@ def parse_rsvps(objects: DataFrame, col: str = "text") -> DataFrame:
     types (see :mod:`trendwave.functions.json_records`); such rows get a null
     record and a short ``reason``.
     """
-    record, ok, reason = parse_record(F.col(col), RSVP)
-    return objects.select("*", record.alias("record"), ok.alias("ok"), reason.alias("reason"))
+    return parse_records(objects, col, RSVP)
 
 
 def parse_feed_objects(objects: DataFrame) -> DataFrame:
