@@ -121,38 +121,41 @@ class BatchSummaries:
         self.batches: dict[int, list] = {}
 
     def add(self, pdf: pd.DataFrame) -> None:
-        if pdf.empty:
+        n = len(pdf)
+        if not n:
             return
-        pdf = pdf.assign(tie_rank=(~pdf["tie_null"].astype(bool)).astype("int8"),
-                         tie_value=pdf["tie"].where(~pdf["tie_null"].astype(bool), 0).astype("int64"))
-        keys = ["batch", "time", "tie_rank", "tie_value"]
-        ordered = pdf.sort_values(keys, kind="mergesort")
-        grouped = ordered.groupby("batch", sort=False)
-        counts = grouped.size()
-        latest = grouped["time"].max()
-        firsts = ordered.drop_duplicates("batch", keep="first")
-        # Rows tied with the first row on (time, tie) fall back to the topic list.
-        tied = ordered[ordered.duplicated(keys, keep=False)]
-        tied_batches = set(tied["batch"].tolist()) if len(tied) else set()
-        topics_col = "topics" in ordered.columns and self.with_topics
-        for row in firsts.itertuples(index=False):
-            b = int(row.batch)
-            t0, r0, v0 = int(row.time), int(row.tie_rank), int(row.tie_value)
-            topics = as_list(row.topics) if topics_col else None
-            if topics_col and b in tied_batches:
-                same = tied[(tied["batch"] == row.batch) & (tied["time"] == row.time)
-                            & (tied["tie_rank"] == r0) & (tied["tie_value"] == v0)]
-                if len(same):
-                    topics = min((as_list(x) for x in same["topics"]), key=list_order_key)
-            first = (t0, r0, v0, list_order_key(topics))
+        batch = pdf["batch"].to_numpy(np.int64)
+        time = pdf["time"].to_numpy(np.int64)
+        rank = (~pdf["tie_null"].to_numpy(bool)).astype(np.int64)
+        tie = np.where(rank == 1, pdf["tie"].to_numpy(np.int64), 0)
+        order = np.lexsort((tie, rank, time, batch))
+        bs, ts, rs, vs = batch[order], time[order], rank[order], tie[order]
+        starts = np.flatnonzero(np.r_[True, bs[1:] != bs[:-1]])
+        ends = np.r_[starts[1:], n]
+        latest = np.maximum.reduceat(ts, starts)
+        topics = pdf["topics"].to_numpy() if self.with_topics and "topics" in pdf.columns else None
+        for j, start in enumerate(starts.tolist()):
+            end = int(ends[j])
+            first = (int(ts[start]), int(rs[start]), int(vs[start]))
+            chosen = None
+            if topics is not None:
+                # Rows tied with the first on (time, tie) fall back to the topic list.
+                stop = start + 1
+                while stop < end and ts[stop] == ts[start] and rs[stop] == rs[start] \
+                        and vs[stop] == vs[start]:
+                    stop += 1
+                lists = [as_list(topics[order[i]]) for i in range(start, stop)]
+                chosen = lists[0] if len(lists) == 1 else min(lists, key=list_order_key)
+            rank_key = first + (list_order_key(chosen),)
+            b = int(bs[start])
             entry = self.batches.get(b)
             if entry is None:
-                self.batches[b] = [int(counts[row.batch]), int(latest[row.batch]), first, topics]
+                self.batches[b] = [end - start, int(latest[j]), rank_key, chosen]
             else:
-                entry[0] += int(counts[row.batch])
-                entry[1] = max(entry[1], int(latest[row.batch]))
-                if first < entry[2]:
-                    entry[2], entry[3] = first, topics
+                entry[0] += end - start
+                entry[1] = max(entry[1], int(latest[j]))
+                if rank_key < entry[2]:
+                    entry[2], entry[3] = rank_key, chosen
 
     def steps(self) -> list[tuple]:
         """``(batch, n, t, topics)`` in batch order, as :func:`fold_batches` reads."""

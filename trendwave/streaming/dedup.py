@@ -3,24 +3,35 @@
 A retry repeats an earlier message's key and value bytes exactly, with a
 later log timestamp and a new offset.  The stream keeps, per distinct
 (key, value), the delivery with least ``(timestamp, partition, offset)`` and
-remembers that it was seen until ``expire`` after its timestamp, measured on
-the event-time watermark; then the state is dropped.  Retries that come
-within ``expire`` of their first delivery are therefore always caught, and
-the state holds only the messages of the last ``expire`` plus the watermark
+remembers that it was seen until the event-time watermark passes its
+timestamp plus ``expire``; then it is forgotten.  Retries that come within
+``expire`` of their first delivery are therefore always caught, and the
+state holds only the messages of the last ``expire`` plus the watermark
 delay, however long the stream runs.
+
+Messages are identified by the SHA-256 digest of their length-prefixed key
+and value, and spread over a fixed number of hash buckets.  Each bucket's
+state holds the digests it has seen within the window, and a micro-batch
+is handled per bucket with vectorised pandas, so the cost per call is
+shared by all the messages of a bucket instead of paid per message.  The
+number of buckets is fixed by the checkpoint once a query has started.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-SEEN = T.StructType([T.StructField("first_ms", T.LongType())])
+SEEN = T.StructType([
+    T.StructField("digests", T.ArrayType(T.StringType())),
+    T.StructField("first_ms", T.ArrayType(T.LongType())),
+])
 OUT_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 
@@ -30,39 +41,70 @@ def _interval_ms(text: str) -> int:
     return int(float(amount) * scale[unit.rstrip("s")])
 
 
-def first_deliveries_stream(messages: DataFrame, expire: str = "1 minute") -> DataFrame:
+def _length_prefix(c: Column) -> Column:
+    # Fixed-width length (or -1 for null), so concatenations cannot collide.
+    return F.lpad(F.coalesce(F.length(c), F.lit(-1)).cast("string"), 11, "0").cast("binary")
+
+
+def message_digest(key: str = "key", value: str = "value") -> Column:
+    """SHA-256 (hex) of a message's key and value bytes, nulls kept distinct."""
+    empty = F.lit(b"").cast("binary")
+    return F.sha2(F.concat(_length_prefix(F.col(key)), F.coalesce(F.col(key), empty),
+                           _length_prefix(F.col(value)), F.coalesce(F.col(value), empty)), 256)
+
+
+def _earliest(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row per digest: the delivery with least (timestamp, partition, offset)."""
+    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(),
+                        pdf["ts_ms"].to_numpy(), pdf["digest"].to_numpy()))
+    ordered = pdf.iloc[order]
+    return ordered[~ordered["digest"].duplicated(keep="first")]
+
+
+def first_deliveries_stream(messages: DataFrame, expire: str = "1 minute",
+                            buckets: int | None = None) -> DataFrame:
     """First delivery of every distinct (key, value) of a message stream (append mode).
 
     Output columns: key, value, partition, offset, timestamp.  The watermark
-    trails the largest timestamp seen by ``expire``; a message's state lives
-    until the watermark passes its first timestamp plus ``expire``.
+    trails the largest timestamp seen by ``expire``.  ``buckets`` defaults to
+    the session's ``spark.sql.shuffle.partitions``.
     """
     expire_ms = _interval_ms(expire)
+    spark = messages.sparkSession
+    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
     schema = T.StructType([messages.schema[c] for c in OUT_COLUMNS])
+    digest = message_digest()
     staged = (messages.select(*OUT_COLUMNS)
                       .withColumn("ts_ms", F.unix_millis("timestamp"))
+                      .withColumn("digest", digest)
+                      .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(n)).cast("int"))
                       .withWatermark("timestamp", expire))
 
     def keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
+        seen, first_ms = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
+        watermark = state.getCurrentWatermarkMs()
+        if seen:
+            keep = [i for i, t in enumerate(first_ms) if t + expire_ms >= watermark]
+            seen = [seen[i] for i in keep]
+            first_ms = [first_ms[i] for i in keep]
         best = None
-        for pdf in chunks:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["ts_ms", "partition", "offset"], kind="mergesort").iloc[0]
-            cand = (int(top["ts_ms"]), int(top["partition"]), int(top["offset"]))
-            if best is None or cand < best[0]:
-                best = (cand, top)
-        if best is None:
-            return
-        if not state.exists:
-            (ts_ms, _, _), row = best
-            state.update((ts_ms,))
-            state.setTimeoutTimestamp(ts_ms + expire_ms)
-            yield pd.DataFrame([[key[0], key[1], row["partition"], row["offset"], row["timestamp"]]],
-                               columns=OUT_COLUMNS)
-
-    return staged.groupBy("key", "value").applyInPandasWithState(
+        if not state.hasTimedOut:
+            for pdf in chunks:
+                if len(pdf):
+                    part = _earliest(pdf)
+                    best = part if best is None else _earliest(pd.concat([best, part]))
+        new = None
+        if best is not None:
+            new = best[~best["digest"].isin(set(seen))]
+            seen += new["digest"].tolist()
+            first_ms += [int(t) for t in new["ts_ms"].tolist()]
+        if not seen:
+            state.remove()
+        else:
+            state.update((seen, first_ms))
+            state.setTimeoutTimestamp(max(min(first_ms) + expire_ms, watermark) + 1)
+        if new is not None and len(new):
+            yield new[OUT_COLUMNS]
+
+    return staged.groupBy("bucket").applyInPandasWithState(
         keep_first, schema, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
