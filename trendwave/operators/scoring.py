@@ -21,13 +21,14 @@ period count negative enough to overflow.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.decay_fold import ZERO_STATE, as_list, fold_batches
+from trendwave.functions.decay_fold import ZERO_STATE, fold_batches
 from trendwave.functions.scalars import batch_of, decay_factor, elapsed_periods
 
 
@@ -127,7 +128,7 @@ def decayed_scores(summary: DataFrame, key: str = "event_id", batch: str = "batc
 def _history_schema(summary: DataFrame, key: str, batch: str) -> T.StructType:
     fields = [summary.schema[key], T.StructField(batch, summary.schema[batch].dataType)]
     fields += [
-        T.StructField("topics", T.ArrayType(T.StringType())),
+        T.StructField("topics", T.StringType()),
         T.StructField("score", T.DoubleType()),
         T.StructField("last_mtime", T.LongType()),
         T.StructField("rsvp_count", T.LongType()),
@@ -142,23 +143,29 @@ def score_history(summary: DataFrame, key: str = "event_id", batch: str = "batch
 
     Runs the sequential step rule per key in ``applyInPandas`` over the batch
     summary, whose size per key is bounded by the number of batches, not by
-    the number of rows.
+    the number of rows.  The fold never reads the topic lists, so they cross
+    into Python as one JSON string per row and are parsed back by Spark.
     """
     schema = _history_schema(summary, key, batch)
     has_topics = "topics" in summary.columns
-    cols = [key, batch, "n", "last_mtime"] + (["topics"] if has_topics else [])
+    topics = F.to_json("topics") if has_topics else F.lit(None).cast("string")
+    staged = summary.select(key, batch, "n", "last_mtime", topics.alias("topics"))
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(batch, kind="mergesort")
-        topics = pdf["topics"] if has_topics else [None] * len(pdf)
-        steps = zip(pdf[batch].tolist(), pdf["n"].tolist(), pdf["last_mtime"].tolist(),
-                    [as_list(x) for x in topics])
+        order = np.argsort(pdf[batch].to_numpy(), kind="stable")
+        batches = pdf[batch].to_numpy()[order].tolist()
+        steps = zip(batches, pdf["n"].to_numpy()[order].tolist(),
+                    pdf["last_mtime"].to_numpy()[order].tolist(),
+                    pdf["topics"].to_numpy()[order].tolist())
         rows = [(b, *s) for b, s in fold_batches(steps, ZERO_STATE, period_ms, alpha, late)]
         out = pd.DataFrame(rows, columns=[batch, "topics", "score", "last_mtime", "rsvp_count"])
         out.insert(0, key, pdf[key].iloc[0] if len(pdf) else None)
         return out
 
-    return summary.select(*cols).groupBy(key).applyInPandas(per_key, schema)
+    history = staged.groupBy(key).applyInPandas(per_key, schema)
+    parsed = F.from_json("topics", T.ArrayType(T.StringType())) if has_topics \
+        else F.lit(None).cast(T.ArrayType(T.StringType()))
+    return history.withColumn("topics", parsed)
 
 
 def final_states(history: DataFrame, key: str = "event_id", batch: str = "batch") -> DataFrame:

@@ -20,9 +20,13 @@ def scores_as_of(scores: DataFrame, as_of: int | None = None, key: str = "event_
     """Decay every key's final score to one shared time ``as_of``.
 
     ``as_of`` defaults to the largest ``last_mtime``, so the freshest key keeps
-    its score and stale keys lose weight before ranking.
+    its score and stale keys lose weight before ranking.  Finding it needs
+    the scores twice, so they are first checkpointed (one row per key, in
+    the session's checkpoint folder): the upstream job runs once, and both
+    the scalar and the result read the stored rows.
     """
     if as_of is None:
+        scores = scores.checkpoint(eager=True)
         as_of = latest_time(scores)
     at = F.lit(as_of).cast("long")
     k = elapsed_periods("last_mtime", at, period_ms)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from trendwave.functions.framing import split_batches
 from trendwave.functions.json_records import parse_records
 from trendwave.schema import RSVP
+from trendwave.sources.tables import spread
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("chunk_id", T.LongType()),
@@ -46,16 +47,6 @@ def decode_utf8(df: DataFrame, col: str = "payload", name: str = "text") -> Data
     return df.withColumn(name, F.make_valid_utf8(F.col(col).cast("string")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's default parallelism when the scan gives
-    fewer partitions (a feed landed as a few large files); a scan that is
-    already split wider is left as it is, with no shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def split_json_objects(df: DataFrame, col: str = "payload", keep: tuple[str, ...] | None = None) -> DataFrame:
     """One row per JSON object of each payload: ``object_no`` (from 0), the
     object's exact bytes and ``complete`` (false for an unfinished tail).

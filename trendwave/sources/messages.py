@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from trendwave.defaults import TOPIC
 from trendwave.functions import avro
 from trendwave.schema import RSVP, RSVP_FIELDS
+from trendwave.sources.tables import spread
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -56,7 +57,7 @@ def encode_avro(df: DataFrame, schema: T.StructType = RSVP, keep: tuple[str, ...
                         cleaned = cleaned.withField(f"{f.name}.{g.name}",
                                                     F.filter(path, lambda x: x.isNotNull()))
         return df.select(*keep, to_avro(cleaned, avro.avro_schema_json(schema)).alias("value"))
-    staged = df.select(*keep, record.alias("_record"))
+    staged = spread(df.select(*keep, record.alias("_record")))
     out_schema = T.StructType([staged.schema[c] for c in keep] + [T.StructField("value", T.BinaryType())])
     return staged.mapInArrow(avro.encode_batches(schema, "_record", list(keep)), out_schema)
 
@@ -70,6 +71,7 @@ def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType =
     ``decode_error``; use :func:`failfast` to stop instead.
     """
     keep = list(df.columns)
+    df = spread(df)
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(out_col, schema), T.StructField("decode_error", T.StringType())])
     return df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col), out_schema)

@@ -16,3 +16,14 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     scan by Catalyst, nested fields included.
     """
     return spark.read.parquet(table_path(table_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's default parallelism when the scan gives
+    fewer partitions (a table landed as a few large files) before CPU-heavy
+    per-row work such as codecs; a scan that is already split wider is left
+    as it is, with no shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
