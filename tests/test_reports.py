@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows, spark_rows
+from trendwave.plans import message_log as M
 from trendwave.plans import rsvp_tables as R
 
 CASES = [
@@ -27,6 +28,14 @@ def test_matches_reference_sql(spark, request, which, fn, sql):
     assert_same_rows(spark_rows(df), duck_rows(table_dir, sql, cols=df.columns))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_duplicate_messages_match_reference_sql(spark, request, which):
+    table_dir = request.getfixturevalue(which)
+    df = M.duplicate_messages(spark, table_dir)
+    want = duck_rows(table_dir, M.DUPLICATE_MESSAGES_SQL, tables=("rsvp_messages",), cols=df.columns)
+    assert_same_rows(spark_rows(df), want)
+
+
 def _exact(table_dir, sql):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW rsvps AS SELECT * FROM '{table_dir}/rsvps.parquet'")

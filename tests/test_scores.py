@@ -16,6 +16,14 @@ CASES = [
     (R.event_score_history, R.EVENT_SCORE_HISTORY_SQL, 1e-12),
     (R.event_scores_custom_decay, R.EVENT_SCORES_CUSTOM_DECAY_SQL, 1e-12),
     (R.city_decayed_scores, R.CITY_DECAYED_SCORES_SQL, 1e-12),
+    (R.event_scores_first_row, R.EVENT_SCORES_FIRST_ROW_SQL, 1e-12),
+    (R.group_decayed_scores, R.GROUP_DECAYED_SCORES_SQL, 1e-12),
+    (R.topic_decayed_scores, R.TOPIC_DECAYED_SCORES_SQL, 1e-12),
+    (R.event_scores_as_of, R.EVENT_SCORES_AS_OF_SQL, 1e-12),
+    (R.topic_scores, R.TOPIC_SCORES_SQL, 1e-12),
+    (R.top_trending_events, R.TOP_TRENDING_EVENTS_SQL, 1e-12),
+    (R.top_trending_topics, R.TOP_TRENDING_TOPICS_SQL, 1e-12),
+    (R.top_trending_by_country, R.TOP_TRENDING_BY_COUNTRY_SQL, 1e-12),
     (R.event_batch_summary, R.EVENT_BATCH_SUMMARY_SQL, 0),
     (R.event_running_counts, R.EVENT_RUNNING_COUNTS_SQL, 0),
     (R.event_decay_steps, R.EVENT_DECAY_STEPS_SQL, 0),

@@ -63,6 +63,14 @@ def log_score_history(spark: SparkSession, table_dir: str, dedup: bool = False,
     return scoring.score_history(summary, late=late)
 
 
+DUPLICATE_MESSAGES_SQL = """
+SELECT decode(key) AS key, value, count(*)::BIGINT AS copies,
+       timezone('UTC', min("timestamp")) AS first_timestamp,
+       timezone('UTC', max("timestamp")) AS last_timestamp
+FROM rsvp_messages GROUP BY key, value HAVING count(*) > 1
+"""
+
+
 def late_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Final per-event score over the log; late batches rewind the event's clock."""
     final = scoring.final_states(log_score_history(spark, table_dir))

@@ -159,22 +159,34 @@ def top_trending_by_country(spark: SparkSession, table_dir: str, k: int = 3) ->
 # DuckDB statements over the ``rsvps`` table that state the same results with
 # a recursive fold, independently of the closed form used above.
 
+ACCEPTED_WHERE = "response = 'yes' AND mtime IS NOT NULL"
+TOPIC_LIST = 'list_transform("group".group_topics, lambda x: x.topic_name)'
+
+
 def _fold_sql(key_expr: str, key: str, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
-              with_topics: bool = True, final: bool = True, extra_where: str = "") -> str:
+              with_topics: bool = True, final: bool = True, first_row: bool = False,
+              accepted: str | None = None) -> str:
+    """A recursive fold of the score over ``rsvps``, one step per key and batch.
+
+    ``accepted`` replaces the accepted-rows query (it must give ``key``,
+    ``mtime`` and ``rsvp_id``); ``first_row`` counts only each batch's first row.
+    """
     keep = 1.0 - alpha
-    topics_in = ', list_transform("group".group_topics, lambda x: x.topic_name) AS topics' if with_topics else ""
+    topics_in = f", {TOPIC_LIST} AS topics" if with_topics else ""
+    accepted = accepted or (f"SELECT {key_expr} AS {key}, mtime, rsvp_id{topics_in} "
+                            f"FROM rsvps WHERE {ACCEPTED_WHERE}")
     topics_b = (", first(topics ORDER BY mtime, rsvp_id NULLS FIRST, topics NULLS FIRST) AS topics"
                 if with_topics else "")
     topics_f = ", topics" if with_topics else ""
     topics_r = ", s.topics" if with_topics else ""
+    n_expr, t_expr = ("1", "min(mtime)") if first_row else ("count(*)", "max(mtime)")
     qualify = f"QUALIFY i = max(i) OVER (PARTITION BY {key})" if final else ""
     batch_col = "" if final else ", batch"
     return f"""
 WITH RECURSIVE accepted AS (
-  SELECT {key_expr} AS {key}, mtime, rsvp_id{topics_in}
-  FROM rsvps WHERE response = 'yes' AND mtime IS NOT NULL {extra_where}
+  {accepted}
 ), batches AS (
-  SELECT {key}, mtime // {period_ms} AS batch, count(*) AS n, max(mtime) AS t{topics_b}
+  SELECT {key}, mtime // {period_ms} AS batch, {n_expr} AS n, {t_expr} AS t{topics_b}
   FROM accepted GROUP BY ALL
 ), steps AS (
   SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY batch) AS i FROM batches
@@ -194,8 +206,71 @@ SELECT {key}{batch_col}{topics_f}, score, last_mtime, rsvp_count::BIGINT AS rsvp
 
 EVENT_DECAYED_SCORES_SQL = _fold_sql("event.event_id", "event_id")
 EVENT_SCORE_HISTORY_SQL = _fold_sql("event.event_id", "event_id", final=False)
+EVENT_SCORES_FIRST_ROW_SQL = _fold_sql("event.event_id", "event_id", first_row=True)
 EVENT_SCORES_CUSTOM_DECAY_SQL = _fold_sql("event.event_id", "event_id", 60_000, 0.25, with_topics=False)
 CITY_DECAYED_SCORES_SQL = _fold_sql('"group".group_city', "group_city", with_topics=False)
+TOPIC_DECAYED_SCORES_SQL = _fold_sql("", "topic", with_topics=False, accepted=f"""
+  SELECT topic, mtime, rsvp_id FROM (
+    SELECT unnest(list_distinct({TOPIC_LIST})) AS topic, mtime, rsvp_id
+    FROM rsvps WHERE {ACCEPTED_WHERE})
+  WHERE topic IS NOT NULL""")
+
+GROUP_DECAYED_SCORES_SQL = f"""
+WITH scores AS ({_fold_sql('"group".group_id', "group_id", with_topics=False)}),
+events AS (
+  SELECT "group".group_id AS group_id, count(DISTINCT event.event_id) AS events
+  FROM rsvps WHERE {ACCEPTED_WHERE} GROUP BY ALL
+)
+SELECT s.group_id, s.score, s.last_mtime, s.rsvp_count, e.events::BIGINT AS events
+FROM scores s JOIN events e ON s.group_id IS NOT DISTINCT FROM e.group_id
+"""
+
+EVENT_SCORES_AS_OF_SQL = f"""
+WITH scores AS ({EVENT_DECAYED_SCORES_SQL}),
+newest AS (SELECT max(last_mtime) AS as_of FROM scores)
+SELECT event_id, score * pow(0.5::DOUBLE, (as_of - last_mtime) // 10000) AS score, last_mtime, as_of
+FROM scores, newest
+"""
+
+TOPIC_SCORES_SQL = f"""
+WITH scores AS ({EVENT_DECAYED_SCORES_SQL}),
+newest AS (SELECT max(last_mtime) AS as_of FROM scores),
+decayed AS (
+  SELECT topics, score * pow(0.5::DOUBLE, (as_of - last_mtime) // 10000) AS score FROM scores, newest
+)
+SELECT topic, sum(score) AS score, count(*)::BIGINT AS events
+FROM (SELECT unnest(list_distinct(topics)) AS topic, score FROM decayed)
+WHERE topic IS NOT NULL GROUP BY topic
+"""
+
+TOP_TRENDING_EVENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY score DESC, event_id ASC NULLS LAST)::INTEGER AS rank, event_id, score
+FROM ({EVENT_DECAYED_SCORES_SQL})
+ORDER BY score DESC, event_id ASC NULLS LAST LIMIT 10
+"""
+
+TOP_TRENDING_TOPICS_SQL = f"""
+SELECT row_number() OVER (ORDER BY score DESC, topic ASC)::INTEGER AS rank, topic, score
+FROM ({TOPIC_SCORES_SQL})
+ORDER BY score DESC, topic ASC LIMIT 10
+"""
+
+TOP_TRENDING_BY_COUNTRY_SQL = f"""
+WITH scored AS ({EVENT_SCORES_AS_OF_SQL}),
+country AS (
+  SELECT event.event_id AS event_id, "group".group_country AS group_country
+  FROM rsvps WHERE {ACCEPTED_WHERE} AND event.event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event.event_id
+                             ORDER BY mtime DESC, rsvp_id DESC NULLS LAST,
+                                      "group".group_country DESC NULLS LAST) = 1
+), ranked AS (
+  SELECT c.group_country, s.event_id, s.score,
+         row_number() OVER (PARTITION BY c.group_country
+                            ORDER BY s.score DESC, s.event_id ASC) AS rank
+  FROM scored s JOIN country c ON s.event_id = c.event_id
+)
+SELECT group_country, rank::INTEGER AS rank, event_id, score FROM ranked WHERE rank <= 3
+"""
 
 EVENT_BATCH_SUMMARY_SQL = """
 SELECT event.event_id AS event_id, mtime // 10000 AS batch, count(*) AS n, max(mtime) AS last_mtime,
