@@ -54,12 +54,18 @@ def duplicate_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def log_score_history(spark: SparkSession, table_dir: str, dedup: bool = False,
-                      late: str = "rewind") -> DataFrame:
-    """Changelog of per-event scores over the log, one row per event and batch."""
+                      late: str = "rewind", with_topics: bool = True) -> DataFrame:
+    """Changelog of per-event scores over the log, one row per event and batch.
+
+    ``with_topics=False`` leaves the topic lists out (null), which lets the
+    batch summary run as a hash aggregation instead of sorting every row to
+    find each batch's first one.
+    """
     messages = _messages(spark, table_dir)
     if dedup:
         messages = first_deliveries(messages)
-    summary = scoring.batch_summary(log_scoring_rows(log.decode_messages(messages)))
+    rows = log_scoring_rows(log.decode_messages(messages))
+    summary = scoring.batch_summary(rows, topics="topic_name" if with_topics else None)
     return scoring.score_history(summary, late=late)
 
 
@@ -73,7 +79,7 @@ FROM rsvp_messages GROUP BY key, value HAVING count(*) > 1
 
 def late_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Final per-event score over the log; late batches rewind the event's clock."""
-    final = scoring.final_states(log_score_history(spark, table_dir))
+    final = scoring.final_states(log_score_history(spark, table_dir, with_topics=False))
     return final.select("event_id", "score", "last_mtime", "rsvp_count")
 
 
@@ -88,7 +94,7 @@ def late_scores_clamped(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def trend_scores_deduped(spark: SparkSession, table_dir: str) -> DataFrame:
     """Final per-event score over the log after dropping producer retries."""
-    final = scoring.final_states(log_score_history(spark, table_dir, dedup=True))
+    final = scoring.final_states(log_score_history(spark, table_dir, dedup=True, with_topics=False))
     return final.select("event_id", "score", "last_mtime", "rsvp_count")
 
 
