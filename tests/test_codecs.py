@@ -146,5 +146,8 @@ def test_avro_decode_reports_bad_values(spark):
                                "id long, value binary")
     from trendwave.sources.messages import decode_avro
     got = {r.id: (r.record.mtime if r.record else None, r.decode_error is None)
-           for r in decode_avro(df).collect()}
+           for r in decode_avro(df, mode="PERMISSIVE").collect()}
     assert got == {1: (5, True), 2: (None, False), 3: (None, False), 4: (5, True)}
+    assert decode_avro(df.where("id IN (1, 4)")).count() == 2
+    with pytest.raises(Exception, match="undecodable message"):
+        decode_avro(df).collect()

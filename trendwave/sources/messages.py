@@ -63,18 +63,22 @@ def encode_avro(df: DataFrame, schema: T.StructType = RSVP, keep: tuple[str, ...
 
 
 def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType = RSVP,
-                out_col: str = "record") -> DataFrame:
+                out_col: str = "record", mode: str = "FAILFAST") -> DataFrame:
     """Decode the first Avro datum of ``value_col`` into struct ``out_col``.
 
-    Bytes after the datum are ignored.  A null value, or one that ends early
-    or holds an invalid union branch, gives a null record and its reason in
-    ``decode_error``; use :func:`failfast` to stop instead.
+    Bytes after the datum are ignored.  ``mode="FAILFAST"`` stops the job at
+    the first null value or value that ends early or holds an invalid union
+    branch; ``mode="PERMISSIVE"`` gives such rows a null record and the
+    reason in ``decode_error``, for a quarantine.
     """
+    if mode not in ("FAILFAST", "PERMISSIVE"):
+        raise ValueError(f"unknown mode {mode!r}; use 'FAILFAST' or 'PERMISSIVE'")
     keep = list(df.columns)
     df = spread(df)
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(out_col, schema), T.StructField("decode_error", T.StringType())])
-    return df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col), out_schema)
+    decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col), out_schema)
+    return failfast(decoded) if mode == "FAILFAST" else decoded
 
 
 def failfast(decoded: DataFrame) -> DataFrame:
@@ -85,9 +89,13 @@ def failfast(decoded: DataFrame) -> DataFrame:
                F.raise_error(F.concat(F.lit("undecodable message: "), F.col("decode_error")))))
 
 
-def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Decoded log: the log columns, ``decode_error`` and the RSVP fields."""
-    decoded = decode_avro(messages, value_col)
+def decode_messages(messages: DataFrame, value_col: str = "value",
+                    mode: str = "PERMISSIVE") -> DataFrame:
+    """Decoded log: the log columns, ``decode_error`` and the RSVP fields.
+
+    Permissive by default, so jobs can quarantine what does not decode.
+    """
+    decoded = decode_avro(messages, value_col, mode=mode)
     log_cols = [c for c in messages.columns]
     return decoded.select(*log_cols, "decode_error", *[F.col(f"record.`{f}`").alias(f) for f in RSVP_FIELDS])
 
