@@ -43,3 +43,15 @@ def test_summary_without_topics_is_a_hash_aggregate(spark, sf001):
     rows = R._event_rows(spark, sf001)
     plan = _plan(scoring.batch_summary(rows, topics=None))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("fn", [R.top_trending_by_country, R.group_decayed_scores],
+                         ids=lambda f: f.__name__)
+def test_joins_of_per_key_tables_never_broadcast(spark, sf001, fn):
+    plan = _plan(fn(spark, sf001))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_null_report_shuffles_fingerprints_not_rows(spark, sf001):
+    plan = _plan(R.rsvp_null_report(spark, sf001))
+    assert "hashpartitioning(_h1" in plan

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwave.defaults import PERIOD_MS, YES
@@ -13,28 +13,43 @@ def _flag(cond) -> F.Column:
     return F.when(cond, 1).otherwise(0)
 
 
+def row_fingerprint(df: DataFrame) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole row, 128 bits together.
+
+    The row is first written as JSON, which names every non-null field, so
+    a null can never shift to another field unnoticed (hashing the columns
+    directly skips nulls).  Rows that are exact copies share both hashes; a
+    false match needs a 128-bit collision.
+    """
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    return F.xxhash64(text), F.xxhash64(F.lit("row"), text)
+
+
 def rsvp_null_report(rsvps: DataFrame) -> DataFrame:
     """Row counts, exact copies and missing scoring fields, as one row.
 
-    Three aggregation levels and no join: rows are first grouped on all
-    columns (exact copies, nulls equal), then on ``rsvp_id`` (versions of an
-    RSVP), then once more over everything.  Each level shrinks the data, and
-    the first is partially aggregated before its shuffle.
+    Three aggregation levels and no join: rows are grouped by their 128-bit
+    fingerprint (exact copies), then by ``rsvp_id`` (versions of an RSVP),
+    then once more over everything.  Only the fingerprint and a few flags
+    are shuffled, never whole rows, and every level aggregates map-side.
     """
-    cols = [F.col(f"`{c}`") for c in rsvps.columns]
-    copies = rsvps.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    h1, h2 = row_fingerprint(rsvps)
+    flags = {
+        "null_mtime": F.col("mtime").isNull(),
+        "null_response": F.col("response").isNull(),
+        "null_event_id": F.col("event.event_id").isNull(),
+        "null_group": F.col("group").isNull(),
+        "null_topics": F.col("group.group_topics").isNull(),
+        "not_yes_no": F.col("response").isNotNull() & ~F.col("response").isin(YES, "no"),
+    }
+    rows = rsvps.select(h1.alias("_h1"), h2.alias("_h2"), "rsvp_id",
+                        *[_flag(c).alias(n) for n, c in flags.items()])
+    copies = rows.groupBy("_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("rsvp_id").alias("rsvp_id"),
+        *[F.max(n).alias(n) for n in flags])
     cnt = F.col("_copies")
-    per_row = copies.select(
-        "rsvp_id", cnt,
-        (cnt * _flag(F.col("mtime").isNull())).alias("null_mtime"),
-        (cnt * _flag(F.col("response").isNull())).alias("null_response"),
-        (cnt * _flag(F.col("event.event_id").isNull())).alias("null_event_id"),
-        (cnt * _flag(F.col("group").isNull())).alias("null_group"),
-        (cnt * _flag(F.col("group.group_topics").isNull())).alias("null_topics"),
-        (cnt * _flag(F.col("response").isNotNull() & ~F.col("response").isin(YES, "no")))
-        .alias("not_yes_no"),
-    )
-    sums = ["null_mtime", "null_response", "null_event_id", "null_group", "null_topics", "not_yes_no"]
+    per_row = copies.select("rsvp_id", cnt, *[(cnt * F.col(n)).alias(n) for n in flags])
+    sums = list(flags)
     per_id = per_row.groupBy("rsvp_id").agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         *[F.sum(c).alias(c) for c in sums])

@@ -103,7 +103,9 @@ def group_decayed_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     scores = scoring.decayed_scores(summary, key="group_id")
     events = rows.groupBy("group_id").agg(F.countDistinct("event_id").alias("events"))
     # Both sides hold one row per group; the null-safe key keeps the null group.
-    joined = scores.join(events, scores["group_id"].eqNullSafe(events["group_id"]), "left")
+    # Neither side has a proven size bound, so the join is a sort-merge join,
+    # never a broadcast.
+    joined = scores.join(events.hint("merge"), scores["group_id"].eqNullSafe(events["group_id"]), "left")
     return joined.select(scores["group_id"], "score", "last_mtime", "rsvp_count",
                          F.coalesce(events["events"], F.lit(0).cast("long")).alias("events"))
 
@@ -151,7 +153,8 @@ def top_trending_by_country(spark: SparkSession, table_dir: str, k: int = 3) ->
     country = rows.groupBy("event_id").agg(
         F.max(F.struct("mtime", "rsvp_id", "group_country")).getField("group_country")
         .alias("group_country"))
-    ranked = scores.join(country, "event_id")
+    # One row per event on both sides: a sort-merge join, never a broadcast.
+    ranked = scores.join(country.hint("merge"), "event_id")
     return trending.top_per_group(ranked, "group_country", k)
 
 

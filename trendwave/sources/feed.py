@@ -98,7 +98,8 @@ def reject_summary(chunks: DataFrame, parsed: DataFrame) -> DataFrame:
     """Framed, accepted, rejected and unfinished objects per landed file.
 
     Files whose chunks hold no objects appear with zeros; both sides are
-    aggregated to one row per file before they are joined.
+    aggregated to one row per file before a sort-merge join (no broadcast,
+    since the number of files has no bound).
     """
     per_file = chunks.groupBy("file_name").agg(F.count(F.lit(1)).alias("chunks"))
     counts = parsed.groupBy("file_name").agg(
@@ -106,7 +107,8 @@ def reject_summary(chunks: DataFrame, parsed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("ok"), 1)).alias("accepted"),
         F.count(F.when(~F.col("ok"), 1)).alias("rejected"),
         F.count(F.when(~F.col("complete"), 1)).alias("unfinished"))
-    joined = per_file.join(counts, per_file["file_name"].eqNullSafe(counts["file_name"]), "left")
+    joined = per_file.join(counts.hint("merge"), per_file["file_name"].eqNullSafe(counts["file_name"]),
+                           "left")
     zero = F.lit(0).cast("long")
     return joined.select(per_file["file_name"], "chunks",
                          *[F.coalesce(counts[c], zero).alias(c)
