@@ -22,14 +22,14 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_duckdb_statement(spark, request, which, fn, sql):
     table_dir = request.getfixturevalue(which)
     df = fn(spark, table_dir)
     assert_same_rows(spark_rows(df), duck_rows(table_dir, sql, cols=df.columns))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_duplicate_messages_match_reference_sql(spark, request, which):
+def test_duplicate_messages_match_duckdb_statement(spark, request, which):
     table_dir = request.getfixturevalue(which)
     df = M.duplicate_messages(spark, table_dir)
     want = duck_rows(table_dir, M.DUPLICATE_MESSAGES_SQL, tables=("rsvp_messages",), cols=df.columns)

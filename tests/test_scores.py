@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql,rel", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql, rel):
+def test_matches_duckdb_statement(spark, request, which, fn, sql, rel):
     table_dir = request.getfixturevalue(which)
     df = fn(spark, table_dir)
     assert_same_rows(spark_rows(df), duck_rows(table_dir, sql, cols=df.columns), rel)

@@ -179,13 +179,20 @@ def parse_records(df: DataFrame, text: str, schema: T.StructType, record: str =
     plan = _Plan(schema, prefix)
     staged = plan.stage(df.withColumn(variant, F.try_parse_json(F.col(text))), variant)
     root = F.col(plan.levels[()])
+    # One stage computes every top-level field's value and verdict once; the
+    # record, the overall verdict and the reason then only read columns.
     fields = [(f, *plan.node(root.getField(f.name), f.dataType, (f.name,))) for f in schema.fields]
-    all_ok = F.col(variant).isNotNull() & root.isNotNull() & _all([f_ok for _, _, f_ok in fields])
-    value = F.when(all_ok, F.struct(*[v.alias(f.name) for f, v, _ in fields]))
+    names = [(f"{prefix}val{i}", f"{prefix}ok{i}") for i in range(len(fields))]
+    staged = staged.select(
+        *[F.col(f"`{c}`") for c in df.columns], variant, plan.levels[()],
+        *[c for (_, v, ok), (vn, on) in zip(fields, names)
+          for c in (v.alias(vn), F.coalesce(ok, F.lit(False)).alias(on))])
+    root = F.col(plan.levels[()])
+    all_ok = F.col(variant).isNotNull() & root.isNotNull() & _all([F.col(on) for _, on in names])
+    value = F.when(all_ok, F.struct(*[F.col(vn).alias(f.name) for (f, _, _), (vn, _) in zip(fields, names)]))
     why = F.when(F.col(variant).isNull(), F.lit("not valid JSON (syntax, quoting or a repeated key)"))
     why = why.when(root.isNull(), F.lit("not a JSON object"))
-    for f, _, f_ok in fields:
-        why = why.when(~F.coalesce(f_ok, F.lit(False)), F.lit(f"wrong type in field {f.name}"))
-    out = staged.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(record),
-                        all_ok.alias(ok), F.when(~all_ok, why).alias(reason))
-    return out
+    for (f, _, _), (_, on) in zip(fields, names):
+        why = why.when(~F.col(on), F.lit(f"wrong type in field {f.name}"))
+    return staged.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(record),
+                         all_ok.alias(ok), F.when(~all_ok, why).alias(reason))

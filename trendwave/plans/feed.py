@@ -66,9 +66,16 @@ def feed_reject_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return src.reject_summary(chunks.select("file_name"), parsed_objects(spark, table_dir))
 
 
-def preview_decoded_feed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The decoded feed records that the console preview prints."""
-    return land_feed_records(spark, table_dir)
+def preview_decoded_feed(spark: SparkSession, table_dir: str, rows: int = 20) -> DataFrame:
+    """Print decoded feed records to the console instead of publishing them.
+
+    Shows ``rows`` records, untruncated, and returns all decoded records;
+    on a stream, :func:`trendwave.sources.feed.preview_records` prints every
+    micro-batch in full.
+    """
+    records = land_feed_records(spark, table_dir)
+    src.preview_records(records, rows)
+    return records
 
 
 PARSED_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete",

@@ -158,7 +158,7 @@ def top_trending_by_country(spark: SparkSession, table_dir: str, k: int = 3) ->
     return trending.top_per_group(ranked, "group_country", k)
 
 
-# ------------------------------------------------------------ reference SQL
+# --------------------------------------------------------- DuckDB statements
 # DuckDB statements over the ``rsvps`` table that state the same results with
 # a recursive fold, independently of the closed form used above.
 

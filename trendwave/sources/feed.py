@@ -15,6 +15,7 @@ from trendwave.functions.framing import split_batches
 from trendwave.functions.json_records import parse_records
 from trendwave.schema import RSVP
 from trendwave.sources.tables import spread
+from trendwave.sources.workspace import new_folder
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("chunk_id", T.LongType()),
@@ -115,13 +116,18 @@ def reject_summary(chunks: DataFrame, parsed: DataFrame) -> DataFrame:
                            for c in ("objects", "accepted", "rejected", "unfinished")])
 
 
-def preview_records(records: DataFrame, rows: int = 20):
+def preview_records(records: DataFrame, rows: int = 20, checkpoint: str | None = None):
     """Print decoded records to the console instead of publishing them.
 
-    A streaming frame starts a console sink (returned ``StreamingQuery``); a
-    static one is shown untruncated.
+    A streaming frame starts a console sink (returned ``StreamingQuery``)
+    that prints every micro-batch untruncated, checkpointed under the shared
+    work folder unless ``checkpoint`` is given; a static one shows ``rows``
+    records untruncated.
     """
     if records.isStreaming:
-        return records.writeStream.format("console").option("truncate", False).start()
+        checkpoint = checkpoint or new_folder(records.sparkSession, "preview")
+        return (records.writeStream.format("console").option("truncate", False)
+                       .option("numRows", 2**31 - 1)
+                       .option("checkpointLocation", checkpoint).start())
     records.show(rows, truncate=False)
     return None
