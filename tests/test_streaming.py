@@ -174,3 +174,28 @@ def test_trend_job_quarantines_undecodable(spark):
     assert [(r.event_id, r.score, r.rsvp_count) for r in got] == [("e1", 1.0, 2)]
     bad = sorted(r.offset for r in spark.read.parquet(f"{root}/quarantine").collect())
     assert bad == [4, 5]
+
+
+def test_hot_key_reduced_across_many_chunks(spark):
+    # Made-up rows: one key holds most of them, and Arrow batches of 7 rows
+    # split each of its micro-batches into many chunks.
+    hot = [[("hot", b, b * 10_000 + (i * 37) % 9_000, i, [f"t{i % 3}"]) for i in range(120)]
+           for b in (10, 11, 13)]
+    parts = [p + h for p, h in zip(PARTS, hot)]
+    root = new_folder(spark, "test-hot")
+    _land(spark, parts, ROWS, f"{root}/in")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        changelog = scores.decayed_scores_stream(_read(spark, f"{root}/in", ROWS))
+        run_to_end(write_scores(changelog, f"{root}/ck", fmt="parquet", path=f"{root}/out",
+                                trigger=DRAIN))
+        got = spark.read.parquet(f"{root}/out")
+    finally:
+        spark.conf.set(key, before)
+    rows = spark.createDataFrame([r for p in parts for r in p], ROWS)
+    want = scoring.score_history(scoring.batch_summary(rows))
+    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
+    hot_rows = [r for r in spark_rows(got, ["event_id", "rsvp_count"]) if r[0] == "hot"]
+    assert max(c for _, c in hot_rows) == 360
