@@ -48,6 +48,16 @@ def start_trend_job(spark: SparkSession, source: str, root: str, fmt: str = "par
     ]
 
 
+def start_topic_trend_job(spark: SparkSession, source: str, root: str, fmt: str = "parquet",
+                          trigger: dict | None = None, period_ms: int = PERIOD_MS,
+                          alpha: float = ALPHA, late: str = "rewind", **options) -> StreamingQuery:
+    """Decayed score per topic as stream state: ``<root>/topic_changelog``."""
+    decoded = log.decode_messages(read_log(spark, source, fmt, **options))
+    changelog = scores.topic_trend_stream(decoded, period_ms, alpha, late)
+    return sinks.write_scores(changelog, f"{root}/checkpoints/topics", fmt="parquet",
+                              path=f"{root}/topic_changelog", trigger=trigger)
+
+
 def start_live_ranking_job(spark: SparkSession, source: str, root: str, k: int = 10,
                            fmt: str = "parquet", trigger: dict | None = None,
                            **options) -> StreamingQuery:

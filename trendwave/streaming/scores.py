@@ -113,6 +113,28 @@ def trend_stream(decoded: DataFrame, period_ms: int = PERIOD_MS, alpha: float =
                                  period_ms=period_ms, alpha=alpha, late=late)
 
 
+def topic_rows(rows: DataFrame) -> DataFrame:
+    """Scoring rows once per distinct non-null topic name of each row, keyed by ``topic``."""
+    names = F.array_distinct(F.filter("topic_name", lambda x: x.isNotNull()))
+    return rows.select(F.explode(names).alias("topic"), "batch", "mtime", "rsvp_id")
+
+
+def topic_trend_stream(decoded: DataFrame, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
+                       late: str = "rewind") -> DataFrame:
+    """Per-topic score changelog from a decoded message stream.
+
+    Every accepted RSVP counts once for each distinct non-null topic name of
+    its group (names compared exactly), so the state is kept directly per
+    topic instead of being summed from event scores.  Columns: topic, batch,
+    score, last_mtime, rsvp_count.
+    """
+    ok = decoded.where(F.col("decode_error").isNull())
+    rows = topic_rows(arrival_scoring_rows(ok, "timestamp", period_ms))
+    changelog = decayed_scores_stream(rows, key="topic", topics=None, period_ms=period_ms,
+                                      alpha=alpha, late=late)
+    return changelog.drop("topics")
+
+
 def quarantine_stream(decoded: DataFrame) -> DataFrame:
     """Messages whose value is null or does not decode, with the reason."""
     bad = decoded.where(F.col("decode_error").isNotNull())
