@@ -73,11 +73,21 @@ def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType =
     """
     if mode not in ("FAILFAST", "PERMISSIVE"):
         raise ValueError(f"unknown mode {mode!r}; use 'FAILFAST' or 'PERMISSIVE'")
-    keep = list(df.columns)
-    df = spread(df)
-    out_schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(out_col, schema), T.StructField("decode_error", T.StringType())])
-    decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col), out_schema)
+    if _spark_avro_available(df.sparkSession):
+        # The JVM decoder, when the spark-avro module is on the classpath.
+        from pyspark.sql.avro.functions import from_avro
+
+        value = F.col(value_col)
+        record = from_avro(value, avro.avro_schema_json(schema), {"mode": mode}).cast(schema)
+        error = (F.when(value.isNull(), F.lit("null value"))
+                  .when(record.isNull(), F.lit("not one complete datum of the schema")))
+        decoded = df.select("*", record.alias(out_col), error.alias("decode_error"))
+    else:
+        keep = list(df.columns)
+        df = spread(df)
+        out_schema = T.StructType(list(df.schema.fields) + [
+            T.StructField(out_col, schema), T.StructField("decode_error", T.StringType())])
+        decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col), out_schema)
     return failfast(decoded) if mode == "FAILFAST" else decoded
 
 
