@@ -10,7 +10,7 @@ state holds only the messages of the last ``expire`` plus the watermark
 delay, however long the stream runs.
 
 Messages are identified by the SHA-256 digest of their length-prefixed key
-and value, and spread over a fixed number of hash buckets.  Each bucket's
+and value, and spread over a fixed number of hash buckets (``BUCKETS``).  Each bucket's
 state holds the digests it has seen within the window, and a micro-batch
 is handled per bucket with vectorised pandas, so the cost per call is
 shared by all the messages of a bucket instead of paid per message.  The
@@ -28,6 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Hash buckets of the seen-message state.  The bucket of a message must not
+# change while a checkpoint lives, so this is a fixed number, not a setting
+# read from the session; choose at least the number of cores for the stream.
+BUCKETS = 512
+
 SEEN = T.StructType([
     T.StructField("digests", T.ArrayType(T.StringType())),
     T.StructField("first_ms", T.ArrayType(T.LongType())),
@@ -62,16 +67,15 @@ def _earliest(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def first_deliveries_stream(messages: DataFrame, expire: str = "1 minute",
-                            buckets: int | None = None) -> DataFrame:
+                            buckets: int = BUCKETS) -> DataFrame:
     """First delivery of every distinct (key, value) of a message stream (append mode).
 
     Output columns: key, value, partition, offset, timestamp.  The watermark
-    trails the largest timestamp seen by ``expire``.  ``buckets`` defaults to
-    the session's ``spark.sql.shuffle.partitions``.
+    trails the largest timestamp seen by ``expire``.  ``buckets`` must stay
+    the same for the life of the query's checkpoint.
     """
     expire_ms = _interval_ms(expire)
-    spark = messages.sparkSession
-    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(buckets)
     schema = T.StructType([messages.schema[c] for c in OUT_COLUMNS])
     digest = message_digest()
     staged = (messages.select(*OUT_COLUMNS)
