@@ -30,8 +30,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Hash buckets of the seen-message state.  The bucket of a message must not
 # change while a checkpoint lives, so this is a fixed number, not a setting
-# read from the session; choose at least the number of cores for the stream.
-BUCKETS = 512
+# read from the session.  Work inside a bucket is vectorised, so a bucket can
+# take many messages per micro-batch; raise it when a stream needs more than
+# this many tasks for its state.
+BUCKETS = 64
 
 SEEN = T.StructType([
     T.StructField("digests", T.ArrayType(T.StringType())),
