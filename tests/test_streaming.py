@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
+from trendwave.functions import avro
 from trendwave.functions.decay_fold import ZERO_STATE, fold_batches
 from trendwave.operators import scoring, trending
 from trendwave.operators.prepare import as_epoch_ms
+from trendwave.schema import RSVP
 from trendwave.sources import messages as log
 from trendwave.sources.sinks import run_to_end, write_scores, write_stream
 from trendwave.sources.workspace import new_folder
@@ -199,3 +201,32 @@ def test_hot_key_reduced_across_many_chunks(spark):
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
     hot_rows = [r for r in spark_rows(got, ["event_id", "rsvp_count"]) if r[0] == "hot"]
     assert max(c for _, c in hot_rows) == 360
+
+
+CHUNKS = "chunk_id long, file_name string, received_at timestamp, payload binary"
+
+
+def test_ingest_stream_writes_each_object_once_across_restarts(spark):
+    # Made-up feed chunks: good objects, a wrongly typed one, an unfinished tail
+    # and a blank keep-alive payload, landed in three parts.
+    parts = [
+        [(1, "f1", T0, b'{"response":"yes","mtime":1}{"response":"no","mtime":2}'),
+         (2, "f1", T0, b'{"response":1}\n{"mtime":3}')],
+        [(3, "f2", T0 + dt.timedelta(seconds=20), b"\n"),
+         (4, "f2", T0 + dt.timedelta(seconds=21), b'[{"mtime":"4"},{"mtime":')],
+        [(5, "f3", T0 + dt.timedelta(seconds=40), b'{"event":{"event_id":"e9"},"mtime":5.0}')],
+    ]
+    root = new_folder(spark, "test-ingest")
+    for part in parts:
+        _land(spark, [part], CHUNKS, f"{root}/feed")
+        run_to_end(jobs.start_ingest_job(spark, f"{root}/feed", root, trigger=DRAIN,
+                                         maxFilesPerTrigger=1))
+    run_to_end(jobs.start_ingest_job(spark, f"{root}/feed", root, trigger=DRAIN))
+    messages = spark.read.parquet(f"{root}/messages")
+    decode = avro.record_decoder(RSVP)
+    mtimes = sorted(decode(bytes(r.value))["mtime"] for r in messages.collect())
+    assert mtimes == [1, 2, 3, 4, 5]
+    assert messages.select("key").distinct().count() == 5
+    bad = sorted((r.chunk_id, r.object_no, r.complete)
+                 for r in spark.read.parquet(f"{root}/quarantine").collect())
+    assert bad == [(2, 0, True), (4, 1, False)]
