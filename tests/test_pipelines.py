@@ -32,3 +32,35 @@ def test_ingest_pipeline_splits_accepted_and_rejected(spark, odd):
     want = sorted(tuple(sorted(decode(bytes(r.value)).items())).__repr__()
                   for r in encode_avro(records).select("value").collect())
     assert got == want
+
+
+def test_feed_trend_scores_brute_force(spark, odd):
+    from trendwave.functions.decay_fold import fold_batches, list_order_key
+
+    got = feed.feed_trend_scores(spark, odd)
+    records = feed.land_feed_records(spark, odd).collect()
+    groups: dict = {}
+    for r in records:
+        if r.response != "yes" or r.mtime is None:
+            continue
+        key = r.event.event_id if r.event is not None else None
+        groups.setdefault(key, []).append(r)
+    epoch = {r.chunk_id: r.ms for r in feed._chunks(spark, odd).select(
+        "chunk_id", F.unix_millis("received_at").alias("ms")).collect()}
+    want = []
+    for key, rows in groups.items():
+        batches: dict = {}
+        for r in rows:
+            batches.setdefault(epoch[r.chunk_id] // 10_000, []).append(r)
+        steps = []
+        for b in sorted(batches):
+            rs = batches[b]
+            topics = [None if r.group is None or r.group.group_topics is None
+                      else [None if t is None else t.topic_name for t in r.group.group_topics]
+                      for r in rs]
+            first = min(range(len(rs)), key=lambda i: (rs[i].mtime, rs[i].rsvp_id is not None,
+                                                       rs[i].rsvp_id or 0, list_order_key(topics[i])))
+            steps.append((b, len(rs), max(r.mtime for r in rs), topics[first]))
+        for b, s in fold_batches(steps):
+            want.append((key, b, None if s[0] is None else tuple(s[0]), *s[1:]))
+    assert_same_rows(spark_rows(got), want)
