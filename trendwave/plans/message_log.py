@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from trendwave.defaults import PERIOD_MS, TOPIC
 from trendwave.operators import reports, scoring
 from trendwave.operators.prepare import arrival_scoring_rows
-from trendwave.schema import RSVP_FIELDS
 from trendwave.sources import messages as log
 from trendwave.sources.tables import read_table
 from trendwave.sources.workspace import new_folder
