@@ -64,3 +64,40 @@ def test_feed_trend_scores_brute_force(spark, odd):
         for b, s in fold_batches(steps):
             want.append((key, b, None if s[0] is None else tuple(s[0]), *s[1:]))
     assert_same_rows(spark_rows(got), want)
+
+
+def test_publish_replay_round_trip(spark, odd):
+    import math
+
+    from trendwave.sources.messages import decode_messages, replay_messages, to_messages, write_messages
+    from trendwave.sources.workspace import new_folder
+
+    rsvps = spark.read.parquet(f"{odd}/rsvps.parquet")
+    path = new_folder(spark, "test-log")
+    write_messages(to_messages(encode_avro(rsvps)), path)
+    replayed = decode_messages(replay_messages(spark, "parquet", path))
+    assert replayed.where(F.col("decode_error").isNotNull()).count() == 0
+    assert replayed.where(F.col("topic") != "rsvp_events").count() == 0
+
+    def plain(v):
+        if isinstance(v, float):
+            return ("float", "nan" if math.isnan(v) else repr(v))
+        if hasattr(v, "asDict"):
+            return tuple((k, plain(x)) for k, x in v.asDict().items())
+        if isinstance(v, list):
+            return tuple(plain(x) for x in v)
+        return v
+
+    def without_null_topics(row):
+        d = row.asDict(recursive=False)
+        g = d.get("group")
+        if g is not None and g.group_topics is not None:
+            gd = g.asDict()
+            gd["group_topics"] = [t for t in g.group_topics if t is not None]
+            d["group"] = type(g)(**gd)
+        return tuple((k, plain(d[k])) for k in RSVP_FIELDS)
+
+    got = sorted(map(repr, (tuple((k, plain(r[k])) for k in RSVP_FIELDS)
+                           for r in replayed.select(*RSVP_FIELDS).collect())))
+    want = sorted(map(repr, (without_null_topics(r) for r in rsvps.collect())))
+    assert got == want
