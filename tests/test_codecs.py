@@ -151,3 +151,17 @@ def test_avro_decode_reports_bad_values(spark):
     assert decode_avro(df.where("id IN (1, 4)")).count() == 2
     with pytest.raises(Exception, match="undecodable message"):
         decode_avro(df).collect()
+
+
+def test_pruned_decode_equals_full_decode(spark, odd):
+    from tests.compare import spark_rows
+    from trendwave.schema import SCORING_FIELDS
+    from trendwave.sources.messages import decode_messages
+
+    messages = spark.read.parquet(f"{odd}/rsvp_messages.parquet")
+    cols = ["partition", "offset", "decode_error", *SCORING_FIELDS]
+    full = decode_messages(messages).select(*cols)
+    some = decode_messages(messages, fields=SCORING_FIELDS)
+    kept = [f for f in RSVP.fieldNames() if f in SCORING_FIELDS]
+    assert some.columns == [*messages.columns, "decode_error", *kept]
+    assert sorted(map(repr, spark_rows(some, cols))) == sorted(map(repr, spark_rows(full)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trendwave.defaults import ALPHA, PERIOD_MS, TOPIC
 from trendwave.operators import scoring
 from trendwave.operators.prepare import arrival_scoring_rows
+from trendwave.schema import SCORING_FIELDS
 from trendwave.sources import feed, messages as log
 from trendwave.streaming.scores import decayed_scores_stream
 
@@ -46,7 +47,7 @@ def trend_pipeline(messages: DataFrame, key: str = "event_id", period_ms: int =
     batch by batch: with ``applyInPandas`` over a static log, with stream
     state over a streaming one.
     """
-    decoded = log.decode_messages(messages)
+    decoded = log.decode_messages(messages, fields=SCORING_FIELDS)
     rows = arrival_scoring_rows(decoded.where(F.col("decode_error").isNull()), "timestamp", period_ms)
     if messages.isStreaming:
         return decayed_scores_stream(rows, key=key, period_ms=period_ms, alpha=alpha, late=late)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendwave.defaults import PERIOD_MS, TOPIC
 from trendwave.operators import reports, scoring
 from trendwave.operators.prepare import arrival_scoring_rows
+from trendwave.schema import SCORING_FIELDS
 from trendwave.sources import messages as log
 from trendwave.sources.tables import read_table
 from trendwave.sources.workspace import new_folder
@@ -44,7 +45,8 @@ def log_scoring_rows(decoded: DataFrame, period_ms: int = PERIOD_MS) -> DataFram
 
 def late_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Messages that reached the log at least one decay period after their mtime."""
-    return reports.late_arrivals(decoded_messages(spark, table_dir))
+    decoded = log.decode_messages(_messages(spark, table_dir), fields=("response", "mtime", "event"))
+    return reports.late_arrivals(decoded)
 
 
 def duplicate_messages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def log_score_history(spark: SparkSession, table_dir: str, dedup: bool = False,
     messages = _messages(spark, table_dir)
     if dedup:
         messages = first_deliveries(messages)
-    rows = log_scoring_rows(log.decode_messages(messages))
+    rows = log_scoring_rows(log.decode_messages(messages, fields=SCORING_FIELDS))
     summary = scoring.batch_summary(rows, topics="topic_name" if with_topics else None)
     return scoring.score_history(summary, late=late)
 
@@ -87,7 +89,8 @@ def late_scores_clamped(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Every period count is then non-negative, so the closed form applies.
     """
-    summary = scoring.batch_summary(log_scoring_rows(decoded_messages(spark, table_dir)), topics=None)
+    decoded = log.decode_messages(_messages(spark, table_dir), fields=SCORING_FIELDS)
+    summary = scoring.batch_summary(log_scoring_rows(decoded), topics=None)
     return scoring.decayed_scores(summary, late="clamp")
 
 

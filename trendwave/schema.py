@@ -68,6 +68,9 @@ RSVP = T.StructType([
 
 RSVP_FIELDS = [f.name for f in RSVP.fields]
 
+# The top-level RSVP fields that scoring reads.
+SCORING_FIELDS = ("response", "mtime", "rsvp_id", "event", "group")
+
 # One message of the log: a topic name, a random key and one Avro datum.
 MESSAGE = T.StructType([
     T.StructField("topic", T.StringType()),

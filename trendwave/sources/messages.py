@@ -63,13 +63,15 @@ def encode_avro(df: DataFrame, schema: T.StructType = RSVP, keep: tuple[str, ...
 
 
 def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType = RSVP,
-                out_col: str = "record", mode: str = "FAILFAST") -> DataFrame:
+                out_col: str = "record", mode: str = "FAILFAST", fields=None) -> DataFrame:
     """Decode the first Avro datum of ``value_col`` into struct ``out_col``.
 
     Bytes after the datum are ignored.  ``mode="FAILFAST"`` stops the job at
     the first null value or value that ends early or holds an invalid union
     branch; ``mode="PERMISSIVE"`` gives such rows a null record and the
-    reason in ``decode_error``, for a quarantine.
+    reason in ``decode_error``, for a quarantine.  ``fields`` keeps only
+    those top-level fields of the record: the others are read past, not
+    built, which is most of the work for wide records.
     """
     if mode not in ("FAILFAST", "PERMISSIVE"):
         raise ValueError(f"unknown mode {mode!r}; use 'FAILFAST' or 'PERMISSIVE'")
@@ -79,6 +81,9 @@ def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType =
 
         value = F.col(value_col)
         record = from_avro(value, avro.avro_schema_json(schema), {"mode": mode}).cast(schema)
+        if fields is not None:
+            record = F.when(record.isNotNull(), F.struct(*[record.getField(f.name).alias(f.name)
+                                                           for f in avro.pruned(schema, fields).fields]))
         error = (F.when(value.isNull(), F.lit("null value"))
                   .when(record.isNull(), F.lit("not one complete datum of the schema")))
         decoded = df.select("*", record.alias(out_col), error.alias("decode_error"))
@@ -86,8 +91,9 @@ def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType =
         keep = list(df.columns)
         df = spread(df)
         out_schema = T.StructType(list(df.schema.fields) + [
-            T.StructField(out_col, schema), T.StructField("decode_error", T.StringType())])
-        decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col), out_schema)
+            T.StructField(out_col, avro.pruned(schema, fields)),
+            T.StructField("decode_error", T.StringType())])
+        decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col, fields), out_schema)
     return failfast(decoded) if mode == "FAILFAST" else decoded
 
 
@@ -100,14 +106,16 @@ def failfast(decoded: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, value_col: str = "value",
-                    mode: str = "PERMISSIVE") -> DataFrame:
-    """Decoded log: the log columns, ``decode_error`` and the RSVP fields.
+                    mode: str = "PERMISSIVE", fields=None) -> DataFrame:
+    """Decoded log: the log columns, ``decode_error`` and the RSVP fields
+    (only ``fields`` when given).
 
     Permissive by default, so jobs can quarantine what does not decode.
     """
-    decoded = decode_avro(messages, value_col, mode=mode)
+    decoded = decode_avro(messages, value_col, mode=mode, fields=fields)
     log_cols = [c for c in messages.columns]
-    return decoded.select(*log_cols, "decode_error", *[F.col(f"record.`{f}`").alias(f) for f in RSVP_FIELDS])
+    names = [f for f in RSVP_FIELDS if fields is None or f in set(fields)]
+    return decoded.select(*log_cols, "decode_error", *[F.col(f"record.`{f}`").alias(f) for f in names])
 
 
 def to_messages(records: DataFrame, topic: str = TOPIC) -> DataFrame:

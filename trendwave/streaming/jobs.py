@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendwave.defaults import ALPHA, PERIOD_MS, TOPIC
 from trendwave.operators.prepare import arrival_scoring_rows
+from trendwave.schema import SCORING_FIELDS
 from trendwave.sources import feed as feed_src
 from trendwave.sources import messages as log
 from trendwave.sources import sinks
@@ -38,7 +39,7 @@ def start_trend_job(spark: SparkSession, source: str, root: str, fmt: str = "par
     Writes ``<root>/changelog`` (one row per event and batch) and
     ``<root>/quarantine`` (messages that do not decode).
     """
-    decoded = log.decode_messages(read_log(spark, source, fmt, **options))
+    decoded = log.decode_messages(read_log(spark, source, fmt, **options), fields=SCORING_FIELDS)
     changelog = scores.trend_stream(decoded, period_ms, alpha, late)
     return [
         sinks.write_scores(changelog, f"{root}/checkpoints/changelog", fmt="parquet",
@@ -52,7 +53,7 @@ def start_topic_trend_job(spark: SparkSession, source: str, root: str, fmt: str
                           trigger: dict | None = None, period_ms: int = PERIOD_MS,
                           alpha: float = ALPHA, late: str = "rewind", **options) -> StreamingQuery:
     """Decayed score per topic as stream state: ``<root>/topic_changelog``."""
-    decoded = log.decode_messages(read_log(spark, source, fmt, **options))
+    decoded = log.decode_messages(read_log(spark, source, fmt, **options), fields=SCORING_FIELDS)
     changelog = scores.topic_trend_stream(decoded, period_ms, alpha, late)
     return sinks.write_scores(changelog, f"{root}/checkpoints/topics", fmt="parquet",
                               path=f"{root}/topic_changelog", trigger=trigger)
@@ -62,7 +63,7 @@ def start_live_ranking_job(spark: SparkSession, source: str, root: str, k: int =
                            fmt: str = "parquet", trigger: dict | None = None,
                            **options) -> StreamingQuery:
     """The analyzer with a live top ``k`` of events kept in ``<root>/ranking``."""
-    decoded = log.decode_messages(read_log(spark, source, fmt, **options))
+    decoded = log.decode_messages(read_log(spark, source, fmt, **options), fields=SCORING_FIELDS)
     return live.live_top_k(scores.trend_stream(decoded), root, f"{root}/checkpoints/live", k,
                            trigger=trigger)
 
@@ -87,7 +88,7 @@ def start_ingest_job(spark: SparkSession, source: str, root: str, topic: str = T
 def start_seeded_job(spark: SparkSession, seed: DataFrame, source: str, root: str,
                      fmt: str = "parquet", trigger: dict | None = None, **options) -> StreamingQuery:
     """The analyzer with state seeded from ``seed`` (final backfill scores per event)."""
-    decoded = log.decode_messages(read_log(spark, source, fmt, **options))
+    decoded = log.decode_messages(read_log(spark, source, fmt, **options), fields=SCORING_FIELDS)
     ok = decoded.where(decoded["decode_error"].isNull())
     rows = arrival_scoring_rows(ok, "timestamp")
     changelog = seeded.seeded_scores_stream(rows, seed)
