@@ -71,3 +71,22 @@ def shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndar
         inside = at + k < ends[owner]
         out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, words[np.minimum(at + k, total - 1)], np.uint64(0)) + np.uint64(1)) if total else out
     return out, owner
+
+
+def runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Whole runs of rows that are equal in ``column``, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy(zero_copy_only=False)
+        if held and held[-1].column(column)[0].as_py() != values[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(values)]
+        for lo, hi in zip(cuts[:-2], cuts[1:-1], strict=True):
+            yield pa.Table.from_batches([*held, batch.slice(lo, hi - lo)])
+            held = []
+        held.append(batch.slice(cuts[-2]))
+    if held:
+        yield pa.Table.from_batches(held)
