@@ -98,6 +98,9 @@ def add_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     measured = staged.withColumns({f"_ledger_{n}": m.cast("long") for n, m in measures.items()})
     tests = [re.sub(r"\b(n_\w+|word_chars)\b", r"_ledger_\1", test) for test in RULES.values()]
     failed = functools.reduce(Column.bitwiseOR, [F.when(F.expr(test), F.lit(1 << bit)).otherwise(0).cast("long") for bit, test in enumerate(tests)])
+    # A filter on the bits must not be pushed down: it would repeat every measurement
+    # in each rule that reads it.  A term that is always 0 but not constant holds it here.
+    failed = failed.bitwiseOR(F.when(F.monotonically_increasing_id() < 0, 1).otherwise(0).cast("long"))
     return measured.withColumn("ledger", F.struct(failed.alias("failed"), *(F.col(f"_ledger_{n}").alias(n) for n in MEASURES))).drop(
         *c.values(), *(f"_ledger_{n}" for n in MEASURES))
 
