@@ -74,7 +74,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short = (mixed(signature) >> np.uint64(48)).astype("<u2")
         yield pa.record_batch({
             "id": part.column("id"),
-            "fingerprint": pa.array([hashlib.blake2b((t.as_py() or "").encode(), digest_size=16).digest() for t in texts], pa.binary()),
+            "fingerprint": pa.array([hashlib.blake2b(t.encode() if c else b"", digest_size=16).digest() for t, c in zip(texts.to_pylist(), counts, strict=True)], pa.binary()),
             "signature": pa.array([row.tobytes() if c else None for row, c in zip(short, counts, strict=True)], pa.binary()),
             "buckets": pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS, pa.array(band.view(np.int64).ravel()))})
 
@@ -137,7 +137,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Documents are linked from a similarity of 0.8 on, and links chain.  Texts of
     fewer than five words are near-duplicates only of texts with the same words.
-    Null and empty texts are equal to each other.  Keys are integers; rows that
+    Null texts and those without words are equal to each other.  Keys are integers; rows that
     share one are one document, and rows without one are left out.  Other columns
     are not read.  An empty table gives an empty result.
     """

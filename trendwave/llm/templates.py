@@ -5,7 +5,7 @@
 ``{% generation %}`` ... ``{% endgeneration %}`` is recorded as text that a model
 is trained to produce.  Expressions know names, constants, ``a.b`` and ``a['b']``
 (both look up keys only), ``+``, comparisons, ``in``, ``and``, ``or``, ``not``,
-``x if test else y`` and filters (``value | name``).  There are no calls and no
+``x if test else y`` and filters (``value | name``, which take all before them in).  There are no calls and no
 access to Python attributes.  Constant expressions are computed at compile time,
 and branches that can't be taken are dropped.
 """
