@@ -13,6 +13,7 @@ from trendwave.functions import avro
 from trendwave.functions.framing import split_objects
 from trendwave.plans import feed, message_log
 from trendwave.schema import RSVP
+from trendwave.sources import messages as log
 from trendwave.sources.feed import parse_rsvps
 
 FRAMING = [
@@ -165,3 +166,10 @@ def test_pruned_decode_equals_full_decode(spark, odd):
     kept = [f for f in RSVP.fieldNames() if f in SCORING_FIELDS]
     assert some.columns == [*messages.columns, "decode_error", *kept]
     assert sorted(map(repr, spark_rows(some, cols))) == sorted(map(repr, spark_rows(full)))
+
+
+def test_numbers_beyond_64_bits_are_quarantined(spark):
+    # Made-up value: the first union branch is a number of ten bytes that needs 70 bits.
+    rows = spark.createDataFrame([(b"\xff" * 9 + b"\x7f",), (b"\x02" + b"\xff" * 9 + b"\x02",)], "value binary")
+    errors = [r.decode_error for r in log.decode_avro(rows, mode="PERMISSIVE").collect()]
+    assert all(errors)

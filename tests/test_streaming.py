@@ -142,8 +142,18 @@ def test_dedup_stream_keeps_first_delivery(spark):
     got = spark_rows(spark.read.parquet(f"{root}/out"), ["key", "partition", "offset"])
     assert sorted(got) == sorted([(b"k1", 0, 1), (b"k2", 1, 1), (b"k3", 2, 1), (b"k4", 0, 2),
                                   (b"k5", 3, 1), (b"k6", 1, 3)])
-    # Once the watermark has passed them, only the newest message is still remembered.
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1
+
+
+def test_dedup_stream_keeps_late_first_deliveries_and_forgets_old_ones(spark):
+    # Made-up messages: k7 is new but half an hour behind; k1 comes again long after its state expired.
+    batches = [[_msg(b"k1", b"v1", 0, 1, 1)], [_msg(b"k8", b"v8", 0, 2, 2000)],
+               [_msg(b"k7", b"v7", 1, 1, 200), _msg(b"k8", b"v8", 0, 3, 2030)], [_msg(b"k1", b"v1", 0, 4, 2031)]]
+    root = new_folder(spark, "test-dedup-late")
+    _land(spark, batches, MSG, f"{root}/in")
+    first = dedup.first_deliveries_stream(_read(spark, f"{root}/in", MSG), "1 minute", buckets=1)
+    run_to_end(write_stream(first, f"{root}/out", f"{root}/ck", trigger=DRAIN))
+    got = spark_rows(spark.read.parquet(f"{root}/out"), ["key", "partition", "offset"])
+    assert sorted(got) == [(b"k1", 0, 1), (b"k1", 0, 4), (b"k7", 1, 1), (b"k8", 0, 2)]
 
 
 def test_live_ranking_equals_ranking_of_latest(spark):
@@ -230,3 +240,16 @@ def test_ingest_stream_writes_each_object_once_across_restarts(spark):
     bad = sorted((r.chunk_id, r.object_no, r.complete)
                  for r in spark.read.parquet(f"{root}/quarantine").collect())
     assert bad == [(2, 0, True), (4, 1, False)]
+
+
+def test_ingested_feed_can_be_scored(spark):
+    # Made-up feed: two yes answers and a no for one event.
+    answers = [b'{"response":"%s","mtime":100000,"rsvp_id":%d,"event":{"event_id":"e1"}}' % (r, i) for i, r in enumerate([b"yes", b"no", b"yes"])]
+    root = new_folder(spark, "test-chain")
+    _land(spark, [[(1, "f1", T0, b"".join(answers))]], CHUNKS, f"{root}/feed")
+    run_to_end(jobs.start_ingest_job(spark, f"{root}/feed", root, trigger=DRAIN))
+    log_rows = spark.read.parquet(f"{root}/messages")
+    assert log_rows.select("partition", "offset").distinct().count() == 3
+    run_to_end(*jobs.start_trend_job(spark, f"{root}/messages/*", f"{root}/trends", trigger=DRAIN))
+    last = spark.read.parquet(f"{root}/trends/changelog").orderBy("rsvp_count").collect()[-1]
+    assert (last.event_id, last.score, last.rsvp_count) == ("e1", 1.0, 2)

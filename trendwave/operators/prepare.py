@@ -95,11 +95,13 @@ def arrival_scoring_rows(records: DataFrame, arrived: str = "timestamp",
     ``records`` holds the RSVP fields and an arrival timestamp column (the
     log's ``timestamp``, or a feed chunk's ``received_at``); the batch is
     ``floor(epoch ms of arrival / period_ms)``, so one batch can carry RSVPs
-    modified long before it.  Works on static and streaming frames.
+    modified long before it.  Works on static and streaming frames.  A record
+    without an arrival time stops the job, because it belongs to no batch.
     """
+    unknown = F.raise_error(F.lit(f"a record has no {arrived}")).cast("long")
     ok = records.where(is_accepted("response", "mtime", value))
     return ok.select(
-        batch_of(epoch_ms(arrived), period_ms).alias("batch"),
+        F.coalesce(batch_of(epoch_ms(arrived), period_ms), unknown).alias("batch"),
         "mtime",
         F.col("event.event_id").alias("event_id"),
         topic_names("group").alias("topic_name"),

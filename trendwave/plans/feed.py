@@ -66,15 +66,10 @@ def feed_reject_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return src.reject_summary(chunks.select("file_name"), parsed_objects(spark, table_dir))
 
 
-def preview_decoded_feed(spark: SparkSession, table_dir: str, rows: int = 20) -> DataFrame:
-    """Print decoded feed records to the console instead of publishing them.
-
-    Shows ``rows`` records, untruncated, and returns all decoded records;
-    on a stream, :func:`trendwave.sources.feed.preview_records` prints every
-    micro-batch in full.
-    """
+def preview_decoded_feed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Print every decoded feed record instead of publishing it, and return the records."""
     records = land_feed_records(spark, table_dir)
-    src.preview_records(records, rows)
+    src.preview_records(records)
     return records
 
 

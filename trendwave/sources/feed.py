@@ -116,18 +116,21 @@ def reject_summary(chunks: DataFrame, parsed: DataFrame) -> DataFrame:
                            for c in ("objects", "accepted", "rejected", "unfinished")])
 
 
-def preview_records(records: DataFrame, rows: int = 20, checkpoint: str | None = None):
-    """Print decoded records to the console instead of publishing them.
+def _print_rows(records: DataFrame) -> None:
+    records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).foreach(lambda row: print(row[0]))
 
-    A streaming frame starts a console sink (returned ``StreamingQuery``)
-    that prints every micro-batch untruncated, checkpointed under the shared
-    work folder unless ``checkpoint`` is given; a static one shows ``rows``
-    records untruncated.
+
+def preview_records(records: DataFrame, checkpoint: str | None = None):
+    """Print every decoded record as JSON instead of publishing it.
+
+    Each task prints its own records where it runs, so nothing is gathered on the
+    driver; in local mode that is the console.  A streaming frame prints every
+    micro-batch and returns the ``StreamingQuery``, checkpointed under the shared
+    work folder unless ``checkpoint`` is given.
     """
     if records.isStreaming:
         checkpoint = checkpoint or new_folder(records.sparkSession, "preview")
-        return (records.writeStream.format("console").option("truncate", False)
-                       .option("numRows", 2**31 - 1)
+        return (records.writeStream.foreachBatch(lambda batch, _: _print_rows(batch))
                        .option("checkpointLocation", checkpoint).start())
-    records.show(rows, truncate=False)
+    _print_rows(records)
     return None

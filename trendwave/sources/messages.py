@@ -30,14 +30,6 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def _spark_avro_available(spark: SparkSession) -> bool:
-    try:
-        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
-        return True
-    except Exception:
-        return False
-
-
 def encode_avro(df: DataFrame, schema: T.StructType = RSVP, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode the record columns of ``df`` (the fields of ``schema``) as ``value``.
 
@@ -45,18 +37,6 @@ def encode_avro(df: DataFrame, schema: T.StructType = RSVP, keep: tuple[str, ...
     the wire layout.  ``keep`` columns are passed through.
     """
     record = F.struct(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-    spark = df.sparkSession
-    if _spark_avro_available(spark):
-        from pyspark.sql.avro.functions import to_avro
-        cleaned = record
-        for f in schema.fields:
-            if isinstance(f.dataType, T.StructType):
-                for g in f.dataType.fields:
-                    if isinstance(g.dataType, T.ArrayType):
-                        path = F.col(f"`{f.name}`").getField(g.name)
-                        cleaned = cleaned.withField(f"{f.name}.{g.name}",
-                                                    F.filter(path, lambda x: x.isNotNull()))
-        return df.select(*keep, to_avro(cleaned, avro.avro_schema_json(schema)).alias("value"))
     staged = spread(df.select(*keep, record.alias("_record")))
     out_schema = T.StructType([staged.schema[c] for c in keep] + [T.StructField("value", T.BinaryType())])
     return staged.mapInArrow(avro.encode_batches(schema, "_record", list(keep)), out_schema)
@@ -75,25 +55,12 @@ def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType =
     """
     if mode not in ("FAILFAST", "PERMISSIVE"):
         raise ValueError(f"unknown mode {mode!r}; use 'FAILFAST' or 'PERMISSIVE'")
-    if _spark_avro_available(df.sparkSession):
-        # The JVM decoder, when the spark-avro module is on the classpath.
-        from pyspark.sql.avro.functions import from_avro
-
-        value = F.col(value_col)
-        record = from_avro(value, avro.avro_schema_json(schema), {"mode": mode}).cast(schema)
-        if fields is not None:
-            record = F.when(record.isNotNull(), F.struct(*[record.getField(f.name).alias(f.name)
-                                                           for f in avro.pruned(schema, fields).fields]))
-        error = (F.when(value.isNull(), F.lit("null value"))
-                  .when(record.isNull(), F.lit("not one complete datum of the schema")))
-        decoded = df.select("*", record.alias(out_col), error.alias("decode_error"))
-    else:
-        keep = list(df.columns)
-        df = spread(df)
-        out_schema = T.StructType(list(df.schema.fields) + [
-            T.StructField(out_col, avro.pruned(schema, fields)),
-            T.StructField("decode_error", T.StringType())])
-        decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col, fields), out_schema)
+    keep = list(df.columns)
+    df = spread(df)
+    out_schema = T.StructType(list(df.schema.fields) + [
+        T.StructField(out_col, avro.pruned(schema, fields)),
+        T.StructField("decode_error", T.StringType())])
+    decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col, fields), out_schema)
     return failfast(decoded) if mode == "FAILFAST" else decoded
 
 
@@ -127,6 +94,17 @@ def to_messages(records: DataFrame, topic: str = TOPIC) -> DataFrame:
                           "value")
 
 
+def with_log_columns(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Messages with the columns that a broker would add, for a log kept as files.
+
+    Offsets are unique within a partition; those of a later micro-batch are larger.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return messages.withColumns({
+        "partition": F.spark_partition_id(), "offset": F.lit(batch_id << 33) + row,
+        "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}).select(*LOG_COLUMNS)
+
+
 def read_messages(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
                   schema: T.StructType = LOG_SCHEMA, **options) -> DataFrame:
     """Subscribe to a message log as a stream.

@@ -19,11 +19,10 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's default parallelism when the scan gives
-    fewer partitions (a table landed as a few large files) before CPU-heavy
-    per-row work such as codecs; a scan that is already split wider is left
-    as it is, with no shuffle."""
+    """Spread rows over the cluster's default parallelism before CPU-heavy per-row
+    work, such as codecs, when the table lies in fewer files than that.  Only file
+    names are looked at; no job runs while the plan is built."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming or len(df.inputFiles()) >= target:
         return df
     return df.repartition(target)

@@ -3,11 +3,11 @@
 A retry repeats an earlier message's key and value bytes exactly, with a
 later log timestamp and a new offset.  The stream keeps, per distinct
 (key, value), the delivery with least ``(timestamp, partition, offset)`` and
-remembers that it was seen until the event-time watermark passes its
-timestamp plus ``expire``; then it is forgotten.  Retries that come within
-``expire`` of their first delivery are therefore always caught, and the
-state holds only the messages of the last ``expire`` plus the watermark
-delay, however long the stream runs.
+remembers that it was seen until its bucket has seen a message later than its
+timestamp plus ``expire`` plus ``lag``; then it is forgotten.  Retries that come
+within ``expire`` of their first delivery are therefore caught while the log's
+partitions are less than ``lag`` apart.  A message that was never seen before is
+always passed on, however late it comes: no watermark drops input.
 
 Messages are identified by the SHA-256 digest of their length-prefixed key
 and value, and spread over a fixed number of hash buckets (``BUCKETS``).  Each bucket's
@@ -69,48 +69,39 @@ def _earliest(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def first_deliveries_stream(messages: DataFrame, expire: str = "1 minute",
-                            buckets: int = BUCKETS) -> DataFrame:
+                            buckets: int = BUCKETS, lag: str = "10 minutes") -> DataFrame:
     """First delivery of every distinct (key, value) of a message stream (append mode).
 
-    Output columns: key, value, partition, offset, timestamp.  The watermark
-    trails the largest timestamp seen by ``expire``.  ``buckets`` must stay
-    the same for the life of the query's checkpoint.
+    Output columns: key, value, partition, offset, timestamp.  ``buckets`` must
+    stay the same for the life of the query's checkpoint.
     """
-    expire_ms = _interval_ms(expire)
+    keep_ms = _interval_ms(expire) + _interval_ms(lag)
     n = int(buckets)
     schema = T.StructType([messages.schema[c] for c in OUT_COLUMNS])
     digest = message_digest()
     staged = (messages.select(*OUT_COLUMNS)
                       .withColumn("ts_ms", F.unix_millis("timestamp"))
                       .withColumn("digest", digest)
-                      .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(n)).cast("int"))
-                      .withWatermark("timestamp", expire))
+                      .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(n)).cast("int")))
 
     def keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen, first_ms = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
-        watermark = state.getCurrentWatermarkMs()
-        if seen:
-            keep = [i for i, t in enumerate(first_ms) if t + expire_ms >= watermark]
-            seen = [seen[i] for i in keep]
-            first_ms = [first_ms[i] for i in keep]
         best = None
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                if len(pdf):
-                    part = _earliest(pdf)
-                    best = part if best is None else _earliest(pd.concat([best, part]))
+        for pdf in chunks:
+            if len(pdf):
+                part = _earliest(pdf)
+                best = part if best is None else _earliest(pd.concat([best, part]))
         new = None
         if best is not None:
             new = best[~best["digest"].isin(set(seen))]
             seen += new["digest"].tolist()
             first_ms += [int(t) for t in new["ts_ms"].tolist()]
-        if not seen:
-            state.remove()
-        else:
-            state.update((seen, first_ms))
-            state.setTimeoutTimestamp(max(min(first_ms) + expire_ms, watermark) + 1)
+        if seen:
+            latest = max(first_ms)
+            keep = [i for i, t in enumerate(first_ms) if t + keep_ms >= latest]
+            state.update(([seen[i] for i in keep], [first_ms[i] for i in keep]))
         if new is not None and len(new):
             yield new[OUT_COLUMNS]
 
     return staged.groupBy("bucket").applyInPandasWithState(
-        keep_first, schema, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
+        keep_first, schema, SEEN, "append", GroupStateTimeout.NoTimeout)
