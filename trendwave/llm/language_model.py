@@ -52,12 +52,13 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", order:
     A text without words, or null, has a sum of 0 and a null mean.  Repeated rows
     are scored as they come and all count; null keys stay.  Other columns are not
     read, and an empty table gives an empty result.  ``chunks`` is the number of
-    chunks, by default four for each shuffle partition; a chunk's words must fit in
+    chunks, by default two for each shuffle partition; a chunk's words must fit in
     a task's memory.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "language-model")
-    chunks = chunks or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part_bits = max(1, (chunks - 1).bit_length())
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks or 2 * partitions
+    part_bits = max(1, (partitions - 1).bit_length())
     dealt = docs.select(F.pmod(F.xxhash64(key, text), F.lit(chunks)).alias("chunk"), F.col(key).alias("id"), F.col(text).alias("text"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
