@@ -55,6 +55,20 @@ def test_near_duplicates_link_similar_texts_only(docs, texts):
     assert kept.columns.sort() == docs.columns.sort() and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_splitting_buckets_loses_no_link(spark):
+    # Made-up families of texts: each differs from the one before by a word, so that the first and last have little in common.
+    rows, words = [], [f"w{i}" for i in range(400)]
+    for family in range(3):
+        text = [f"{w}f{family}" if i % 20 == 0 else w for i, w in enumerate(words)]
+        for step in range(60):
+            text[(step * 37 + family) % 400] = f"new{family}-{step}"
+            rows.append((family * 100 + step, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = [{tuple(r) for r in near_duplicate_groups(docs, part_size=size).collect()} for size in (4096, 7)]
+    assert groups[0] == groups[1]
+    assert len({g for _, g in groups[0]}) == 3
+
+
 def test_quality_measurements_and_policies(docs, texts):
     judged = add_ledger(docs).collect()
     for row in judged:

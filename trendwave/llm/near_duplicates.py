@@ -132,14 +132,39 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from buckets(held)
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _apart(members: DataFrame, found: DataFrame, part_size: int) -> DataFrame:
+    """Texts of split buckets (``id``, ``bucket``, ``part``) to compare once more.
+
+    ``found`` links most of such a bucket into one component already.  Only a text
+    outside the largest one can have a link that was missed, so each of these meets
+    every part of its bucket.
+    """
+    joined = connected_components(found)
+    labelled = (members.join(joined, "id", "left")
+                .select("id", "bucket", "part", "size", F.coalesce("component", "id").alias("component")))
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    cells = (sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"),
+        F.ceil(F.first("size") / part_size).alias("parts"),
+        F.ceil((F.sum("n") - F.max("n")) / part_size).alias("blocks")).where("blocks > 0"))
+    placed = labelled.join(cells, "bucket")
+    block = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks"))
+    own = placed.select("id", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "part", "blocks")
+    others = (placed.where("component != largest")
+              .select("id", "bucket", block.alias("block"), F.col("part").alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "blocks")
+              .where("part != own").drop("own"))
+    return own.unionByName(others).select("id", "bucket", (F.col("part") * F.col("blocks") + F.col("block")).cast("long").alias("part"))
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", part_size: int = BUCKET_PART) -> DataFrame:
     """``key`` and ``group_id``, the least key of its group, for every document.
 
     Documents are linked from a similarity of 0.8 on, and links chain.  Texts of
     fewer than five words are near-duplicates only of texts with the same words.
     Null texts and those without words are equal to each other.  Keys are integers; rows that
     share one are one document, and rows without one are left out.  Other columns
-    are not read.  An empty table gives an empty result.
+    are not read.  An empty table gives an empty result.  ``part_size`` texts of a
+    bucket are compared in one task; it bounds memory and doesn't change the groups.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
@@ -149,17 +174,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     one = signed.join(texts, (signed["id"] == texts["first"]) & (signed["fingerprint"] == texts["fingerprint"]), "left_semi").where("signature IS NOT NULL")
     placed = one.select("id", F.explode("buckets").alias("bucket"))
     full = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    parts = F.when(F.col("size") > BUCKET_PART, F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BUCKET_PART))).otherwise(-1).cast("long")
-    candidates = placed.join(full, "bucket").select("id", "bucket", parts.alias("part")).join(one.select("id", "signature"), "id")
+    parts = F.when(F.col("size") > part_size, F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / part_size))).otherwise(-1).cast("long")
+    candidates = placed.join(full, "bucket").select("id", "bucket", parts.alias("part"), "size")
 
     def linked(members: DataFrame) -> DataFrame:
-        columns = members.select("bucket", "part", "id", "signature")
+        columns = members.join(one.select("id", "signature"), "id").select("bucket", "part", "id", "signature")
         return columns.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(_linked, "a long, b long, bucket long")
 
     linked(candidates).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    across = links.where("b IS NULL").select(F.col("a").alias("id"), "bucket", F.lit(-1).cast("long").alias("part")).join(one.select("id", "signature"), "id")
-    found = links.where("b IS NOT NULL").select("a", "b").unionByName(linked(across).select("a", "b"))
+    found, across = links.where("b IS NOT NULL").select("a", "b"), links.where("b IS NULL")
+    if not across.isEmpty():
+        starts = across.select(F.col("a").alias("id"), "bucket", F.lit(-1).cast("long").alias("part"))
+        linked(starts).select("a", "b").write.parquet(f"{folder}/across")
+        found = found.unionByName(spark.read.parquet(f"{folder}/across"))
+        apart = linked(_apart(candidates.where("part >= 0"), found, part_size))
+        found = found.unionByName(apart.where("b IS NOT NULL").select("a", "b"))
     same = signed.join(texts, "fingerprint").where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     # Documents that share a key under different texts connect those texts through the key itself.
     groups = connected_components(found.unionByName(same))
