@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from trendwave.functions import avro
-from trendwave.functions.decay_fold import ZERO_STATE, fold_batches
+from trendwave.functions.decay_fold import ZERO_STATE, BatchSummaries, fold_batches, revise
 from trendwave.operators import scoring, trending
 from trendwave.operators.prepare import as_epoch_ms
 from trendwave.schema import RSVP
@@ -65,6 +66,36 @@ def test_stream_equals_history(spark, late):
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
 
 
+@pytest.mark.parametrize("size,backwards", [(1, False), (3, False), (5, True)])
+def test_changelog_does_not_depend_on_cuts(spark, size, backwards):
+    # The same rows, cut within batches and also brought in reverse, with a restart after the first part.
+    rows = [r for p in PARTS for r in p][::-1 if backwards else 1]
+    parts = [rows[i:i + size] for i in range(0, len(rows), size)]
+    root = new_folder(spark, "test-cuts")
+    for landed in (parts[:1], parts[1:]):
+        _land(spark, landed, ROWS, f"{root}/in")
+        changelog = scores.decayed_scores_stream(_read(spark, f"{root}/in", ROWS))
+        run_to_end(write_scores(changelog, f"{root}/ck", fmt="parquet", path=f"{root}/out", trigger=DRAIN))
+    got, want = scores.latest_versions(spark.read.parquet(f"{root}/out")), _history(spark)
+    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
+
+
+def test_revised_batches_close_in_order():
+    # Made-up batches of one row each: two stay open, and a row of a closed one still counts.
+    def rows(*batches):
+        new = BatchSummaries(with_topics=False)
+        new.add(pd.DataFrame({"batch": batches, "time": [b * 10_000 for b in batches], "tie_null": False, "tie": 0}))
+        return new
+
+    base, recent, changed = revise(ZERO_STATE, [], rows(1, 2, 3), keep=2)
+    assert (base[1:], [r[0] for r in recent]) == ((0.5, 10_000, 1), [2, 3])
+    assert [(b, s[1], s[3]) for b, s in changed] == [(1, 0.5, 1), (2, 0.75, 2), (3, 0.875, 3)]
+    base, recent, changed = revise(base, recent, rows(2), keep=2)
+    assert [(b, s[1], s[3]) for b, s in changed] == [(2, 1.25, 3), (3, 1.125, 4)]
+    base, recent, changed = revise(base, recent, rows(1), keep=2)
+    assert (base[1:], changed[-1][1][3]) == ((1.0, 10_000, 2), 5)
+
+
 def test_stream_resumes_from_checkpoint(spark):
     root = new_folder(spark, "test-resume")
     for part in PARTS:

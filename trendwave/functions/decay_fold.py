@@ -157,6 +157,25 @@ class BatchSummaries:
                 if rank_key < entry[2]:
                     entry[2], entry[3] = rank_key, chosen
 
+    def restore(self, stored: Iterable | None) -> None:
+        """Add summaries that :meth:`stored` gave earlier."""
+        for b, n, latest, time, rank, tie, topics in stored or ():
+            topics = as_list(topics)
+            self.batches[int(b)] = [int(n), int(latest), (int(time), int(rank), int(tie), list_order_key(topics)), topics]
+
+    def merge(self, other: BatchSummaries) -> None:
+        """Add the rows that ``other`` has summarised."""
+        for b, (n, latest, first, topics) in other.batches.items():
+            entry = self.batches.setdefault(b, [0, latest, first, topics])
+            entry[0] += n
+            entry[1] = max(entry[1], latest)
+            if first < entry[2]:
+                entry[2], entry[3] = first, topics
+
+    def stored(self, batches: Iterable[int]) -> list[tuple]:
+        """The summaries of ``batches`` as plain tuples, for stream state."""
+        return [(b, n, latest, *first[:3], topics) for b in batches for n, latest, first, topics in [self.batches[b]]]
+
     def steps(self) -> list[tuple]:
         """``(batch, n, t, topics)`` in batch order, as :func:`fold_batches` reads."""
         out = []
@@ -166,3 +185,26 @@ class BatchSummaries:
                 n, t = 1, first[0]
             out.append((b, n, t, topics))
         return out
+
+
+def revise(base: tuple, recent: Iterable | None, new: BatchSummaries, keep: int, period_ms: int = PERIOD_MS,
+           alpha: float = ALPHA, late: str = "rewind") -> tuple[tuple, list[tuple], list[tuple]]:
+    """Fold new rows into a state whose latest batches are still open.
+
+    ``base`` is the key's state before its ``recent`` batches, which are kept as
+    summaries.  The new rows join them, and every batch from the first one that
+    changed is folded again, in order.  Returns the next base, the next recent
+    summaries (the ``keep`` latest batches) and the changed ``(batch, state)``
+    rows.  Rows of a batch older than those kept are folded as a step of their own
+    before the kept ones.
+    """
+    known = BatchSummaries(new.with_topics, new.mode)
+    known.restore(recent)
+    known.merge(new)
+    folded = list(fold_batches(known.steps(), base, period_ms, alpha, late))
+    closed = len(folded) - keep
+    if closed > 0:
+        base = folded[closed - 1][1]
+    first = min(new.batches, default=None)
+    changed = [row for row in folded if first is not None and row[0] >= first]
+    return base, known.stored([b for b, _ in folded[max(closed, 0):]]), changed

@@ -54,21 +54,21 @@ def topic_scores(event_scores: DataFrame) -> DataFrame:
 
 
 def top_trending(scores: DataFrame, k: int = 10, key: str = "event_id",
-                 score: str = "score") -> DataFrame:
+                 score: str = "score", keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` rows with the highest score, ties by key (nulls last), ranked 1..k.
 
     ``orderBy().limit()`` plans as a per-partition top-k followed by a merge of
     at most ``k`` rows per partition, so no full sort or shuffle of the input.
     """
     order = [F.desc(score), F.asc_nulls_last(key)]
-    top = scores.select(key, score).orderBy(*order).limit(k)
+    top = scores.select(key, score, *keep).orderBy(*order).limit(k)
     # The ranking window runs over the k rows left after the limit.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(rank.alias("rank"), key, score)
+    return top.select(rank.alias("rank"), key, score, *keep)
 
 
 def top_per_group(scores: DataFrame, group: str, k: int = 3, key: str = "event_id",
-                  score: str = "score") -> DataFrame:
+                  score: str = "score", keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` best keys within each group, ranked 1..k.
 
     A rank filter over a window lets Spark apply a per-partition group limit
@@ -77,4 +77,4 @@ def top_per_group(scores: DataFrame, group: str, k: int = 3, key: str = "event_i
     w = Window.partitionBy(group).orderBy(F.desc(score), F.asc_nulls_last(key))
     return (scores.withColumn("rank", F.row_number().over(w).cast("int"))
                   .where(F.col("rank") <= k)
-                  .select(group, "rank", key, score))
+                  .select(group, "rank", key, score, *keep))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.scalars import is_accepted
+from trendwave.functions.scalars import batch_of, is_accepted
 from trendwave.operators import approx, reports, rsvp_state, scoring, trending
 from trendwave.operators.prepare import project_rsvps, scoring_input
 from trendwave.sources.tables import read_table
 
+HOUR_MS = 3_600_000
+
 
 def _rsvps(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "rsvps")
@@ -110,18 +112,34 @@ def group_decayed_scores(spark: SparkSession, table_dir: str) -> DataFrame:
                          F.coalesce(events["events"], F.lit(0).cast("long")).alias("events"))
 
 
+def _topic_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    names = F.array_distinct(F.filter("topic_name", lambda x: x.isNotNull()))
+    rows = scoring_input(_rsvps(spark, table_dir)).select(F.explode(names).alias("topic"), "mtime", "rsvp_id")
+    return scoring.with_batch(rows)
+
+
 def topic_decayed_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Decayed score kept directly per topic: an RSVP counts once per distinct
     non-null topic name of its group."""
-    rows = scoring_input(_rsvps(spark, table_dir))
-    names = F.array_distinct(F.filter("topic_name", lambda x: x.isNotNull()))
-    per_topic = scoring.with_batch(rows.select(F.explode(names).alias("topic"), "mtime", "rsvp_id"))
-    summary = scoring.batch_summary(per_topic, key="topic", topics=None)
+    summary = scoring.batch_summary(_topic_rows(spark, table_dir), key="topic", topics=None)
     return scoring.decayed_scores(summary, key="topic")
 
 
 # ------------------------------------------------------------------- rankings
 
+def trending_topics_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten topics of every hour with the highest score they reached in it.
+
+    Scores run on from hour to hour; a batch belongs to the hour it starts in.
+    """
+    summary = scoring.batch_summary(_topic_rows(spark, table_dir), key="topic", topics=None)
+    history = scoring.score_history(summary, key="topic")
+    hour = batch_of(F.col("batch") * PERIOD_MS, HOUR_MS) * HOUR_MS
+    counted = history.join(summary.select("topic", "batch", "n"), ["topic", "batch"])
+    peaks = counted.groupBy(hour.alias("hour"), "topic").agg(F.max("score").alias("peak_score"), F.sum("n").alias("rsvps"))
+    return trending.top_per_group(peaks, "hour", 10, "topic", "peak_score", keep=("rsvps",))
+
+
 def event_scores_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every event's final score decayed to the latest ``last_mtime`` of all events."""
     return trending.scores_as_of(event_decayed_scores(spark, table_dir))

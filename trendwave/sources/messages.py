@@ -85,24 +85,25 @@ def decode_messages(messages: DataFrame, value_col: str = "value",
     return decoded.select(*log_cols, "decode_error", *[F.col(f"record.`{f}`").alias(f) for f in names])
 
 
-def to_messages(records: DataFrame, topic: str = TOPIC) -> DataFrame:
+def to_messages(records: DataFrame, topic: str = TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Wrap encoded records (column ``value``) as log messages with a random key.
 
     The key is the UTF-8 text of a random version-4 UUID.
     """
     return records.select(F.lit(topic).alias("topic"), F.expr("uuid()").cast("binary").alias("key"),
-                          "value")
+                          "value", *keep)
 
 
-def with_log_columns(messages: DataFrame, batch_id: int) -> DataFrame:
+def with_log_columns(messages: DataFrame, batch_id: int, created: str) -> DataFrame:
     """Messages with the columns that a broker would add, for a log kept as files.
 
     Offsets are unique within a partition; those of a later micro-batch are larger.
+    ``created`` names the column with a message's time; where it is null, the time is now.
     """
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return messages.withColumns({
         "partition": F.spark_partition_id(), "offset": F.lit(batch_id << 33) + row,
-        "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}).select(*LOG_COLUMNS)
+        "timestamp": F.coalesce(F.col(created).cast("timestamp"), F.current_timestamp()), "timestampType": F.lit(0)}).select(*LOG_COLUMNS)
 
 
 def read_messages(spark: SparkSession, fmt: str = "parquet", path: str | None = None,

@@ -31,8 +31,9 @@ def write_ingested(chunks: DataFrame, batch_id: int, messages_path: str, quarant
     try:
         src.rejects(parsed).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
             batch_folder(quarantine_path, batch_id))
-        good = src.drop_malformed(parsed).select("record.*")
-        messages = log.with_log_columns(log.to_messages(log.encode_avro(good), topic), batch_id)
+        good = src.drop_malformed(parsed).select("record.*", "received_at")
+        messages = log.with_log_columns(
+            log.to_messages(log.encode_avro(good, keep=("received_at",)), topic, ("received_at",)), batch_id, "received_at")
         messages.write.mode("overwrite").parquet(batch_folder(messages_path, batch_id))
     finally:
         parsed.unpersist()

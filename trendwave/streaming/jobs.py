@@ -68,6 +68,19 @@ def start_live_ranking_job(spark: SparkSession, source: str, root: str, k: int =
                            trigger=trigger)
 
 
+def start_live_topics_job(spark: SparkSession, source: str, root: str, k: int = 10,
+                          fmt: str = "parquet", trigger: dict | None = None,
+                          **options) -> StreamingQuery:
+    """A live top ``k`` of topics kept in ``<root>/ranking``.
+
+    Late messages count without turning a topic's clock back, and topics are
+    compared at the latest time of all.
+    """
+    decoded = log.decode_messages(read_log(spark, source, fmt, **options), fields=SCORING_FIELDS)
+    return live.live_top_k(scores.topic_trend_stream(decoded, late="clamp"), root, f"{root}/checkpoints/live", k,
+                           key="topic", trigger=trigger, shared_time=True)
+
+
 def start_dedup_job(spark: SparkSession, source: str, root: str, expire: str = "1 minute",
                     fmt: str = "parquet", trigger: dict | None = None, **options) -> StreamingQuery:
     """First deliveries of the log appended to ``<root>/first_deliveries``."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trendwave.operators.scoring import final_states
-from trendwave.operators.trending import top_trending
+from trendwave.operators.trending import latest_time, scores_as_of, top_trending
 from trendwave.sources.sinks import batch_folder, foreach_batch
 from trendwave.sources.workspace import list_subfolders, remove_own_folder
 
@@ -35,11 +35,12 @@ def _version(name: str) -> int | None:
 
 
 def live_top_k(changelog: DataFrame, root: str, checkpoint: str, k: int = 10,
-               key: str = "event_id", trigger: dict | None = None) -> StreamingQuery:
+               key: str = "event_id", trigger: dict | None = None, shared_time: bool = False) -> StreamingQuery:
     """Start keeping ``<root>/ranking`` equal to the top ``k`` keys by current score.
 
     Also writes ``<root>/changelog`` (all changelog rows) and
-    ``<root>/latest/v=<batch>`` (each key's latest row after that batch).
+    ``<root>/latest/v=<batch>`` (each key's latest row after that batch).  With
+    ``shared_time`` scores are first decayed to the latest time of all keys.
     """
     made: list[str] = []
 
@@ -54,6 +55,8 @@ def live_top_k(changelog: DataFrame, root: str, checkpoint: str, k: int = 10,
         target = f"{root}/latest/v={batch_id}"
         final_states(rows, key).write.mode("overwrite").parquet(target)
         latest = spark.read.parquet(target)
+        if shared_time and (now := latest_time(latest)) is not None:
+            latest = scores_as_of(latest, now, key)
         top_trending(latest, k, key).write.mode("overwrite").parquet(f"{root}/ranking")
         if target not in made:
             made.append(target)

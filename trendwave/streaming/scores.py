@@ -1,19 +1,21 @@
 """Decayed trend scores kept as Structured Streaming state.
 
 :func:`decayed_scores_stream` is the core operator: rows of accepted RSVPs
-are grouped by key, and ``applyInPandasWithState`` keeps one
-``(topics, score, last_mtime, rsvp_count)`` state per key with no timeout.
-For every key touched by a micro-batch it emits one changelog row per
+are grouped by key, and ``applyInPandasWithState`` keeps one state per key with
+no timeout.  For every key touched by a micro-batch it emits one changelog row per
 logical batch (the ``batch`` column) it received, in batch order; idle keys
 emit nothing.
 
-The logical batch is a column rather than the micro-batch itself, so the
-changelog does not depend on how the trigger cuts the stream: a micro-batch
-may carry several logical batches (they are folded in order) and a batch
-that arrives after a later one is folded as the next step, as the state
-function of a plain per-trigger stream would.  A key's rows reach the state
-function as Arrow chunks and are reduced chunk by chunk to one summary per
-batch, so a hot key costs memory per batch, not per row.
+The logical batch is a column rather than the micro-batch itself, and a trigger may
+cut a batch in two or bring batches out of order.  The state therefore holds the
+score before the key's ``RECENT`` latest batches, and a summary of each of those.
+More rows of such a batch fold it and the later ones again, which appends corrected
+changelog rows with a greater ``rsvp_count``.  :func:`latest_versions` reads a
+changelog with one row per key and batch: the same rows wherever triggers cut the
+stream.  Rows of still older batches count too, as a step before the kept ones.
+
+A key's rows reach the state function as Arrow chunks and are reduced chunk by chunk
+to one summary per batch, so a hot key costs memory per batch, not per row.
 
 :func:`trend_stream` is the whole analyzer: message log, Avro decode,
 accepted rows, batch of log time, decayed score per event.
@@ -24,13 +26,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.decay_fold import BatchSummaries, fold_batches
+from trendwave.functions.decay_fold import ZERO_STATE, BatchSummaries, as_list, revise
 from trendwave.operators.prepare import arrival_scoring_rows
 
 STATE_SCHEMA = T.StructType([
@@ -40,6 +42,12 @@ STATE_SCHEMA = T.StructType([
     T.StructField("rsvp_count", T.LongType()),
 ])
 
+#: Batches of a key that stay open for more rows (a minute of ten-second batches).
+RECENT = 6
+OPEN_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("recent", T.ArrayType(T.StructType([
+    *(T.StructField(name, T.LongType()) for name in ("batch", "n", "last_mtime", "first_mtime", "has_tie", "tie")),
+    T.StructField("topics", T.ArrayType(T.StringType()))])))])
+
 
 def changelog_schema(key_field: T.StructField, batch: str = "batch") -> T.StructType:
     """Columns of a score changelog: key, batch, topics, score, last_mtime, rsvp_count."""
@@ -58,11 +66,16 @@ def scoring_chunks(rows: DataFrame, key: str, batch: str, time: str, tie: str,
     return rows.select(*cols)
 
 
-def _state_tuple(state: GroupState):
-    if not state.exists:
-        return None
-    topics, score, last, count = state.get
-    return (None if topics is None else list(topics), float(score), int(last), int(count))
+def plain_state(stored: tuple) -> tuple[tuple, list]:
+    """The base state and the recent summaries of a stored state row."""
+    topics, score, last, count, recent = stored
+    return (as_list(topics), float(score), int(last), int(count)), recent
+
+
+def latest_versions(changelog: DataFrame, key: str = "event_id") -> DataFrame:
+    """One row per key and batch of a stored changelog: the last correction of each."""
+    w = Window.partitionBy(key, "batch").orderBy(F.desc("rsvp_count"))
+    return changelog.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
 def decayed_scores_stream(rows: DataFrame, key: str = "event_id", batch: str = "batch",
@@ -85,19 +98,15 @@ def decayed_scores_stream(rows: DataFrame, key: str = "event_id", batch: str = "
         summaries = BatchSummaries(with_topics=with_topics, mode=mode)
         for pdf in chunks:
             summaries.add(pdf)
-        start = _state_tuple(state) or (None, 0.0, 0, 0)
-        out = []
-        last = start
-        for b, s in fold_batches(summaries.steps(), start, period_ms, alpha, late):
-            out.append((key_values[0], b, *s))
-            last = s
-        if out:
-            state.update(last)
-            yield pd.DataFrame(out, columns=out_schema.names)
+        base, recent = plain_state(state.get) if state.exists else (ZERO_STATE, [])
+        base, recent, changed = revise(base, recent, summaries, RECENT, period_ms, alpha, late)
+        if changed:
+            state.update((*base, recent))
+            yield pd.DataFrame([(key_values[0], b, *s) for b, s in changed], columns=out_schema.names)
 
     staged = scoring_chunks(rows, key, batch, time, tie, topics)
     return staged.groupBy(key).applyInPandasWithState(
-        update, out_schema, STATE_SCHEMA, "append", "NoTimeout")
+        update, out_schema, OPEN_STATE_SCHEMA, "append", "NoTimeout")
 
 
 def trend_stream(decoded: DataFrame, period_ms: int = PERIOD_MS, alpha: float = ALPHA,

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.decay_fold import BatchSummaries, as_list, fold_batches
+from trendwave.functions.decay_fold import ZERO_STATE, BatchSummaries, as_list, revise
 from trendwave.operators.scoring import final_states
-from trendwave.streaming.scores import STATE_SCHEMA, changelog_schema, scoring_chunks
+from trendwave.streaming.scores import (OPEN_STATE_SCHEMA, RECENT, STATE_SCHEMA, changelog_schema,
+                                        plain_state, scoring_chunks)
 
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,32 +54,22 @@ class DecayedScoreProcessor(StatefulProcessor):
         self.columns = [key, "batch"] + STATE_SCHEMA.names
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("score", STATE_SCHEMA)
-
-    def _current(self):
-        if not self.state.exists():
-            return (None, 0.0, 0, 0)
-        topics, score, last, count = self.state.get()
-        return (as_list(topics), float(score), int(last), int(count))
+        self.state = handle.getValueState("score", OPEN_STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         summaries = BatchSummaries(with_topics=self.with_topics)
         for pdf in rows:
             summaries.add(pdf)
-        out = []
-        last = None
-        for b, s in fold_batches(summaries.steps(), self._current(), self.period_ms, self.alpha,
-                                 self.late):
-            out.append((key[0], b, *s))
-            last = s
-        if last is not None:
-            self.state.update(last)
-            yield pd.DataFrame(out, columns=self.columns)
+        base, recent = plain_state(self.state.get()) if self.state.exists() else (ZERO_STATE, [])
+        base, recent, changed = revise(base, recent, summaries, RECENT, self.period_ms, self.alpha, self.late)
+        if changed:
+            self.state.update((*base, recent))
+            yield pd.DataFrame([(key[0], b, *s) for b, s in changed], columns=self.columns)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         row = initialState.iloc[0]
         self.state.update((as_list(row["topics"]), float(row["score"]), int(row["last_mtime"]),
-                           int(row["rsvp_count"])))
+                           int(row["rsvp_count"]), []))
 
     def close(self) -> None:
         pass
