@@ -97,7 +97,9 @@ def mix(docs: DataFrame, weigh=alternating_weights, share: float = MIX_SHARE, mo
         return F.when(reached <= 0, 0.0).otherwise(2 * reached / (a + F.sqrt(F.greatest(a * a + 2 * (b - a) * reached, F.lit(0.0)))))
 
     positions = F.when(F.col("readings") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col("readings") - 1), lambda k: position(F.col("start") + k * F.col("source_size")))).otherwise(F.array().cast("array<double>"))
-    return placed.select("doc.*", F.struct("size", "source_size", "target", "taken", positions.alias("positions")).alias("mix")).orderBy(F.get("mix.positions", F.lit(0)))
+    mixed = placed.withColumn("mix", F.struct("size", "source_size", "target", "taken", positions.alias("positions")))
+    # Documents that are never read have no position; their place in the source spreads them over the sort's tasks.
+    return mixed.orderBy(F.get("mix.positions", F.lit(0)), "start").select("doc.*", "mix")
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
