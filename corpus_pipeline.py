@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendwave.llm.near_duplicates import keep_one_of_each
 from trendwave.llm.packing import pack
 from trendwave.llm.personal_data import mask_personal_data
-from trendwave.llm.quality_rules import keep_good
+from trendwave.llm.quality_rules import fit_word_weights, keep_good
 from trendwave.llm.source_mix import in_training_order
 from trendwave.sources import read_table
 from trendwave.sources.workspace import new_folder
@@ -22,7 +22,7 @@ from trendwave.sources.workspace import new_folder
 
 def quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop documents that fail the quality policy."""
-    return keep_good(docs)
+    return keep_good(docs, weights=fit_word_weights(docs, read_table(spark, table_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

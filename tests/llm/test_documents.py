@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -16,7 +17,7 @@ from trendwave.llm.language_model import score_texts
 from trendwave.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 from trendwave.llm.packing import pack
 from trendwave.llm.personal_data import find_personal_data, mask_personal_data
-from trendwave.llm.quality_rules import MEASURES, POLICIES, ablation, add_ledger, keep_good, mask
+from trendwave.llm.quality_rules import MEASURES, POLICIES, ablation, add_ledger, fit_word_weights, keep_good, mask
 from trendwave.llm.repeated_text import remove_repeated_text
 from trendwave.llm.source_mix import in_training_order, mix
 
@@ -85,7 +86,26 @@ def test_quality_measurements_and_policies(docs, texts):
     assert {r.doc_id for r in keep_good(docs).collect()} == {r.doc_id for r in judged if not r.ledger.failed & bits}
     only = {r.rule: r.n_only for r in ablation(add_ledger(docs), "v2").collect()}
     assert only["short"] == sum(r.ledger.failed & bits == 1 for r in judged)
-    assert len(MEASURES) == 7
+    assert len(MEASURES) == 9
+
+
+def test_toxic_words_are_learned_in_any_language(spark):
+    # Made-up words stand for the insults of two languages; each text has other endings.
+    rng = random.Random(3)
+    plain = {lang: ["".join(rng.choices(letters, k=6)) for _ in range(300)] for lang, letters in (("a", "aeinrst"), ("b", "éàouvlm"))}
+    insults = {"a": ("grobzak", "flegwic"), "b": ("çhiffèr", "zùtaque")}
+    rows = []
+    for i in range(400):
+        lang, toxic = "ab"[i % 2], i % 10 < 2
+        words = rng.choices(plain[lang], k=80)
+        for at in rng.sample(range(80), 4 if toxic else 0):
+            words[at] = rng.choice(insults[lang]).capitalize() + rng.choice(("", "en", "s,"))
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.where("doc_id < 200").select("doc_id", "toxic")
+    kept = {r.doc_id for r in keep_good(docs, weights=fit_word_weights(docs, labels)).collect()}
+    assert kept == {i for i, _, toxic in rows if not toxic}
+    assert fit_word_weights(docs, labels.where("toxic = 0")).starts == {}
 
 
 def test_personal_data_spans_and_mask(spark):
