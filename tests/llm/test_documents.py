@@ -82,11 +82,21 @@ def test_quality_measurements_and_policies(docs, texts):
         assert (row.ledger.n_words, row.ledger.word_chars, row.ledger.n_dup_lines, row.ledger.n_repeat_words) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
         assert (row.ledger.failed & 3 > 0) == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+    passing = lambda policy: {r.doc_id for r in judged if not r.ledger.failed & mask(POLICIES[policy])}
+    assert {r.doc_id for r in keep_good(docs).collect()} == passing("v3")
+    assert {r.doc_id for r in keep_good(docs, "v2").collect()} == passing("v2")
     bits = mask(POLICIES["v2"])
-    assert {r.doc_id for r in keep_good(docs).collect()} == {r.doc_id for r in judged if not r.ledger.failed & bits}
     only = {r.rule: r.n_only for r in ablation(add_ledger(docs), "v2").collect()}
     assert only["short"] == sum(r.ledger.failed & bits == 1 for r in judged)
-    assert len(MEASURES) == 9
+    assert len(MEASURES) == 10
+
+
+def test_symbols_that_stand_alone_are_no_words(spark):
+    # Made-up junk, and prose with few symbols.
+    junk = " | ".join(f"word{i}" for i in range(40))
+    prose = " ".join(f"word{i}" for i in range(40)) + " for $5 & 3%"
+    docs = spark.createDataFrame([(1, junk), (2, prose), (3, "| " * 30)], "doc_id long, text string")
+    assert [r.doc_id for r in keep_good(docs).collect()] == [2]
 
 
 def test_toxic_words_are_learned_in_any_language(spark):

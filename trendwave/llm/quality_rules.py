@@ -25,6 +25,7 @@ from trendwave.sources import read_table
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+SYMBOL = "[#*$%&|<>]"
 #: Words in a window; a window found again in the same text is a repeat.
 WINDOW = 5
 #: Insults that mark a text as abusive when they are frequent.
@@ -39,7 +40,7 @@ STARTS = (4, 10)
 SUPPORT, RATIO, MOST_STARTS = 5, 10, 64
 
 #: Measurements of the ledger, all long.  ``toxic_evidence`` is in thousandths.
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_insults", "n_toxic_words", "toxic_evidence")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_insults", "n_toxic_words", "toxic_evidence", "n_symbol_words")
 
 #: Name and failure test of every rule, in bit order.  New rules go to the end, so
 #: that a stored ledger keeps its meaning.
@@ -52,6 +53,9 @@ RULES = {
     "capitals": "2 * n_capitals > word_chars",
     "abusive": "n_insults >= 2 AND 200 * n_insults > n_words",
     "toxic": "n_toxic_words >= 2 AND toxic_evidence > 0",
+    # The highest share that found as many bad documents as any lower one, on the labelled
+    # documents with even ids of a table of 10,000; symbols that stand alone aren't words here.
+    "symbol_share": "10 * n_symbols > n_words - n_symbol_words",
 }
 
 #: Versioned policies: the rules whose failure removes a document.
@@ -59,7 +63,7 @@ POLICIES = {
     "base": ("short", "repetitive"),
     "v1": ("short", "repetitive", "symbols", "word_length", "duplicate_lines", "capitals"),
     "v2": ("short", "repetitive", "symbols", "word_length", "duplicate_lines", "capitals", "abusive"),
-    "v3": ("short", "repetitive", "symbols", "word_length", "duplicate_lines", "capitals", "abusive", "toxic"),
+    "v3": ("short", "repetitive", "symbols", "word_length", "duplicate_lines", "capitals", "abusive", "toxic", "symbol_share"),
 }
 
 
@@ -162,7 +166,8 @@ def add_ledger(docs: DataFrame, text: str = "text", weights: WordWeights = NO_WE
     measures = {
         "n_words": n_words,
         "word_chars": _chars_besides(body, SPACE),
-        "n_symbols": _chars_besides(body, r"[^#*$%&|<>]+"),
+        "n_symbols": _chars_besides(body, rf"[^{SYMBOL[1:]}+"),
+        "n_symbol_words": F.size(F.filter(words, lambda w: w.rlike(rf"^{SYMBOL}+$"))),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_capitals": _chars_besides(body, r"\P{Lu}+"),
