@@ -131,6 +131,14 @@ def test_personal_data_spans_and_mask(spark):
     assert masked[1].text is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in made-up sentences.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} BIC COBADEFFXXX", "DE89370400440532013000 EUR 500", f"{british} 5 May", f"AT12 {german} and {british} {german}", f"{german}1", "DE88 3704 0044 0532 0130 00"]
+    masked = mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["[iban] BIC COBADEFFXXX", "[iban] EUR 500", "[iban] 5 May", "AT12 [iban] and [iban] [iban]", *texts[4:]]
+
+
 def test_mix_reaches_targets(docs, texts):
     rows = mix(docs).collect()
     total, taken, target = 0, defaultdict(int), {}

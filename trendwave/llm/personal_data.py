@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 from trendwave.sources import read_table
 
+#: Length of an international bank account number by country code.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items())
+
 #: Patterns by kind.  Possessive repeats and the look-behind only save time: a
 #: match never starts within a run that an earlier start has already failed on.
 PATTERNS = {
@@ -20,8 +29,11 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=({_ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}",
 }
+#: Kinds whose pattern takes only so many characters and looks ahead for the whole span,
+#: its first group, so that a false start doesn't hide a span that begins within it.
+TAKEN = {"iban": 4}
 #: What a text must contain for a pattern to be tried at all.
 NEEDS = {"email": "@", "phone": "+"}
 #: Words that make a kind more likely when they come just before a span.
@@ -71,9 +83,12 @@ def _spans(text: Column, found: Column, kind: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         begin = state["end"] + pair["gap"]
         end = begin + F.char_length(pair["match"])
-        return F.struct(end.alias("end"), F.concat(state["all"], F.array(F.struct(pair["match"].alias("match"), begin.alias("start"), end.alias("end")))).alias("all"))
+        return F.struct((begin + TAKEN[kind] if kind in TAKEN else end).alias("end"), F.concat(state["all"], F.array(F.struct(pair["match"].alias("match"), begin.alias("start"), end.alias("end")))).alias("all"))
 
     valid = F.filter(F.aggregate(pairs, start, add)["all"], lambda s: VALID[kind](s["match"]))
+    if kind in TAKEN:
+        apart = lambda kept, s: F.coalesce(F.get(kept, F.size(kept) - 1)["end"] <= s["start"], F.lit(True))
+        valid = F.aggregate(valid, start["all"], lambda kept, s: F.when(apart(kept, s), F.concat(kept, F.array(s))).otherwise(kept))
 
     def scored(s: Column) -> Column:
         near = F.substr(text, F.greatest(s["start"] - NEARBY + 1, F.lit(1)), F.least(s["start"], F.lit(NEARBY)))
@@ -95,7 +110,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<string>")
     found = docs.withColumns({f"_found_{k}": F.when(F.contains(body, F.lit(NEEDS[k])), F.regexp_extract_all(body, F.lit(p), F.lit(0))).otherwise(none) if k in NEEDS
-                              else F.regexp_extract_all(body, F.lit(p), F.lit(0)) for k, p in PATTERNS.items()})
+                              else F.regexp_extract_all(body, F.lit(p), F.lit(int(k in TAKEN))) for k, p in PATTERNS.items()})
     empty = F.array().cast("array<struct<start: int, order: int, end: int, kind: string, score: double>>")
     spans = [F.when(F.size(f"_found_{k}") > 0, _spans(body, F.col(f"_found_{k}"), k)).otherwise(empty) for k in PATTERNS]
     return found.withColumn("personal", F.sort_array(F.concat(*spans))).drop(*(f"_found_{k}" for k in PATTERNS))
