@@ -155,20 +155,24 @@ def test_mix_reaches_targets(docs, texts):
     assert read == {r.doc_id: len(r.mix.positions) for r in rows if r.mix.positions}
 
 
-def test_scores_equal_relational_definition(docs, texts):
+@pytest.mark.parametrize("order", [None, 2])
+def test_scores_equal_relational_definition(docs, texts, order):
+    longest = order or 3
     counts, n = Counter(), 0
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     for w in words.values():
         n += len(w)
         counts.update((a,) for a in w)
-        counts.update(itertools.pairwise(w))
-    for row in score_texts(docs).collect():
+        for size in range(2, longest + 1):
+            counts.update(tuple(w[i:i + size]) for i in range(len(w) - size + 1))
+    for row in (score_texts(docs, order=order) if order else score_texts(docs)).collect():
         want, w = 0.0, words[row.doc_id]
         for i, word in enumerate(w):
-            if i and counts[w[i - 1], word] > 1:
-                want += math.log((counts[w[i - 1], word] - 1) / (counts[w[i - 1],] - 1))
-            else:
-                want += math.log((0.4 if i else 1) * max(counts[word,] - 1, 0.5) / n)
+            most = min(i + 1, longest)
+            size = next((s for s in range(most, 1, -1) if counts[tuple(w[i - s + 1:i + 1])] > 1), 1)
+            gram = tuple(w[i - size + 1:i + 1])
+            share = (counts[gram] - 1) / (counts[gram[:-1]] - 1) if size > 1 else max(counts[gram] - 1, 0.5) / n
+            want += math.log(0.4 ** (most - size) * share)
         assert row.log_score == pytest.approx(want) and row.n_words == len(w)
 
 

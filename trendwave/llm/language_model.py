@@ -21,7 +21,7 @@ from trendwave.llm.batches import mixed, runs, word_hashes
 from trendwave.sources import read_table
 from trendwave.sources.workspace import new_folder
 
-ORDER = 2
+ORDER = 3
 #: Factor for each step to a shorter n-gram.
 BACKOFF = 0.4
 #: Count of a word that occurs nowhere else.
