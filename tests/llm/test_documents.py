@@ -56,6 +56,24 @@ def test_near_duplicates_link_similar_texts_only(docs, texts):
     assert kept.columns.sort() == docs.columns.sort() and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_links_start_at_the_exact_similarity(spark):
+    # Made-up pairs share 80 shingles; with 10 more in each text their similarity is 0.8, with 11 it is 0.784.
+    rows = []
+    for pair in range(80):
+        shared = [f"p{pair}w{i}" for i in range(84)]
+        rows += [(2 * pair + k, " ".join(shared + [f"p{pair}t{k}-{i}" for i in range(10 + pair % 2)])) for k in range(2)]
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [group[2 * pair] == group[2 * pair + 1] for pair in range(80)] == [True, False] * 40
+
+
+def test_large_groups_are_linked_exactly(spark):
+    # Made-up families whose texts all have a similarity of 0.8 to each other, or all 0.784.
+    rows = [(100 * family + k, " ".join([f"f{family}w{i}" for i in range(84)] + [f"f{family}t{k}-{i}" for i in range(10 + family)]))
+            for family in range(2) for k in range(40)]
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert group == {i: i if i >= 100 else 0 for i, _ in rows}
+
+
 def test_splitting_buckets_loses_no_link(spark):
     # Made-up families of texts: each differs from the one before by a word, so that the first and last have little in common.
     rows, words = [], [f"w{i}" for i in range(400)]

@@ -7,8 +7,9 @@ soon as no later arrival can come first anywhere.  Two texts agree in a register
 with the probability Jaccard similarity of their weighted shingles.
 
 Equal texts are grouped first, by fingerprint, and one of each goes on.  Bands of
-registers propose buckets of similar texts, the whole signatures verify them, and
-the links found are joined into groups.  Within a bucket, texts that are linked
+registers propose buckets of similar texts and the whole signatures estimate their
+similarity; where the estimate leaves it open, the exact one of the shingles decides.
+The links found are joined into groups.  Within a bucket, texts that are linked
 already aren't compared again, so a group of many copies takes one pass.
 """
 
@@ -30,9 +31,14 @@ from trendwave.sources.workspace import new_folder
 WIDTH = 5
 REGISTERS = 256
 BANDS, ROWS = 24, 6
-#: Least similarity of a link.  The estimate has a standard error of 0.025 there,
-#: and a pair counts as linked down to one such error below.
+#: Least similarity of a link.  The estimate has a standard error of 0.025 there;
+#: within four such errors, pairs are compared exactly.
 SIMILARITY, ERROR = 0.8, 0.025
+OPEN, SURE = SIMILARITY - 4 * ERROR, SIMILARITY + 4 * ERROR
+#: Pairs whose shingles a task holds at once.
+PAIRS = 32
+#: Partners of a text that are compared exactly at first.
+PARTNERS = 8
 #: Texts of one bucket that a task compares at once; larger buckets are split.
 BUCKET_PART = 4096
 
@@ -79,25 +85,53 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "buckets": pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS, pa.array(band.view(np.int64).ravel()))})
 
 
-def _link(ids: np.ndarray, signatures: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that join all similar texts of a bucket, and the texts they start from.
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Probability Jaccard similarity of two multisets: the sum, over the elements i of
+    both, of 1 / sum over all j of max(a_j / a_i, b_j / b_i)."""
+    known, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = (np.bincount(part, minlength=len(known)).astype(float) for part in (at[:len(a)], at[len(a):]))
+    # By rising a_j / b_j, the first term is the larger one from i on, the second before i.
+    order = np.argsort(x / np.maximum(y, 1e-9))
+    x, y = x[order], y[order]
+    after, before = np.cumsum(x[::-1])[::-1], np.cumsum(y) - y
+    both = (x > 0) & (y > 0)
+    return float((1 / (after[both] / x[both] + before[both] / y[both])).sum())
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (``a``, ``b``) whose texts are similar enough."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, PAIRS):
+            pairs = batch.slice(lo, PAIRS)
+            texts = pa.concat_arrays([pairs.column("text_a"), pairs.column("text_b")])
+            found, owner = shingles(*word_hashes(texts), WIDTH)
+            sets = np.split(found, np.searchsorted(owner, np.arange(1, len(texts))))
+            near = [similarity(a, b) >= SIMILARITY - 1e-9 for a, b in zip(sets[:pairs.num_rows], sets[pairs.num_rows:], strict=True)]
+            yield pairs.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def _link(ids: np.ndarray, signatures: np.ndarray) -> tuple[list[tuple[int, int]], list[tuple[int, int]], np.ndarray]:
+    """Links that join all surely similar texts of a bucket, pairs to compare exactly,
+    and the texts that the links start from.
 
     Each text that is reached looks for further ones among those not reached yet.
     """
-    least, links, hubs = SIMILARITY - ERROR, [], []
+    links, unsure, hubs = [], [], []
     left = np.arange(len(ids))
     while len(left):
         queue, left = [left[0]], left[1:]
         hubs.append(queue[0])
         while queue and len(left):
             at = queue.pop()
-            near = (signatures[left] == signatures[at]).mean(axis=1) >= least
+            same = (signatures[left] == signatures[at]).mean(axis=1)
+            near = same >= SURE
+            unsure += [(int(ids[at]), int(ids[x])) for x in left[~near & (same >= OPEN)]]
             if near.any():
                 links += [(int(ids[at]), int(ids[x])) for x in left[near]]
                 queue += left[near].tolist()
                 left = left[~near]
                 hubs.append(at)
-    return links, np.unique(hubs)
+    return links, unsure, np.unique(hubs)
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +143,14 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, part, ids = (rows.column(c).to_numpy() for c in ("bucket", "part", "id"))
         signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
         cuts = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
-        out: list[tuple[int, int | None, int]] = []
+        out: list[tuple[int, int | None, int, bool]] = []
         for lo, hi in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            links, hubs = _link(ids[lo:hi], signature[lo:hi])
-            out += [(a, b, 0) for a, b in links]
+            links, unsure, hubs = _link(ids[lo:hi], signature[lo:hi])
+            out += [(a, b, 0, True) for a, b in links] + [(a, b, 0, False) for a, b in unsure]
             if part[lo] >= 0:
-                out += [(int(ids[lo + h]), None, int(key[lo])) for h in hubs]
-        a, b, bucket = zip(*out, strict=True) if out else ((), (), ())
-        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(bucket, pa.int64())], names=["a", "b", "bucket"])
+                out += [(int(ids[lo + h]), None, int(key[lo]), True) for h in hubs]
+        a, b, bucket, sure = zip(*out, strict=True) if out else ((), (), (), ())
+        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(bucket, pa.int64()), pa.array(sure, pa.bool_())], names=["a", "b", "bucket", "sure"])
 
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -156,6 +190,29 @@ def _apart(members: DataFrame, found: DataFrame, part_size: int) -> DataFrame:
     return own.unionByName(others).select("id", "bucket", (F.col("part") * F.col("blocks") + F.col("block")).cast("long").alias("part"))
 
 
+def _confirm(unsure: DataFrame, found: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
+    """``found`` with the links among the ``unsure`` pairs that join further texts.
+
+    Each text meets a few partners first, then eight times as many.  Pairs that are
+    joined by then need no comparison, so a large group takes few of its pairs.
+    """
+    spark, partners, turn = rows.sparkSession, PARTNERS, 0
+    texts_of = lambda end: rows.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}"))
+    while True:
+        ranked = unsure.join(unsure.groupBy("b").agg(F.count("*").alias("n")), "b")
+        ranked.select("a", "b", (F.pmod(F.xxhash64("a", "b"), "n") < partners).alias("now")).write.parquet(f"{folder}/unsure-{turn}")
+        pairs = spark.read.parquet(f"{folder}/unsure-{turn}")
+        texts = pairs.where("now").join(texts_of("a"), "a").join(texts_of("b"), "b").select("a", "b", "text_a", "text_b")
+        texts.mapInArrow(_confirmed, "a long, b long").write.parquet(f"{folder}/confirmed-{turn}")
+        found, later = found.unionByName(spark.read.parquet(f"{folder}/confirmed-{turn}")), pairs.where("NOT now").select("a", "b")
+        if later.isEmpty():
+            return found
+        joined = connected_components(found).select("id", "component")
+        of = lambda end: joined.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
+        unsure = later.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
+        partners, turn = 8 * partners, turn + 1
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", part_size: int = BUCKET_PART) -> DataFrame:
     """``key`` and ``group_id``, the least key of its group, for every document.
 
@@ -179,17 +236,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def linked(members: DataFrame) -> DataFrame:
         columns = members.join(one.select("id", "signature"), "id").select("bucket", "part", "id", "signature")
-        return columns.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(_linked, "a long, b long, bucket long")
+        return columns.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(_linked, "a long, b long, bucket long, sure boolean")
 
     linked(candidates).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    found, across = links.where("b IS NOT NULL").select("a", "b"), links.where("b IS NULL")
+    pairs, across = links.where("b IS NOT NULL").select("a", "b", "sure"), links.where("b IS NULL")
     if not across.isEmpty():
         starts = across.select(F.col("a").alias("id"), "bucket", F.lit(-1).cast("long").alias("part"))
-        linked(starts).select("a", "b").write.parquet(f"{folder}/across")
-        found = found.unionByName(spark.read.parquet(f"{folder}/across"))
-        apart = linked(_apart(candidates.where("part >= 0"), found, part_size))
-        found = found.unionByName(apart.where("b IS NOT NULL").select("a", "b"))
+        linked(starts).select("a", "b", "sure").write.parquet(f"{folder}/across")
+        pairs = pairs.unionByName(spark.read.parquet(f"{folder}/across"))
+        apart = linked(_apart(candidates.where("part >= 0"), pairs.where("sure").select("a", "b"), part_size))
+        apart.where("b IS NOT NULL").select("a", "b", "sure").write.parquet(f"{folder}/apart")
+        pairs = pairs.unionByName(spark.read.parquet(f"{folder}/apart"))
+    unsure = pairs.where("NOT sure AND a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = _confirm(unsure, pairs.where("sure").select("a", "b"), rows, folder)
     same = signed.join(texts, "fingerprint").where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     # Documents that share a key under different texts connect those texts through the key itself.
     groups = connected_components(found.unionByName(same))
