@@ -35,7 +35,8 @@ def test_ingest_pipeline_splits_accepted_and_rejected(spark, odd):
 
 
 def test_feed_trend_scores_brute_force(spark, odd):
-    from trendwave.functions.decay_fold import fold_batches, list_order_key
+    from trendwave.functions.batch_summaries import list_order
+    from trendwave.functions.decay_fold import fold_batches
 
     got = feed.feed_trend_scores(spark, odd)
     records = feed.land_feed_records(spark, odd).collect()
@@ -59,7 +60,7 @@ def test_feed_trend_scores_brute_force(spark, odd):
                       else [None if t is None else t.topic_name for t in r.group.group_topics]
                       for r in rs]
             first = min(range(len(rs)), key=lambda i: (rs[i].mtime, rs[i].rsvp_id is not None,
-                                                       rs[i].rsvp_id or 0, list_order_key(topics[i])))
+                                                       rs[i].rsvp_id or 0, list_order(topics[i])))
             steps.append((b, len(rs), max(r.mtime for r in rs), topics[first]))
         for b, s in fold_batches(steps):
             want.append((key, b, None if s[0] is None else tuple(s[0]), *s[1:]))

@@ -4,13 +4,12 @@ order or on how rows are split into chunks."""
 
 from __future__ import annotations
 
-import pandas as pd
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from trendwave.functions import avro
-from trendwave.functions.decay_fold import BatchSummaries, fold_batches
+from trendwave.functions.batch_summaries import COLUMNS, combine, reduced
 from trendwave.schema import RSVP
 
 LONGS = st.one_of(st.none(), st.integers(min_value=-2**63, max_value=2**63 - 1))
@@ -55,33 +54,28 @@ def test_avro_round_trip(records):
         assert decode(value) == _without_null_topics(record)
 
 
-ROWS = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 50_000), st.one_of(st.none(), st.integers(0, 5)),
+ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 4), st.integers(0, 50_000), st.one_of(st.none(), st.integers(0, 5)),
                           st.one_of(st.none(), st.lists(st.one_of(st.none(), st.sampled_from("abc")),
                                                         max_size=2))),
                 min_size=1, max_size=30)
 
 
 def _summaries(rows, chunk):
-    out = BatchSummaries()
-    for i in range(0, len(rows), chunk):
-        part = rows[i:i + chunk]
-        out.add(pd.DataFrame({
-            "batch": [b for b, _, _, _ in part],
-            "time": [b * 100_000 + t for b, t, _, _ in part],
-            "tie_null": [tie is None for _, _, tie, _ in part],
-            "tie": [0 if tie is None else tie for _, _, tie, _ in part],
-            "topics": [topics for _, _, _, topics in part],
-        }))
-    return out.steps()
+    """Summaries of made-up rows, reduced chunk by chunk and then together."""
+    columns = zip(*((k, b, 1, b * 100_000 + t, b * 100_000 + t, int(tie is not None), tie or 0, topics) for k, b, t, tie, topics in rows), strict=True)
+    kinds = [pa.string()] + [pa.int64()] * 6 + [pa.list_(pa.string())]
+    table = pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=["key", *COLUMNS])
+    parts = [reduced(table.slice(i, chunk), "key") for i in range(0, len(rows), chunk)]
+    return sorted(map(tuple, (r.values() for r in reduced(pa.concat_tables(parts), "key").to_pylist())), key=repr)
 
 
 @settings(max_examples=150, deadline=None)
 @given(ROWS, st.randoms(use_true_random=False), st.integers(1, 7))
 def test_summaries_ignore_order_and_chunks(rows, rnd, chunk):
-    shuffled = list(rows)
-    rnd.shuffle(shuffled)
-    want = _summaries(rows, len(rows))
-    assert _summaries(shuffled, chunk) == want
-    assert sum(n for _, n, _, _ in want) == len(rows)
-    states = [s for _, s in fold_batches(want)]
-    assert states[-1][3] == len(rows)
+    want = {}
+    for k, b, t, tie, topics in rows:
+        row = (1, b * 100_000 + t, b * 100_000 + t, int(tie is not None), tie or 0, topics)
+        want[k, b] = combine(want[k, b], row) if (k, b) in want else row
+    rnd.shuffle(rows)
+    assert _summaries(rows, chunk) == sorted(((*at, *row) for at, row in want.items()), key=repr)
+    assert sum(row[0] for row in want.values()) == len(rows)

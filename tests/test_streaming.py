@@ -7,14 +7,17 @@ read back with ``maxFilesPerTrigger=1``.
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
-import pandas as pd
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from trendwave.functions import avro
-from trendwave.functions.decay_fold import ZERO_STATE, BatchSummaries, fold_batches, revise
+from trendwave.functions.batch_summaries import summarised
+from trendwave.functions.decay_fold import ZERO_STATE, fold_batches
 from trendwave.operators import scoring, trending
 from trendwave.operators.prepare import as_epoch_ms
 from trendwave.schema import RSVP
@@ -80,20 +83,51 @@ def test_changelog_does_not_depend_on_cuts(spark, size, backwards):
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
 
 
-def test_revised_batches_close_in_order():
-    # Made-up batches of one row each: two stay open, and a row of a closed one still counts.
-    def rows(*batches):
-        new = BatchSummaries(with_topics=False)
-        new.add(pd.DataFrame({"batch": batches, "time": [b * 10_000 for b in batches], "tie_null": False, "tie": 0}))
-        return new
+def _plain_scores(rows, late):
+    """The changelog of made-up rows by the rule as it reads, in NumPy doubles."""
+    found = {}
+    for key, batch, mtime, rsvp_id, topics in rows:
+        found.setdefault(key, {}).setdefault(batch, []).append((mtime, rsvp_id, topics))
+    out = []
+    with np.errstate(all="ignore"):
+        for key, batches in found.items():
+            score, last, count = np.float64(0), 0, 0
+            for batch, members in sorted(batches.items()):
+                t = max(m[0] for m in members)
+                t = max(t, last) if late == "clamp" else t
+                score = (score * np.float64(0.5) ** int((t - last) / 10_000) if count else 0) + 0.5 * len(members)
+                last, count = t, count + len(members)
+                out.append((key, batch, tuple(min(members)[2]), "nan" if np.isnan(score) else float(score), last, count))
+    return sorted(out)
 
-    base, recent, changed = revise(ZERO_STATE, [], rows(1, 2, 3), keep=2)
-    assert (base[1:], [r[0] for r in recent]) == ((0.5, 10_000, 1), [2, 3])
-    assert [(b, s[1], s[3]) for b, s in changed] == [(1, 0.5, 1), (2, 0.75, 2), (3, 0.875, 3)]
-    base, recent, changed = revise(base, recent, rows(2), keep=2)
-    assert [(b, s[1], s[3]) for b, s in changed] == [(2, 1.25, 3), (3, 1.125, 4)]
-    base, recent, changed = revise(base, recent, rows(1), keep=2)
-    assert (base[1:], changed[-1][1][3]) == ((1.0, 10_000, 2), 5)
+
+@pytest.mark.parametrize("late", ["rewind", "clamp"])
+def test_rows_of_any_age_correct_all_later_batches(spark, late):
+    # Made-up rows of seventy batches over hours, some hours late, in random order with a restart.
+    # Key "w" turns its clock back by over 1024 periods, then on by over 1075: its score is infinite, then NaN.
+    rng = random.Random(3)
+    rows = [(k, b, b * 10_000 - rng.choice([0, 0, 0, 15_000, 400_000]), i, [f"t{i}"])
+            for i, (k, b) in enumerate((k, b) for k in "xy" for b in [*range(2000, 2035), 2100, 2500, *range(5000, 5030, 2)])]
+    rows += [("w", 9000, 90_000_000, 1, ["a"]), ("w", 9001, 79_000_000, 2, ["b"]), ("w", 9002, 79_500_000, 3, ["c"]), ("w", 9003, 91_000_000, 4, ["d"])]
+    rng.shuffle(rows)
+    parts = [rows[i:i + 12] for i in range(0, len(rows), 12)]
+    root = new_folder(spark, "test-any-age")
+    for landed in (parts[:4], parts[4:]):
+        _land(spark, landed, ROWS, f"{root}/in")
+        changelog = scores.decayed_scores_stream(_read(spark, f"{root}/in", ROWS), late=late)
+        run_to_end(write_scores(changelog, f"{root}/ck", fmt="parquet", path=f"{root}/out", trigger=DRAIN))
+    want = _plain_scores(rows, late)
+    assert {"nan", math.inf} <= {r[3] for r in want} or late == "clamp"
+    history = scoring.score_history(scoring.batch_summary(spark.createDataFrame(rows, ROWS)), late=late)
+    for got in (scores.latest_versions(spark.read.parquet(f"{root}/out")), history):
+        found = [(r.event_id, r.batch, tuple(r.topics), "nan" if math.isnan(r.score) else r.score, r.last_mtime, r.rsvp_count) for r in got.collect()]
+        assert sorted(found) == want
+
+
+def test_tasks_pass_on_one_row_per_key_and_batch(spark):
+    rows = spark.createDataFrame([("hot", i % 3, i, i, ["t"]) for i in range(5000)], ROWS).repartition(4)
+    passed = summarised(rows, "event_id", "batch", "mtime", "rsvp_id", "topic_name")
+    assert passed.count() == 12 and passed.agg(F.sum("n")).first()[0] == 5000
 
 
 def test_stream_resumes_from_checkpoint(spark):
@@ -128,7 +162,7 @@ def test_seeded_stream_continues_seed(spark):
         [("e1", ["s"], 3.0, 90000, 6), ("e9", None, 1.0, 95000, 2)],
         "event_id string, topics array<string>, score double, last_mtime long, rsvp_count long")
     _land(spark, PARTS, ROWS, f"{root}/in")
-    changelog = seeded.seeded_scores_stream(_read(spark, f"{root}/in", ROWS), seed)
+    changelog = scores.decayed_scores_stream(_read(spark, f"{root}/in", ROWS), seed=seed)
     run_to_end(write_scores(changelog, f"{root}/ck", fmt="parquet", path=f"{root}/out", trigger=DRAIN))
     final = seeded.seeded_final_scores(seed, spark.read.parquet(f"{root}/out"))
     summary = scoring.batch_summary(spark.createDataFrame([r for p in PARTS for r in p], ROWS))

@@ -8,29 +8,25 @@ modification time ``t``::
     last_mtime = t                                        # may move back
     rsvp_count = rsvp_count + n
 
-The arithmetic is IEEE double precision, as on the JVM: a large negative
-``k`` overflows the factor to ``+Infinity`` and a large positive one
-underflows it to ``0.0``.  A score that has become ``+Infinity`` stays
-``+Infinity`` (it is never multiplied by an underflowed factor into NaN), and
-a zero score stays zero before its batch term is added.
-
-The stream state functions and the per-batch history over stored tables all
-go through :class:`BatchSummaries` and :func:`fold_batches`, so they agree
-exactly.
+The arithmetic is IEEE double precision, as on the JVM: a large negative ``k``
+overflows the factor to ``+Infinity``, and a large positive one underflows it to 0.
+An infinite score stays infinite until such an underflow makes it NaN, and then it
+stays NaN.  A zero score stays zero before its batch term is added.
+
+The stream state functions and the history over stored tables share these steps, so
+they agree exactly.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from trendwave.defaults import ALPHA, PERIOD_MS
 
 ZERO_STATE = (None, 0.0, 0, 0)  # topics, score, last_mtime, rsvp_count
-INF = float("inf")
 
 
 def trunc_periods(t: int, last: int, period_ms: int) -> int:
@@ -40,12 +36,13 @@ def trunc_periods(t: int, last: int, period_ms: int) -> int:
 
 
 def decay(score: float, k: int, alpha: float) -> float:
-    """``score * (1 - alpha) ** k`` in IEEE doubles, with zero and +Infinity kept."""
-    if score == 0.0 or score == INF:
+    """``score * (1 - alpha) ** k`` in IEEE doubles; a zero score stays zero."""
+    if score == 0.0:
         return score
-    with np.errstate(all="ignore"):
-        factor = float(np.power(np.float64(1.0 - alpha), np.float64(k)))
-    return score * factor
+    try:
+        return score * (1.0 - alpha) ** k
+    except (OverflowError, ZeroDivisionError):  # Python's names for an infinite power
+        return score * float("inf")
 
 
 def step(state: tuple, n: int, t: int, topics, period_ms: int = PERIOD_MS,
@@ -56,15 +53,11 @@ def step(state: tuple, n: int, t: int, topics, period_ms: int = PERIOD_MS,
     batch adds its rows without decaying or rewinding.
     """
     _, score, last, count = state
-    t = int(t)
-    last = int(last)
     if late == "clamp":
         t = max(t, last)
     elif late != "rewind":
         raise ValueError(f"unknown late policy {late!r}; use 'rewind' or 'clamp'")
-    k = trunc_periods(t, last, period_ms)
-    new_score = decay(float(score), k, alpha) + alpha * n
-    return (topics, new_score, t, int(count) + int(n))
+    return topics, decay(score, trunc_periods(t, last, period_ms), alpha) + alpha * n, t, count + n
 
 
 def fold_batches(batches: Iterable[tuple], state: tuple = ZERO_STATE,
@@ -79,132 +72,32 @@ def fold_batches(batches: Iterable[tuple], state: tuple = ZERO_STATE,
         yield batch, state
 
 
-def as_list(value):
-    """Plain Python list (or None) from an Arrow/NumPy array cell."""
-    if value is None:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    return [None if x is None else str(x) for x in value]
-
-
-def _null_first(v):
-    return (0,) if v is None else (1, v)
-
-
-def list_order_key(values):
-    """Sort key of a string list as Spark orders arrays: a null list first,
-    then element by element with null elements first, a prefix first."""
-    if values is None:
-        return (0,)
-    return (1, tuple(_null_first(x) for x in values))
-
-
-class BatchSummaries:
-    """Per-batch summaries of one key, built chunk by chunk.
-
-    For every batch it keeps the row count, the largest time and the first
-    row: least ``(time, tie)`` with a null tie first, then the least topic
-    list.  Memory is one entry per batch, however many rows arrive, so a hot
-    key is reduced as its Arrow chunks stream through.
-
-    Chunks are pandas frames with columns ``batch``, ``time``, ``tie_null``
-    (bool), ``tie`` (long, any value where ``tie_null``) and, optionally,
-    ``topics``.
-    """
+def fold_sorted(key: str, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
+                late: str = "rewind") -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` function: the state after every batch, for rows sorted by key and batch.
 
-    def __init__(self, with_topics: bool = True, mode: str = "all"):
-        if mode not in ("all", "first"):
-            raise ValueError(f"unknown mode {mode!r}; use 'all' or 'first'")
-        self.with_topics = with_topics
-        self.mode = mode
-        self.batches: dict[int, list] = {}
-
-    def add(self, pdf: pd.DataFrame) -> None:
-        n = len(pdf)
-        if not n:
-            return
-        batch = pdf["batch"].to_numpy(np.int64)
-        time = pdf["time"].to_numpy(np.int64)
-        rank = (~pdf["tie_null"].to_numpy(bool)).astype(np.int64)
-        tie = np.where(rank == 1, pdf["tie"].to_numpy(np.int64), 0)
-        order = np.lexsort((tie, rank, time, batch))
-        bs, ts, rs, vs = batch[order], time[order], rank[order], tie[order]
-        starts = np.flatnonzero(np.r_[True, bs[1:] != bs[:-1]])
-        ends = np.r_[starts[1:], n]
-        latest = np.maximum.reduceat(ts, starts)
-        topics = pdf["topics"].to_numpy() if self.with_topics and "topics" in pdf.columns else None
-        for j, start in enumerate(starts.tolist()):
-            end = int(ends[j])
-            first = (int(ts[start]), int(rs[start]), int(vs[start]))
-            chosen = None
-            if topics is not None:
-                # Rows tied with the first on (time, tie) fall back to the topic list.
-                stop = start + 1
-                while stop < end and ts[stop] == ts[start] and rs[stop] == rs[start] \
-                        and vs[stop] == vs[start]:
-                    stop += 1
-                lists = [as_list(topics[order[i]]) for i in range(start, stop)]
-                chosen = lists[0] if len(lists) == 1 else min(lists, key=list_order_key)
-            rank_key = first + (list_order_key(chosen),)
-            b = int(bs[start])
-            entry = self.batches.get(b)
-            if entry is None:
-                self.batches[b] = [end - start, int(latest[j]), rank_key, chosen]
-            else:
-                entry[0] += end - start
-                entry[1] = max(entry[1], int(latest[j]))
-                if rank_key < entry[2]:
-                    entry[2], entry[3] = rank_key, chosen
-
-    def restore(self, stored: Iterable | None) -> None:
-        """Add summaries that :meth:`stored` gave earlier."""
-        for b, n, latest, time, rank, tie, topics in stored or ():
-            topics = as_list(topics)
-            self.batches[int(b)] = [int(n), int(latest), (int(time), int(rank), int(tie), list_order_key(topics)), topics]
-
-    def merge(self, other: BatchSummaries) -> None:
-        """Add the rows that ``other`` has summarised."""
-        for b, (n, latest, first, topics) in other.batches.items():
-            entry = self.batches.setdefault(b, [0, latest, first, topics])
-            entry[0] += n
-            entry[1] = max(entry[1], latest)
-            if first < entry[2]:
-                entry[2], entry[3] = first, topics
-
-    def stored(self, batches: Iterable[int]) -> list[tuple]:
-        """The summaries of ``batches`` as plain tuples, for stream state."""
-        return [(b, n, latest, *first[:3], topics) for b in batches for n, latest, first, topics in [self.batches[b]]]
-
-    def steps(self) -> list[tuple]:
-        """``(batch, n, t, topics)`` in batch order, as :func:`fold_batches` reads."""
-        out = []
-        for b in sorted(self.batches):
-            n, t, first, topics = self.batches[b]
-            if self.mode == "first":
-                n, t = 1, first[0]
-            out.append((b, n, t, topics))
-        return out
-
-
-def revise(base: tuple, recent: Iterable | None, new: BatchSummaries, keep: int, period_ms: int = PERIOD_MS,
-           alpha: float = ALPHA, late: str = "rewind") -> tuple[tuple, list[tuple], list[tuple]]:
-    """Fold new rows into a state whose latest batches are still open.
-
-    ``base`` is the key's state before its ``recent`` batches, which are kept as
-    summaries.  The new rows join them, and every batch from the first one that
-    changed is folded again, in order.  Returns the next base, the next recent
-    summaries (the ``keep`` latest batches) and the changed ``(batch, state)``
-    rows.  Rows of a batch older than those kept are folded as a step of their own
-    before the kept ones.
+    Rows hold the key, ``n`` and ``last_mtime``; further columns pass through, and
+    ``score``, ``last_mtime`` and ``rsvp_count`` are set.  Only the state of the current
+    key is carried from one record batch to the next, however long its history.
     """
-    known = BatchSummaries(new.with_topics, new.mode)
-    known.restore(recent)
-    known.merge(new)
-    folded = list(fold_batches(known.steps(), base, period_ms, alpha, late))
-    closed = len(folded) - keep
-    if closed > 0:
-        base = folded[closed - 1][1]
-    first = min(new.batches, default=None)
-    changed = [row for row in folded if first is not None and row[0] >= first]
-    return base, known.stored([b for b, _ in folded[max(closed, 0):]]), changed
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, state = object(), ZERO_STATE
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            coded = rows.column(key).dictionary_encode()
+            codes = coded.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(codes)) + 1).tolist(), len(codes)]
+            counts, times, out = rows.column("n").to_pylist(), rows.column("last_mtime").to_pylist(), []
+            for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+                value = rows.column(key)[lo].as_py()
+                if value != at:
+                    at, state = value, ZERO_STATE
+                for n, t in zip(counts[lo:hi], times[lo:hi], strict=True):
+                    state = step(state, n, t, None, period_ms, alpha, late)
+                    out.append(state[1:])
+            score, last, count = zip(*out, strict=True)
+            kept = [c for c in rows.schema.names if c not in ("n", "last_mtime")]
+            yield pa.record_batch([*(rows.column(c) for c in kept), pa.array(score, pa.float64()), pa.array(last, pa.int64()), pa.array(count, pa.int64())],
+                                  names=[*kept, "score", "last_mtime", "rsvp_count"])
+    return run

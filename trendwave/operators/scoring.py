@@ -14,21 +14,19 @@ built-in window functions, no Python.  Unrolled, the step rule gives::
     age_i = sum of the periods k_j of the key's later batches j > i
 
 and ``age_i`` is the key's total minus the running sum.  ``score_history``
-needs the state after every batch and runs the sequential step per key in
-``applyInPandas``; it is also the exact path when late batches can make the
-period count negative enough to overflow.
+needs the state after every batch and runs the sequential step over sorted rows; it
+is also the exact path when late batches can make the period count negative enough
+to overflow.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.decay_fold import ZERO_STATE, fold_batches
+from trendwave.functions.decay_fold import fold_sorted
 from trendwave.functions.scalars import batch_of, decay_factor, elapsed_periods
 
 
@@ -125,47 +123,21 @@ def decayed_scores(summary: DataFrame, key: str = "event_id", batch: str = "batc
     return out.select(*cols)
 
 
-def _history_schema(summary: DataFrame, key: str, batch: str) -> T.StructType:
-    fields = [summary.schema[key], T.StructField(batch, summary.schema[batch].dataType)]
-    fields += [
-        T.StructField("topics", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("last_mtime", T.LongType()),
-        T.StructField("rsvp_count", T.LongType()),
-    ]
-    return T.StructType(fields)
-
-
 def score_history(summary: DataFrame, key: str = "event_id", batch: str = "batch",
                   period_ms: int = PERIOD_MS, alpha: float = ALPHA,
                   late: str = "rewind") -> DataFrame:
     """Score state of each key after every batch (the changelog a stream emits).
 
-    Runs the sequential step rule per key in ``applyInPandas`` over the batch
-    summary, whose size per key is bounded by the number of batches, not by
-    the number of rows.  The fold never reads the topic lists, so they cross
-    into Python as one JSON string per row and are parsed back by Spark.
+    The batch summary is dealt by key and sorted by batch, and the sequential step
+    runs over the sorted rows as they stream past, so a task holds one state and one
+    record batch and never a key's whole history.  Topic lists pass through unread.
     """
-    schema = _history_schema(summary, key, batch)
-    has_topics = "topics" in summary.columns
-    topics = F.to_json("topics") if has_topics else F.lit(None).cast("string")
+    topics = F.col("topics") if "topics" in summary.columns else F.lit(None).cast("array<string>")
     staged = summary.select(key, batch, "n", "last_mtime", topics.alias("topics"))
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(pdf[batch].to_numpy(), kind="stable")
-        batches = pdf[batch].to_numpy()[order].tolist()
-        steps = zip(batches, pdf["n"].to_numpy()[order].tolist(),
-                    pdf["last_mtime"].to_numpy()[order].tolist(),
-                    pdf["topics"].to_numpy()[order].tolist())
-        rows = [(b, *s) for b, s in fold_batches(steps, ZERO_STATE, period_ms, alpha, late)]
-        out = pd.DataFrame(rows, columns=[batch, "topics", "score", "last_mtime", "rsvp_count"])
-        out.insert(0, key, pdf[key].iloc[0] if len(pdf) else None)
-        return out
-
-    history = staged.groupBy(key).applyInPandas(per_key, schema)
-    parsed = F.from_json("topics", T.ArrayType(T.StringType())) if has_topics \
-        else F.lit(None).cast(T.ArrayType(T.StringType()))
-    return history.withColumn("topics", parsed)
+    schema = T.StructType([staged.schema[c] for c in (key, batch, "topics")] + [
+        T.StructField("score", T.DoubleType()), T.StructField("last_mtime", T.LongType()), T.StructField("rsvp_count", T.LongType())])
+    ordered = staged.repartition(key).sortWithinPartitions(key, batch)
+    return ordered.mapInArrow(fold_sorted(key, period_ms, alpha, late), schema)
 
 
 def final_states(history: DataFrame, key: str = "event_id", batch: str = "batch") -> DataFrame:

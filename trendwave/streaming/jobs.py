@@ -21,7 +21,7 @@ from trendwave.schema import SCORING_FIELDS
 from trendwave.sources import feed as feed_src
 from trendwave.sources import messages as log
 from trendwave.sources import sinks
-from trendwave.streaming import dedup, ingest, live, scores, seeded
+from trendwave.streaming import dedup, ingest, live, scores
 
 
 def read_log(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -104,6 +104,6 @@ def start_seeded_job(spark: SparkSession, seed: DataFrame, source: str, root: st
     decoded = log.decode_messages(read_log(spark, source, fmt, **options), fields=SCORING_FIELDS)
     ok = decoded.where(decoded["decode_error"].isNull())
     rows = arrival_scoring_rows(ok, "timestamp")
-    changelog = seeded.seeded_scores_stream(rows, seed)
+    changelog = scores.decayed_scores_stream(rows, seed=seed)
     return sinks.write_scores(changelog, f"{root}/checkpoints/seeded", fmt="parquet",
                               path=f"{root}/changelog", trigger=trigger)

@@ -1,21 +1,23 @@
 """Decayed trend scores kept as Structured Streaming state.
 
-:func:`decayed_scores_stream` is the core operator: rows of accepted RSVPs
-are grouped by key, and ``applyInPandasWithState`` keeps one state per key with
-no timeout.  For every key touched by a micro-batch it emits one changelog row per
-logical batch (the ``batch`` column) it received, in batch order; idle keys
-emit nothing.
-
-The logical batch is a column rather than the micro-batch itself, and a trigger may
-cut a batch in two or bring batches out of order.  The state therefore holds the
-score before the key's ``RECENT`` latest batches, and a summary of each of those.
-More rows of such a batch fold it and the later ones again, which appends corrected
-changelog rows with a greater ``rsvp_count``.  :func:`latest_versions` reads a
-changelog with one row per key and batch: the same rows wherever triggers cut the
-stream.  Rows of still older batches count too, as a step before the kept ones.
-
-A key's rows reach the state function as Arrow chunks and are reduced chunk by chunk
-to one summary per batch, so a hot key costs memory per batch, not per row.
+:func:`decayed_scores_stream` is the core operator: rows of accepted RSVPs are grouped
+by key, and one state per key is kept with no timeout.  The changelog has one row per
+key and logical batch (the ``batch`` column); idle keys emit nothing.
+
+The logical batch is a column rather than the micro-batch itself: a trigger may cut a
+batch in two, and late rows may belong to any earlier batch.  The state therefore keeps
+a summary of every batch.  Rows of an earlier batch fold that batch and all later ones
+again, which appends corrected changelog rows with a greater ``rsvp_count``.
+:func:`latest_versions` reads a changelog with one row per key and batch: the same rows
+in whatever order and cuts the stream arrived.
+
+The summaries lie in blocks, each an entry of RocksDB map state that knows the score
+before it and the block before it.  Rows in time order read and write the latest block
+only; a late row goes back along the blocks to its own, and no further.  What it then
+costs is in proportion to the rows it corrects.
+
+Before the shuffle each task reduces its rows to one per key and batch, so a hot key
+sends few rows to the task that holds its state.
 
 :func:`trend_stream` is the whole analyzer: message log, Avro decode,
 accepted rows, batch of log time, decayed score per event.
@@ -23,16 +25,18 @@ accepted rows, batch of log time, decayed score per event.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.decay_fold import ZERO_STATE, BatchSummaries, as_list, revise
+from trendwave.functions.batch_summaries import COLUMNS, combine, summarised
+from trendwave.functions.decay_fold import ZERO_STATE, step
 from trendwave.operators.prepare import arrival_scoring_rows
 
 STATE_SCHEMA = T.StructType([
@@ -42,34 +46,28 @@ STATE_SCHEMA = T.StructType([
     T.StructField("rsvp_count", T.LongType()),
 ])
 
-#: Batches of a key that stay open for more rows (a minute of ten-second batches).
-RECENT = 6
-OPEN_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("recent", T.ArrayType(T.StructType([
-    *(T.StructField(name, T.LongType()) for name in ("batch", "n", "last_mtime", "first_mtime", "has_tie", "tie")),
-    T.StructField("topics", T.ArrayType(T.StringType()))])))])
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Batches of a block.  It must not change while a checkpoint lives.
+BLOCK = 32
+#: Number of the block that holds a seeded state; all others come after it.
+SEED = -(1 << 62)
 
-def changelog_schema(key_field: T.StructField, batch: str = "batch") -> T.StructType:
-    """Columns of a score changelog: key, batch, topics, score, last_mtime, rsvp_count."""
-    return T.StructType([key_field, T.StructField(batch, T.LongType())] + list(STATE_SCHEMA.fields))
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless the session already names one.
 
-def scoring_chunks(rows: DataFrame, key: str, batch: str, time: str, tie: str,
-                   topics: str | None) -> DataFrame:
-    """Only the columns the state function reads, with the tie split into a
-    null flag and a never-null long so it stays exact in pandas."""
-    cols = [F.col(key), F.col(batch).cast("long").alias("batch"), F.col(time).cast("long").alias("time"),
-            F.col(tie).isNull().alias("tie_null"),
-            F.coalesce(F.col(tie).cast("long"), F.lit(0).cast("long")).alias("tie")]
-    if topics is not None:
-        cols.append(F.col(topics).alias("topics"))
-    return rows.select(*cols)
+    A query that resumes from a checkpoint keeps the store it started with.
+    """
+    current = spark.conf.get(PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(PROVIDER_CONF, ROCKSDB)
 
 
-def plain_state(stored: tuple) -> tuple[tuple, list]:
-    """The base state and the recent summaries of a stored state row."""
-    topics, score, last, count, recent = stored
-    return (as_list(topics), float(score), int(last), int(count)), recent
+def changelog_schema(key_field: T.StructField, batch: str = "batch") -> T.StructType:
+    """Columns of a score changelog: key, batch, topics, score, last_mtime, rsvp_count."""
+    return T.StructType([key_field, T.StructField(batch, T.LongType())] + list(STATE_SCHEMA.fields))
 
 
 def latest_versions(changelog: DataFrame, key: str = "event_id") -> DataFrame:
@@ -78,35 +76,98 @@ def latest_versions(changelog: DataFrame, key: str = "event_id") -> DataFrame:
     return changelog.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
+class DecayedScoreProcessor(StatefulProcessor):
+    """The decayed score of a key after each of its batches, with an optional initial value."""
+
+    def __init__(self, key: str, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
+                 late: str = "rewind", mode: str = "all"):
+        if mode not in ("all", "first"):
+            raise ValueError(f"unknown mode {mode!r}; use 'all' or 'first'")
+        self.rule = period_ms, alpha, late
+        self.mode = mode
+        self.columns = [key, "batch"] + STATE_SCHEMA.names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", "block long")
+        self.blocks = handle.getMapState("blocks", "block long", "previous long, score double, last_mtime long, rsvp_count long, batches string")
+
+    def _block(self, number: int) -> tuple[int | None, tuple, dict[int, tuple]]:
+        """The block before it, the state before it, and its summaries by batch."""
+        previous, score, last, count, batches = self.blocks.getValue((number,))
+        return previous, (None, score, last, count), {b: tuple(s) for b, *s in json.loads(batches)}
+
+    def _after(self, state: tuple, summary: tuple) -> tuple:
+        n, latest, first, _, _, topics = summary
+        return step(state, *((n, latest) if self.mode == "all" else (1, first)), topics, *self.rule)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new: dict[int, dict[int, tuple]] = {}
+        for part in rows:
+            for b, *numbers, topics in zip(*(part[c].tolist() for c in COLUMNS), strict=True):
+                summary = (*numbers, None if topics is None else list(topics))
+                found = new.setdefault(b // BLOCK, {})
+                found[b] = combine(found[b], summary) if b in found else summary
+        if not new:
+            return
+        start, later = min(new), []
+        latest = at = self.latest.get()[0] if self.latest.exists() else None
+        while at is not None and at > start:
+            later.append(at)
+            at = self._block(at)[0]
+        known, state, previous = {*later, at}, ZERO_STATE, at
+        if at is not None and at < start:
+            _, state, summaries = self._block(at)
+            for b in sorted(summaries):
+                state = self._after(state, summaries[b])
+        since = min(new[start])
+        for number in sorted({*later, *new}):
+            summaries: dict[int, tuple] = {}
+            if number in known:
+                before, own, summaries = self._block(number)
+                if number == start:
+                    previous, state = before, own
+            for b, summary in new.get(number, {}).items():
+                summaries[b] = combine(summaries[b], summary) if b in summaries else summary
+            ordered, held, changed = sorted(summaries), state, []
+            for b in ordered:
+                state = self._after(state, summaries[b])
+                if b >= since:
+                    changed.append((key[0], b, *state))
+            self.blocks.updateValue((number,), (previous, *held[1:], json.dumps([(b, *summaries[b]) for b in ordered])))
+            previous = number
+            yield pd.DataFrame(changed, columns=self.columns)
+        if previous != latest:
+            self.latest.update((previous,))
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.blocks.updateValue((SEED,), (None, float(row["score"]), int(row["last_mtime"]), int(row["rsvp_count"]), "[]"))
+        self.latest.update((SEED,))
+
+    def close(self) -> None:
+        pass
+
+
 def decayed_scores_stream(rows: DataFrame, key: str = "event_id", batch: str = "batch",
                           time: str = "mtime", tie: str = "rsvp_id",
                           topics: str | None = "topic_name", period_ms: int = PERIOD_MS,
                           alpha: float = ALPHA, late: str = "rewind",
-                          mode: str = "all") -> DataFrame:
+                          mode: str = "all", seed: DataFrame | None = None) -> DataFrame:
     """Streaming changelog of decayed scores per ``key`` (append mode).
 
     ``rows`` holds one row per accepted RSVP: the key, its logical batch, the
     modification time, the tie-breaking id and (optionally) the topic list.
-    ``late`` and ``mode`` are as in :func:`trendwave.operators.scoring.score_history`,
-    which computes the same changelog over a stored table.
+    ``late`` is as in :func:`trendwave.operators.scoring.score_history`, which computes
+    the same changelog over a stored table, and ``mode`` as in ``batch_summary`` there.
+    ``seed`` has one row per key with the state that it starts from: the key, ``score``,
+    ``last_mtime`` and ``rsvp_count``.
     """
-    out_schema = changelog_schema(rows.schema[key], "batch")
-    with_topics = topics is not None
-
-    def update(key_values: tuple, chunks: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        summaries = BatchSummaries(with_topics=with_topics, mode=mode)
-        for pdf in chunks:
-            summaries.add(pdf)
-        base, recent = plain_state(state.get) if state.exists else (ZERO_STATE, [])
-        base, recent, changed = revise(base, recent, summaries, RECENT, period_ms, alpha, late)
-        if changed:
-            state.update((*base, recent))
-            yield pd.DataFrame([(key_values[0], b, *s) for b, s in changed], columns=out_schema.names)
-
-    staged = scoring_chunks(rows, key, batch, time, tie, topics)
-    return staged.groupBy(key).applyInPandasWithState(
-        update, out_schema, OPEN_STATE_SCHEMA, "append", "NoTimeout")
+    use_rocksdb_state(rows.sparkSession)
+    initial = None if seed is None else seed.select(key, *STATE_SCHEMA.names[1:]).groupBy(key)
+    changelog = summarised(rows, key, batch, time, tie, topics).groupBy(key).transformWithStateInPandas(
+        DecayedScoreProcessor(key, period_ms, alpha, late, mode), changelog_schema(rows.schema[key]), "Append", "None", initialState=initial)
+    # A score is never null, but NaN comes back from pandas as null.
+    return changelog.withColumn("score", F.coalesce("score", F.lit(float("nan"))))
 
 
 def trend_stream(decoded: DataFrame, period_ms: int = PERIOD_MS, alpha: float = ALPHA,

@@ -1,105 +1,26 @@
 """Score state seeded from a stored table, then continued by a stream.
 
 A backfill over stored RSVPs (:func:`trendwave.operators.scoring.decayed_scores`)
-gives every key's final ``(topics, score, last_mtime, rsvp_count)``.  That
-table becomes the initial state of a ``transformWithStateInPandas`` operator,
-which then applies the stream's batches with the same step rule as
-:func:`trendwave.streaming.scores.decayed_scores_stream`.  Keys first seen
-in the stream start from zero; keys only in the table keep their seed.
-
-``transformWithStateInPandas`` needs the RocksDB state store, which is also
-the store to use for many keys; :func:`use_rocksdb_state` selects it for
-the session when no store has been chosen.
+gives every key's final ``(topics, score, last_mtime, rsvp_count)``.  That table becomes
+the initial state of :func:`trendwave.streaming.scores.decayed_scores_stream`, which
+applies the stream's batches after it.  Keys first seen in the stream start from zero;
+keys only in the table keep their seed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.decay_fold import ZERO_STATE, BatchSummaries, as_list, revise
 from trendwave.operators.scoring import final_states
-from trendwave.streaming.scores import (OPEN_STATE_SCHEMA, RECENT, STATE_SCHEMA, changelog_schema,
-                                        plain_state, scoring_chunks)
-
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store unless the session already names one.
-
-    A query that resumes from a checkpoint keeps the store it started with.
-    """
-    current = spark.conf.get(PROVIDER_CONF, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(PROVIDER_CONF, ROCKSDB)
-
-
-class DecayedScoreProcessor(StatefulProcessor):
-    """Per-key decayed score state with an optional initial value."""
-
-    def __init__(self, key: str, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
-                 late: str = "rewind", with_topics: bool = True):
-        self.key = key
-        self.period_ms = period_ms
-        self.alpha = alpha
-        self.late = late
-        self.with_topics = with_topics
-        self.columns = [key, "batch"] + STATE_SCHEMA.names
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("score", OPEN_STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        summaries = BatchSummaries(with_topics=self.with_topics)
-        for pdf in rows:
-            summaries.add(pdf)
-        base, recent = plain_state(self.state.get()) if self.state.exists() else (ZERO_STATE, [])
-        base, recent, changed = revise(base, recent, summaries, RECENT, self.period_ms, self.alpha, self.late)
-        if changed:
-            self.state.update((*base, recent))
-            yield pd.DataFrame([(key[0], b, *s) for b, s in changed], columns=self.columns)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.state.update((as_list(row["topics"]), float(row["score"]), int(row["last_mtime"]),
-                           int(row["rsvp_count"]), []))
-
-    def close(self) -> None:
-        pass
-
-
-def seeded_scores_stream(rows: DataFrame, seed: DataFrame, key: str = "event_id",
-                         batch: str = "batch", time: str = "mtime", tie: str = "rsvp_id",
-                         topics: str = "topic_name", period_ms: int = PERIOD_MS,
-                         alpha: float = ALPHA, late: str = "rewind") -> DataFrame:
-    """Changelog stream of decayed scores whose state starts from ``seed``.
-
-    ``seed`` has one row per key: the key, ``topics``, ``score``,
-    ``last_mtime`` and ``rsvp_count``.  ``rows`` is as for
-    :func:`trendwave.streaming.scores.decayed_scores_stream`.
-    """
-    use_rocksdb_state(rows.sparkSession)
-    out_schema = changelog_schema(rows.schema[key], "batch")
-    initial = seed.select(key, *STATE_SCHEMA.names).groupBy(key)
-    processor = DecayedScoreProcessor(key, period_ms, alpha, late)
-    staged = scoring_chunks(rows, key, batch, time, tie, topics)
-    return staged.groupBy(key).transformWithStateInPandas(
-        processor, out_schema, "Append", "None", initialState=initial)
+from trendwave.streaming.scores import STATE_SCHEMA
 
 
 def seeded_final_scores(seed: DataFrame, changelog: DataFrame, key: str = "event_id") -> DataFrame:
     """Every key's state after the last batch of table and stream together.
 
-    Seed rows count as batch -1; a stream row of the key always has a larger
-    ``rsvp_count`` than its seed, so it wins.
+    A stream row of a key always has a larger ``rsvp_count`` than its seed, so it wins.
     """
-    base = seed.select(key, F.lit(-1).cast("long").alias("batch"), *STATE_SCHEMA.names)
+    base = seed.select(key, F.lit(None).cast("long").alias("batch"), *STATE_SCHEMA.names)
     both = base.unionByName(changelog.select(key, "batch", *STATE_SCHEMA.names))
     return final_states(both, key).select(key, *STATE_SCHEMA.names)
