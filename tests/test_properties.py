@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from trendwave.functions import avro
+from trendwave.functions.avro_columns import column_decoder
 from trendwave.functions.batch_summaries import COLUMNS, combine, reduced
-from trendwave.schema import RSVP
+from trendwave.schema import RSVP, SCORING_FIELDS
 
 LONGS = st.one_of(st.none(), st.integers(min_value=-2**63, max_value=2**63 - 1))
 DOUBLES = st.one_of(st.none(), st.floats(allow_nan=False))
@@ -79,3 +80,25 @@ def test_summaries_ignore_order_and_chunks(rows, rnd, chunk):
     rnd.shuffle(rows)
     assert _summaries(rows, chunk) == sorted(((*at, *row) for at, row in want.items()), key=repr)
     assert sum(row[0] for row in want.values()) == len(rows)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(RECORDS, min_size=1, max_size=6), st.randoms(use_true_random=False), st.sampled_from([None, SCORING_FIELDS]))
+def test_column_decoder_equals_row_decoder_on_damaged_bytes(records, rnd, fields):
+    # Made-up damage: cut values, changed and added bytes, nulls, empty values, and a list too long for the column decoder.
+    records[0] = dict(records[0], group={"group_topics": [{"urlkey": str(i)} for i in range(rnd.choice([3, 64, 65, 90]))]})
+    encode, decode, values = avro.record_encoder(RSVP), avro.record_decoder(RSVP, fields), [None, b"", b"\x80" * 12]
+    for value in map(encode, records):
+        broken = bytearray(value)
+        for _ in range(rnd.randrange(1, 4)):
+            broken[rnd.randrange(len(broken))] = rnd.choice([0, 1, 2, 3, 4, 127, 128, 255, rnd.randrange(256)])
+        values += [value, value + b"xyz", value[:rnd.randrange(len(value))], bytes(broken)]
+    want = []
+    for value in values:
+        try:
+            want.append((None, "null value") if value is None else (decode(value), None))
+        except avro.AvroDecodeError as e:
+            want.append((None, str(e)))
+    column = pa.array([b"skipped", *values], pa.binary()).slice(1)
+    found, errors = column_decoder(RSVP, fields)(column)
+    assert repr(list(zip(found.to_pylist(), errors.to_pylist(), strict=True))) == repr(want)

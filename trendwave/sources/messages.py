@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from trendwave.defaults import TOPIC
 from trendwave.functions import avro
+from trendwave.functions.avro_columns import decode_batches
 from trendwave.schema import RSVP, RSVP_FIELDS
 from trendwave.sources.tables import spread
 
@@ -60,7 +61,7 @@ def decode_avro(df: DataFrame, value_col: str = "value", schema: T.StructType =
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(out_col, avro.pruned(schema, fields)),
         T.StructField("decode_error", T.StringType())])
-    decoded = df.mapInArrow(avro.decode_batches(schema, value_col, keep, out_col, fields), out_schema)
+    decoded = df.mapInArrow(decode_batches(schema, value_col, keep, out_col, fields), out_schema)
     return failfast(decoded) if mode == "FAILFAST" else decoded
 
 
