@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendwave.llm.language_model import score_texts
-from trendwave.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
+from trendwave.llm.near_duplicates import keep_one_of_each, near_duplicate_groups, similarity
 from trendwave.llm.packing import pack
 from trendwave.llm.personal_data import find_personal_data, mask_personal_data
 from trendwave.llm.quality_rules import MEASURES, POLICIES, ablation, add_ledger, fit_word_weights, keep_good, mask
@@ -218,3 +218,23 @@ def test_empty_tables(docs, tokenizer_path):
     none = docs.where(F.lit(False))
     for result in (remove_repeated_text(none), near_duplicate_groups(none), add_ledger(none), find_personal_data(none), mix(none), score_texts(none), pack(none, tokenizer_path)):
         assert result.collect() == []
+
+
+def test_one_row_stays_of_each_repeated_document(spark):
+    # Made-up rows: a repeated row, one key under two texts, a near copy, and rows without a key.
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long, "x"), (1, long, "x"), (2, f"{long} more", "y"), (3, "quite another text of some words", "y"), (3, "and one more under its key", "z"), (None, long, "x"), (None, None, "x")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n string"))
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 0, 1, 3] and kept.columns == ["doc_id", "text", "n"]
+
+
+def test_repeated_shingles_count_by_their_weight(spark):
+    # Made-up texts that repeat lines: the exact similarity weighs each shingle by how often it occurs.
+    rng, rows = random.Random(6), []
+    for pair in range(40):
+        line, rest = " ".join(f"p{pair}l{i}" for i in range(8)), " ".join(f"p{pair}w{i}" for i in range(60))
+        rows += [(2 * pair, f"{rest} {' '.join([line] * rng.randrange(1, 9))}"), (2 * pair + 1, f"{rest} {' '.join([line] * rng.randrange(1, 9))}")]
+    sets = {i: np.array([hash(tuple(t.split()[k:k + 5])) for k in range(len(t.split()) - 4)]) for i, t in rows}
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = [similarity(sets[2 * pair], sets[2 * pair + 1]) >= 0.8 for pair in range(40)]
+    assert [group[2 * pair] == group[2 * pair + 1] for pair in range(40)] == want and 0 < sum(want) < 40

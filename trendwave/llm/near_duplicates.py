@@ -7,23 +7,24 @@ soon as no later arrival can come first anywhere.  Two texts agree in a register
 with the probability Jaccard similarity of their weighted shingles.
 
 Equal texts are grouped first, by fingerprint, and one of each goes on.  Bands of
-registers propose buckets of similar texts and the whole signatures estimate their
-similarity; where the estimate leaves it open, the exact one of the shingles decides.
-The links found are joined into groups.  Within a bucket, texts that are linked
-already aren't compared again, so a group of many copies takes one pass.
+registers propose buckets of similar texts, and the whole signatures estimate their
+similarity.  Texts that may be similar by these estimates, directly or through others,
+meet in one place with their words, and there the exact similarity decides.  In both steps
+a text that is reached looks only for those not reached yet, so a group of many copies
+takes one pass, and what is written grows with the texts and not with their pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendwave.llm.batches import mixed, shingles, text_slices, word_hashes
+from trendwave.llm.batches import mixed, ragged, runs, shingles, text_slices, word_hashes
 from trendwave.llm.components import connected_components
 from trendwave.sources import read_table
 from trendwave.sources.workspace import new_folder
@@ -31,16 +32,12 @@ from trendwave.sources.workspace import new_folder
 WIDTH = 5
 REGISTERS = 256
 BANDS, ROWS = 24, 6
-#: Least similarity of a link.  The estimate has a standard error of 0.025 there;
-#: within four such errors, pairs are compared exactly.
+#: Least similarity of a link, and the standard error of its estimate there.
 SIMILARITY, ERROR = 0.8, 0.025
-OPEN, SURE = SIMILARITY - 4 * ERROR, SIMILARITY + 4 * ERROR
-#: Pairs whose shingles a task holds at once.
-PAIRS = 32
-#: Partners of a text that are compared exactly at first.
-PARTNERS = 8
-#: Texts of one bucket that a task compares at once; larger buckets are split.
-BUCKET_PART = 4096
+#: Texts of one bucket, and bytes of whole texts, that a task compares at once.
+BUCKET_PART, PART_BYTES = 4096, 16 << 20
+#: Texts of a part through which the parts of a split bucket are connected.
+HUBS = 8
 
 
 def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
@@ -98,72 +95,76 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / (after[both] / x[both] + before[both] / y[both])).sum())
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs (``a``, ``b``) whose texts are similar enough."""
-    for batch in batches:
-        for lo in range(0, batch.num_rows, PAIRS):
-            pairs = batch.slice(lo, PAIRS)
-            texts = pa.concat_arrays([pairs.column("text_a"), pairs.column("text_b")])
-            found, owner = shingles(*word_hashes(texts), WIDTH)
-            sets = np.split(found, np.searchsorted(owner, np.arange(1, len(texts))))
-            near = [similarity(a, b) >= SIMILARITY - 1e-9 for a, b in zip(sets[:pairs.num_rows], sets[pairs.num_rows:], strict=True)]
-            yield pairs.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-
-def _link(ids: np.ndarray, signatures: np.ndarray) -> tuple[list[tuple[int, int]], list[tuple[int, int]], np.ndarray]:
-    """Links that join all surely similar texts of a bucket, pairs to compare exactly,
-    and the texts that the links start from.
-
-    Each text that is reached looks for further ones among those not reached yet.
+class _Exact:
+    """The shingles of a group's texts, to compare one of them with many."""
+
+    def __init__(self, texts: pa.Array):
+        found, owner = shingles(*word_hashes(texts), WIDTH)
+        code = np.unique(found, return_inverse=True)[1] if len(found) else np.zeros(0, np.int64)
+        pairs, self.weights = np.unique(owner * (len(found) + 1) + code, return_counts=True)
+        owner, self.codes = np.divmod(pairs, len(found) + 1)
+        self.starts = np.searchsorted(owner, np.arange(len(texts)))
+        self.sizes = np.searchsorted(owner, np.arange(len(texts)), side="right") - self.starts
+        self.repeats = np.bincount(owner, weights=self.weights > 1, minlength=len(texts)) > 0
+        self.marked = np.zeros(len(found) + 1, bool)
+
+    def _multiset(self, i: int) -> np.ndarray:
+        part = slice(self.starts[i], self.starts[i] + self.sizes[i])
+        return np.repeat(self.codes[part], self.weights[part])
+
+    def near(self, at: int, left: np.ndarray) -> np.ndarray:
+        """Which of the texts ``left`` are similar enough to the text ``at``."""
+        own = self.codes[self.starts[at]:self.starts[at] + self.sizes[at]]
+        self.marked[own] = True
+        ends = np.cumsum(self.sizes[left])
+        shared = np.concatenate([[0], np.cumsum(self.marked[self.codes[ragged(self.starts[left], self.sizes[left])]])])
+        shared = shared[ends] - shared[ends - self.sizes[left]]
+        self.marked[own] = False
+        # Where no shingle repeats, the similarity is the share of common ones.
+        near = shared >= (SIMILARITY - 1e-9) * (len(own) + self.sizes[left] - shared)
+        for k in np.flatnonzero((self.repeats[left] | self.repeats[at]) & (shared > 0)):
+            near[k] = similarity(self._multiset(at), self._multiset(left[k])) >= SIMILARITY - 1e-9
+        return near
+
+
+def _estimated(signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+    """As :meth:`_Exact.near`, but by the signatures, and generous by four standard errors."""
+    rows = np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
+    return lambda at, left: (rows[left] == rows[at]).mean(axis=1) >= SIMILARITY - 4 * ERROR
+
+
+def _link(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links that join all similar texts of a group, and a few texts of its largest part.
+
+    Each text that is reached looks for further ones among those not reached yet, so
+    texts that are joined already are never compared.
     """
-    links, unsure, hubs = [], [], []
-    left = np.arange(len(ids))
+    links, largest, left = [], [], np.arange(size)
     while len(left):
-        queue, left = [left[0]], left[1:]
-        hubs.append(queue[0])
-        while queue and len(left):
-            at = queue.pop()
-            same = (signatures[left] == signatures[at]).mean(axis=1)
-            near = same >= SURE
-            unsure += [(int(ids[at]), int(ids[x])) for x in left[~near & (same >= OPEN)]]
-            if near.any():
-                links += [(int(ids[at]), int(ids[x])) for x in left[near]]
-                queue += left[near].tolist()
-                left = left[~near]
-                hubs.append(at)
-    return links, unsure, np.unique(hubs)
-
-
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each (bucket, part); rows come sorted by these.  Rows with a null
-    ``b`` pass on the texts through which other parts of the bucket can connect."""
-    held: pa.Table | None = None
-
-    def buckets(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, part, ids = (rows.column(c).to_numpy() for c in ("bucket", "part", "id"))
-        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
-        cuts = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
-        out: list[tuple[int, int | None, int, bool]] = []
-        for lo, hi in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            links, unsure, hubs = _link(ids[lo:hi], signature[lo:hi])
-            out += [(a, b, 0, True) for a, b in links] + [(a, b, 0, False) for a, b in unsure]
-            if part[lo] >= 0:
-                out += [(int(ids[lo + h]), None, int(key[lo]), True) for h in hubs]
-        a, b, bucket, sure = zip(*out, strict=True) if out else ((), (), (), ())
-        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(bucket, pa.int64()), pa.array(sure, pa.bool_())], names=["a", "b", "bucket", "sure"])
-
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([held, rows]) if held else rows
-        if not rows.num_rows:
-            continue
-        key, part = rows.column("bucket").to_numpy(), rows.column("part").to_numpy()
-        last = int(np.flatnonzero((key != key[-1]) | (part != part[-1]))[-1]) + 1 if (key != key[-1]).any() or (part != part[-1]).any() else 0
-        held = rows.slice(last)
-        if last:
-            yield from buckets(rows.slice(0, last))
-    if held:
-        yield from buckets(held)
+        reached, left = [int(left[0])], left[1:]
+        for at in reached:
+            if not len(left):
+                break
+            found = near(at, left)
+            links += [(at, int(x)) for x in left[found]]
+            reached += left[found].tolist()
+            left = left[~found]
+        largest = max(largest, reached, key=len)
+    return links, largest[:HUBS]
+
+
+def _linked(compare: Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` function: links within each (bucket, part); rows come sorted by these.
+    Rows with a null ``b`` name the texts through which the parts of a bucket can connect."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "place"):
+            ids, bucket = rows.column("id").to_numpy(), rows.column("bucket")[0].as_py()
+            links, hubs = _link(len(ids), compare(rows.column("content").combine_chunks()))
+            if rows.column("part")[0].as_py() < 0:
+                hubs = []
+            a, b = ids[[x for x, _ in links] + hubs], ids[[y for _, y in links]].tolist() + [None] * len(hubs)
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([bucket] * len(a), pa.int64())], names=["a", "b", "bucket"])
+    return run
 
 
 def _apart(members: DataFrame, found: DataFrame, part_size: int) -> DataFrame:
@@ -175,8 +176,8 @@ def _apart(members: DataFrame, found: DataFrame, part_size: int) -> DataFrame:
     """
     joined = connected_components(found)
     labelled = (members.join(joined, "id", "left")
-                .select("id", "bucket", "part", "size", F.coalesce("component", "id").alias("component")))
-    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+                .select("id", "bucket", "part", "weight", "size", F.coalesce("component", "id").alias("component")))
+    sizes = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("n"), F.first("size").alias("size"))
     cells = (sizes.groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         F.ceil(F.first("size") / part_size).alias("parts"),
@@ -190,30 +191,33 @@ def _apart(members: DataFrame, found: DataFrame, part_size: int) -> DataFrame:
     return own.unionByName(others).select("id", "bucket", (F.col("part") * F.col("blocks") + F.col("block")).cast("long").alias("part"))
 
 
-def _confirm(unsure: DataFrame, found: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
-    """``found`` with the links among the ``unsure`` pairs that join further texts.
+def _links(placed: DataFrame, content: DataFrame, compare: Callable, part_size: int, folder: str) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar texts of each bucket.
 
-    Each text meets a few partners first, then eight times as many.  Pairs that are
-    joined by then need no comparison, so a large group takes few of its pairs.
+    ``placed`` has ``id``, ``bucket`` and ``weight``, and ``content`` what ``compare`` reads of
+    each ``id``.  Buckets of more than ``part_size`` are split over several tasks.
     """
-    spark, partners, turn = rows.sparkSession, PARTNERS, 0
-    texts_of = lambda end: rows.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}"))
-    while True:
-        ranked = unsure.join(unsure.groupBy("b").agg(F.count("*").alias("n")), "b")
-        ranked.select("a", "b", (F.pmod(F.xxhash64("a", "b"), "n") < partners).alias("now")).write.parquet(f"{folder}/unsure-{turn}")
-        pairs = spark.read.parquet(f"{folder}/unsure-{turn}")
-        texts = pairs.where("now").join(texts_of("a"), "a").join(texts_of("b"), "b").select("a", "b", "text_a", "text_b")
-        texts.mapInArrow(_confirmed, "a long, b long").write.parquet(f"{folder}/confirmed-{turn}")
-        found, later = found.unionByName(spark.read.parquet(f"{folder}/confirmed-{turn}")), pairs.where("NOT now").select("a", "b")
-        if later.isEmpty():
-            return found
-        joined = connected_components(found).select("id", "component")
-        of = lambda end: joined.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
-        unsure = later.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
-        partners, turn = 8 * partners, turn + 1
-
-
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", part_size: int = BUCKET_PART) -> DataFrame:
+    spark = placed.sparkSession
+    full = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("weight").alias("size")).where("n > 1").drop("n")
+    parts = F.when(F.col("size") > part_size, F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / part_size))).otherwise(-1).cast("long")
+    members = placed.join(full, "bucket").withColumn("part", parts)
+
+    def link(chosen: DataFrame, name: str) -> DataFrame:
+        rows = chosen.join(content, "id").select("bucket", "part", "id", "content", F.xxhash64("bucket", "part").alias("place"))
+        (rows.repartition("bucket", "part").sortWithinPartitions("place", "id")
+         .mapInArrow(_linked(compare), "a long, b long, bucket long").write.parquet(f"{folder}/{name}"))
+        return spark.read.parquet(f"{folder}/{name}")
+
+    links = link(members, "within")
+    found, across = links.where("b IS NOT NULL").select("a", "b"), links.where("b IS NULL")
+    if not across.isEmpty():
+        found = found.unionByName(link(across.select(F.col("a").alias("id"), "bucket", F.lit(-1).cast("long").alias("part")), "across").select("a", "b"))
+        again = link(_apart(members.where("part >= 0"), found, part_size), "apart")
+        found = found.unionByName(again.where("b IS NOT NULL").select("a", "b"))
+    return found
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", part_size: int = BUCKET_PART, part_bytes: int = PART_BYTES) -> DataFrame:
     """``key`` and ``group_id``, the least key of its group, for every document.
 
     Documents are linked from a similarity of 0.8 on, and links chain.  Texts of
@@ -221,7 +225,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Null texts and those without words are equal to each other.  Keys are integers; rows that
     share one are one document, and rows without one are left out.  Other columns
     are not read.  An empty table gives an empty result.  ``part_size`` texts of a
-    bucket are compared in one task; it bounds memory and doesn't change the groups.
+    bucket, or ``part_bytes`` of whole texts, are compared in one task; they bound memory
+    and don't change the groups.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
@@ -229,27 +234,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     signed = spark.read.parquet(f"{folder}/signatures")
     texts = signed.groupBy("fingerprint").agg(F.min("id").alias("first"))
     one = signed.join(texts, (signed["id"] == texts["first"]) & (signed["fingerprint"] == texts["fingerprint"]), "left_semi").where("signature IS NOT NULL")
-    placed = one.select("id", F.explode("buckets").alias("bucket"))
-    full = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    parts = F.when(F.col("size") > part_size, F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / part_size))).otherwise(-1).cast("long")
-    candidates = placed.join(full, "bucket").select("id", "bucket", parts.alias("part"), "size")
-
-    def linked(members: DataFrame) -> DataFrame:
-        columns = members.join(one.select("id", "signature"), "id").select("bucket", "part", "id", "signature")
-        return columns.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id").mapInArrow(_linked, "a long, b long, bucket long, sure boolean")
-
-    linked(candidates).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    pairs, across = links.where("b IS NOT NULL").select("a", "b", "sure"), links.where("b IS NULL")
-    if not across.isEmpty():
-        starts = across.select(F.col("a").alias("id"), "bucket", F.lit(-1).cast("long").alias("part"))
-        linked(starts).select("a", "b", "sure").write.parquet(f"{folder}/across")
-        pairs = pairs.unionByName(spark.read.parquet(f"{folder}/across"))
-        apart = linked(_apart(candidates.where("part >= 0"), pairs.where("sure").select("a", "b"), part_size))
-        apart.where("b IS NOT NULL").select("a", "b", "sure").write.parquet(f"{folder}/apart")
-        pairs = pairs.unionByName(spark.read.parquet(f"{folder}/apart"))
-    unsure = pairs.where("NOT sure AND a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    found = _confirm(unsure, pairs.where("sure").select("a", "b"), rows, folder)
+    placed = one.select("id", F.explode("buckets").alias("bucket"), F.lit(1).alias("weight"))
+    maybe = _links(placed, one.select("id", F.col("signature").alias("content")), _estimated, part_size, f"{folder}/estimated")
+    alike = connected_components(maybe).select("id", F.col("component").alias("bucket"))
+    # Only the texts that may have a near-duplicate are read again.
+    rows.join(alike, "id", "left_semi").select("id", F.col("text").alias("content"), F.octet_length("text").alias("weight")).write.parquet(f"{folder}/alike")
+    content = spark.read.parquet(f"{folder}/alike")
+    found = _links(alike.join(content.select("id", "weight"), "id"), content.drop("weight"), lambda part: _Exact(part).near, part_bytes, f"{folder}/exact")
     same = signed.join(texts, "fingerprint").where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     # Documents that share a key under different texts connect those texts through the key itself.
     groups = connected_components(found.unionByName(same))
@@ -263,6 +254,14 @@ def grouped_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The first document of each group of near-duplicates, with its own columns."""
+    """The first document of each group of near-duplicates, with its own columns.
+
+    Of rows that share its ``doc_id``, one stays.  Rows without a ``doc_id`` belong to no
+    group and all stay.
+    """
     firsts = near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    kept = docs.join(firsts, "doc_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), "text"))
+    one = kept.join(repeated, "doc_id", "left_semi").withColumn("place in its id", place).where("`place in its id` = 1").drop("place in its id")
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one).unionByName(docs.where("doc_id IS NULL"))
