@@ -16,30 +16,34 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 _SIGNIFICANT = re.compile(rb'[{}"\\]')
+_ESCAPED = re.compile(rb"\\.", re.DOTALL)
 _OPEN, _CLOSE, _QUOTE, _BACKSLASH = 0x7B, 0x7D, 0x22, 0x5C
 
 
-def split_objects(payload: bytes) -> list[tuple[bytes, bool]]:
-    """``(object bytes, complete)`` for each object of ``payload``, in order."""
-    out: list[tuple[bytes, bool]] = []
-    pos = 0
-    n = len(payload)
-    while pos < n:
-        start = payload.find(b"{", pos)
-        if start < 0:
-            break
-        depth = 1
-        in_string = False
-        pos = start + 1
+def pieces(data: bytes, depth: int = 0, in_string: bool = False) -> Iterator[tuple[int, int, bool, bool]]:
+    """``(start, end, opens, closes)`` of each object of ``data``, in order.
+
+    ``data`` may begin inside an object, ``depth`` braces deep and perhaps in a string; its
+    piece then doesn't open.  The piece of an object that is open at the end doesn't close.
+    """
+    start, pos, opens = 0, 0, not depth
+    while True:
+        if opens:
+            start = data.find(b"{", pos)
+            if start < 0:
+                return
+            depth, in_string, pos = 1, False, start + 1
         while depth:
-            m = _SIGNIFICANT.search(payload, pos)
+            m = _SIGNIFICANT.search(data, pos)
             if m is None:
-                pos = n
-                break
-            c = payload[m.start()]
+                if start < len(data):
+                    yield start, len(data), opens, False
+                return
+            c = data[m.start()]
             pos = m.end()
             if in_string:
                 if c == _BACKSLASH:
@@ -52,11 +56,22 @@ def split_objects(payload: bytes) -> list[tuple[bytes, bool]]:
                 depth += 1
             elif c == _CLOSE:
                 depth -= 1
-        if depth:
-            out.append((payload[start:], False))
-            break
-        out.append((payload[start:pos], True))
-    return out
+        yield start, pos, opens, True
+        opens = True
+
+
+def split_objects(payload: bytes) -> list[tuple[bytes, bool]]:
+    """``(object bytes, complete)`` for each object of ``payload``, in order."""
+    return [(payload[start:end], closes) for start, end, _, closes in pieces(payload)]
+
+
+def balance(data: bytes) -> tuple[bool, int, int]:
+    """Whether ``data`` turns a string on or off, and by how many braces it goes deeper if it
+    begins outside of a string, and if it begins inside one."""
+    plain = np.frombuffer(_ESCAPED.sub(b"", data), np.uint8)
+    inside = np.cumsum(plain == _QUOTE) % 2
+    deeper = (plain == _OPEN).astype(np.int64) - (plain == _CLOSE)
+    return bool(len(inside) and inside[-1]), int(deeper[inside == 0].sum()), int(deeper[inside == 1].sum())
 
 
 def split_batches(payload_col: str, keep: list[str]):

@@ -20,8 +20,6 @@ from trendwave.schema import SCORING_FIELDS
 from trendwave.sources import feed, messages as log
 from trendwave.streaming.scores import decayed_scores_stream
 
-QUARANTINE_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete", "reason"]
-
 
 def ingest_pipeline(chunks: DataFrame, topic: str = TOPIC) -> tuple[DataFrame, DataFrame]:
     """``(messages, quarantine)`` for feed chunks: frame, decode, validate,
@@ -34,7 +32,7 @@ def ingest_pipeline(chunks: DataFrame, topic: str = TOPIC) -> tuple[DataFrame, D
     messages = (parsed.transform(feed.drop_malformed).select("record.*")
                       .transform(log.encode_avro)
                       .transform(lambda encoded: log.to_messages(encoded, topic)))
-    quarantine = feed.rejects(parsed).select(*QUARANTINE_COLUMNS)
+    quarantine = feed.rejects(parsed).select(*feed.QUARANTINE_COLUMNS)
     return messages, quarantine
 
 

@@ -75,8 +75,6 @@ def preview_decoded_feed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 PARSED_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete",
                   "reason", "ok", "record"]
-QUARANTINE_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete",
-                      "reason"]
 
 
 def parse_once(spark: SparkSession, table_dir: str, root: str) -> DataFrame:
@@ -96,7 +94,7 @@ def ingest_parsed(parsed: DataFrame, messages_path: str, quarantine_path: str,
 
     ``parsed`` comes from :func:`parse_once` (or holds the same columns).
     """
-    src.rejects(parsed).select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_path)
+    src.rejects(parsed).select(*src.QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_path)
     good = src.drop_malformed(parsed).select("record.*")
     log.write_messages(log.to_messages(log.encode_avro(good), topic), messages_path)
 
@@ -126,7 +124,7 @@ def feed_trend_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     root = new_folder(spark, "feed_scores")
     parsed = parse_once(spark, table_dir, root)
-    src.rejects(parsed).select(*QUARANTINE_COLUMNS).write.parquet(f"{root}/quarantine")
+    src.rejects(parsed).select(*src.QUARANTINE_COLUMNS).write.parquet(f"{root}/quarantine")
     records = src.drop_malformed(parsed).select("received_at", "record.*")
     history = scoring.score_history(scoring.batch_summary(feed_scoring_rows(records)))
     history.write.parquet(f"{root}/changelog")

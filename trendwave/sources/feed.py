@@ -23,20 +23,21 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("payload", T.BinaryType()),
 ])
+TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+#: Columns of a rejected object.
+QUARANTINE_COLUMNS = ["chunk_id", "object_no", "file_name", "received_at", "text", "complete", "reason"]
 
 
 def read_feed(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet",
               schema: T.StructType = CHUNK_SCHEMA, **options) -> DataFrame:
     """Landed feed chunks, as a table or as a stream of newly landed files.
 
-    ``fmt="binaryFile"`` reads raw capture files (one chunk per file, the
-    bytes in ``content``); ``text`` reads JSON-lines files one line per row.
+    ``fmt="text"`` reads JSON-lines files, one line per row.  Raw capture files are read
+    by :func:`trendwave.sources.captures.read_captures`.
     """
     if streaming:
         reader = spark.readStream.format(fmt).options(**options)
-        if fmt not in ("binaryFile", "text"):
-            reader = reader.schema(schema)
-        return reader.load(path)
+        return reader.schema(TEXT_SCHEMA if fmt == "text" else schema).load(path)
     return spark.read.format(fmt).options(**options).load(path)
 
 

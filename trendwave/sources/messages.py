@@ -16,8 +16,12 @@ from trendwave.defaults import TOPIC
 from trendwave.functions import avro
 from trendwave.functions.avro_columns import decode_batches
 from trendwave.schema import RSVP, RSVP_FIELDS
+from trendwave.sources.sinks import batch_folder
 from trendwave.sources.tables import spread
+from trendwave.sources.workspace import is_written
 
+#: Formats of logs that are kept as folders of files.
+FILE_FORMATS = ("parquet", "orc", "json")
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 LOG_SCHEMA = T.StructType([
@@ -95,16 +99,35 @@ def to_messages(records: DataFrame, topic: str = TOPIC, keep: tuple[str, ...] =
                           "value", *keep)
 
 
-def with_log_columns(messages: DataFrame, batch_id: int, created: str) -> DataFrame:
+def with_log_columns(messages: DataFrame, batch_id: int, created: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages with the columns that a broker would add, for a log kept as files.
 
     Offsets are unique within a partition; those of a later micro-batch are larger.
     ``created`` names the column with a message's time; where it is null, the time is now.
     """
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    times = [F.col(created).cast("timestamp")] if created else []
     return messages.withColumns({
         "partition": F.spark_partition_id(), "offset": F.lit(batch_id << 33) + row,
-        "timestamp": F.coalesce(F.col(created).cast("timestamp"), F.current_timestamp()), "timestampType": F.lit(0)}).select(*LOG_COLUMNS)
+        "timestamp": F.coalesce(*times, F.current_timestamp()), "timestampType": F.lit(0)}).select(*LOG_COLUMNS, *keep)
+
+
+def publish_batch(messages: DataFrame, batch_id: int, path: str, fmt: str = "parquet",
+                  created: str | None = None, keep: tuple[str, ...] = (), **options) -> None:
+    """Publish the messages of one micro-batch of a stream; made to be run again after a failure.
+
+    A log kept as files gets them as the folder ``batch_id=<id>`` of ``path``, which a second
+    run replaces.  A broker cannot take messages back.  For one, they are stored under ``path``
+    first and sent from there, so a second run sends the same keys and values again:
+    exact copies, which :mod:`trendwave.streaming.dedup` drops.  ``keep`` names further columns
+    for stored messages.
+    """
+    spark, folder = messages.sparkSession, batch_folder(path, batch_id)
+    on_files = fmt in FILE_FORMATS
+    if on_files or not is_written(spark, folder):
+        with_log_columns(messages, batch_id, created, keep).write.format(fmt if on_files else "parquet").mode("overwrite").save(folder)
+    if not on_files:
+        write_messages(spark.read.parquet(folder).select("topic", "key", "value"), fmt=fmt, **options)
 
 
 def read_messages(spark: SparkSession, fmt: str = "parquet", path: str | None = None,

@@ -44,6 +44,12 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has ended: it then holds the file ``_SUCCESS``."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself earlier in the same run."""
     fs, p = _fs(spark, path)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendwave.defaults import ALPHA, PERIOD_MS, TOPIC
 from trendwave.operators.prepare import arrival_scoring_rows
 from trendwave.schema import SCORING_FIELDS
+from trendwave.sources import captures
 from trendwave.sources import feed as feed_src
 from trendwave.sources import messages as log
 from trendwave.sources import sinks
@@ -90,12 +91,24 @@ def start_dedup_job(spark: SparkSession, source: str, root: str, expire: str = "
 
 
 def start_ingest_job(spark: SparkSession, source: str, root: str, topic: str = TOPIC,
-                     fmt: str = "parquet", trigger: dict | None = None,
-                     **options) -> StreamingQuery:
-    """Landed feed chunks -> ``<root>/messages`` and ``<root>/quarantine``."""
+                     fmt: str = "parquet", trigger: dict | None = None, log_fmt: str = "parquet",
+                     log_options: dict | None = None, **options) -> StreamingQuery:
+    """Landed feed chunks -> ``<root>/messages`` and ``<root>/quarantine``.
+
+    With ``log_fmt="kafka"`` and the broker in ``log_options``, messages are also sent there.
+    """
     chunks = feed_src.read_feed(spark, source, streaming=True, fmt=fmt, **options)
     return ingest.ingest_stream(chunks, f"{root}/messages", f"{root}/quarantine",
-                                f"{root}/checkpoints/ingest", topic, trigger)
+                                f"{root}/checkpoints/ingest", topic, trigger, log_fmt, **(log_options or {}))
+
+
+def start_capture_job(spark: SparkSession, source: str, root: str, topic: str = TOPIC,
+                      trigger: dict | None = None, log_fmt: str = "parquet", log_options: dict | None = None,
+                      piece_bytes: int = captures.PIECE_BYTES, **options) -> StreamingQuery:
+    """Raw capture files of any size -> ``<root>/messages`` and ``<root>/quarantine``."""
+    parts = captures.read_captures(spark, source, streaming=True, **options)
+    return ingest.ingest_captures(parts, f"{root}/messages", f"{root}/quarantine", f"{root}/checkpoints/captures",
+                                  topic, trigger, log_fmt, piece_bytes, **(log_options or {}))
 
 
 def start_seeded_job(spark: SparkSession, seed: DataFrame, source: str, root: str,
