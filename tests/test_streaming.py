@@ -232,6 +232,21 @@ def test_live_ranking_equals_ranking_of_latest(spark):
     assert len(got) == 2
 
 
+def test_live_ranking_by_shared_time_keeps_all_contenders(spark):
+    # Made-up keys in few buckets: old high scores fall behind fresh ones, by whole periods of their own.
+    rng = random.Random(8)
+    rows = [(f"k{rng.randrange(40)}", b, b * 10_000 + rng.randrange(10_000), i, None) for b in range(100, 130, 6) for i in range(150)]
+    parts = [[r for r in rows if r[1] == b] for b in range(100, 130, 6)]
+    root = new_folder(spark, "test-live-shared")
+    _land(spark, parts, ROWS, f"{root}/in")
+    for _ in range(2):
+        changelog = scores.decayed_scores_stream(_read(spark, f"{root}/in", ROWS))
+        run_to_end(live.live_top_k(changelog, f"{root}/live", f"{root}/ck", k=4, trigger=DRAIN, shared_time=True, buckets=3))
+    final = scoring.final_states(scoring.score_history(scoring.batch_summary(spark.createDataFrame(rows, ROWS))))
+    want = trending.top_trending(trending.scores_as_of(final), 4)
+    assert_same_rows(spark_rows(spark.read.parquet(f"{root}/live/ranking")), spark_rows(want))
+
+
 def test_trend_job_quarantines_undecodable(spark):
     root = new_folder(spark, "test-trend-job")
     encoded = log.encode_avro(as_epoch_ms(spark.createDataFrame(

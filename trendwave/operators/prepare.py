@@ -40,15 +40,14 @@ def as_epoch_ms(df: DataFrame) -> DataFrame:
 
 
 def as_timestamps(df: DataFrame) -> DataFrame:
-    """The RSVP view with timestamp-typed ``mtime`` and ``event.time``.
+    """The RSVP view with timestamp-typed ``mtime`` and ``event.time``, for people and reports.
 
-    The epoch values are milliseconds, so they go through
-    ``timestamp_millis``; a plain cast would read them as seconds.
+    The epoch values are milliseconds, so they go through ``timestamp_millis``; a plain
+    cast would read them as seconds.  Values outside the years 1 to 9999 become null.
     """
-    return (df.withColumn("mtime", F.timestamp_millis("mtime"))
-              .withColumn("event", F.when(F.col("event").isNotNull(),
-                                          F.col("event").withField(
-                                              "time", F.timestamp_millis(F.col("event.time"))))))
+    time = lambda c: F.when(c.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(c))
+    event = F.when(F.col("event").isNotNull(), F.col("event").withField("time", time(F.col("event.time"))))
+    return df.withColumns({"mtime": time(F.col("mtime")), "event": event})
 
 
 def filter_response(df: DataFrame, value: str = YES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendwave.defaults import PERIOD_MS, TOPIC
 from trendwave.operators import reports, scoring
-from trendwave.operators.prepare import arrival_scoring_rows
+from trendwave.operators.prepare import arrival_scoring_rows, as_timestamps, flatten_record
 from trendwave.schema import SCORING_FIELDS
 from trendwave.sources import messages as log
 from trendwave.sources.tables import read_table
@@ -29,6 +29,12 @@ def decoded_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     return log.decode_messages(_messages(spark, table_dir))
 
 
+def readable_rsvps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The RSVPs of the log as a flat table with real timestamps, for ad-hoc questions."""
+    decoded = log.decode_avro(_messages(spark, table_dir), mode="PERMISSIVE").where("decode_error IS NULL")
+    return as_timestamps(flatten_record(decoded, "record"))
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per distinct (key, value): the delivery with least
     (timestamp, partition, offset).  A partial aggregation keeps one row per

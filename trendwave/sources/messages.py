@@ -8,6 +8,8 @@ broker, or a folder of Parquet files with the same columns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from trendwave.functions.avro_columns import decode_batches
 from trendwave.schema import RSVP, RSVP_FIELDS
 from trendwave.sources.sinks import batch_folder
 from trendwave.sources.tables import spread
-from trendwave.sources.workspace import is_written
+from trendwave.sources.workspace import is_folder, is_written, subfolder_times
 
 #: Formats of logs that are kept as folders of files.
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -146,12 +148,49 @@ def read_messages(spark: SparkSession, fmt: str = "parquet", path: str | None =
 
 
 def replay_messages(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
-                    **options) -> DataFrame:
-    """Read a whole message log from its start as a table."""
+                    since: dt.datetime | None = None, **options) -> DataFrame:
+    """Read a message log from its start as a table, or from the time ``since`` on.
+
+    Of a Parquet log in folders ``batch_id=<id>``, as :func:`publish_batch` writes it, only the
+    folders with messages from then on are opened (see :func:`log_times`).
+    """
     reader = spark.read.format(fmt).options(**options)
     if fmt == "kafka":
-        reader = reader.option("startingOffsets", "earliest")
-    return reader.load(path) if path else reader.load()
+        start = {"startingOffsets": "earliest"} if since is None else {"startingTimestamp": str(int(since.timestamp() * 1000))}
+        return reader.options(**start).load()
+    if since is None:
+        return reader.load(path)
+    times = log_times(spark, path) if fmt == "parquet" else None
+    if times is not None:
+        # Up to two numbers for each micro-batch that the log has had.
+        late = [f"{path}/batch_id={r.batch_id}" for r in times.where(F.col("latest") >= F.lit(since)).select("batch_id").collect()]
+        rows = reader.option("basePath", path).load(late) if late else reader.load(path).limit(0)
+    else:
+        rows = reader.load(path)
+    return rows.where(F.col("timestamp") >= F.lit(since))
+
+
+TIMES = "batch_id long, written long, earliest timestamp, latest timestamp"
+
+
+def log_times(spark: SparkSession, path: str) -> DataFrame | None:
+    """The earliest and latest message of each folder ``batch_id=<id>`` of a Parquet log;
+    None for a log without such folders.
+
+    They are kept in ``<path>/_times``, which readers of the log pass over.  A call adds the
+    folders that were written, or written again, since the last one, reading only their times.
+    """
+    written = {int(name[9:]): time for name, time in subfolder_times(spark, path).items() if name.startswith("batch_id=") and name[9:].isdigit()}
+    if not written:
+        return None
+    known = spark.read.schema(TIMES).parquet(f"{path}/_times") if is_folder(spark, f"{path}/_times") else spark.createDataFrame([], TIMES)
+    current = spark.createDataFrame(list(written.items()), "batch_id long, written long")
+    new = current.join(known, ["batch_id", "written"], "left_anti").collect()
+    if new:
+        rows = spark.read.option("basePath", path).parquet(*(f"{path}/batch_id={r.batch_id}" for r in new))
+        times = rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest"))
+        times.join(current, "batch_id").select("batch_id", "written", "earliest", "latest").coalesce(1).write.mode("append").parquet(f"{path}/_times")
+    return spark.read.schema(TIMES).parquet(f"{path}/_times").join(current, ["batch_id", "written"], "left_semi")
 
 
 def write_messages(messages: DataFrame, path: str | None = None, fmt: str = "parquet",

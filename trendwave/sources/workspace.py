@@ -33,15 +33,26 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist yet).
+def subfolder_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """Sub-folders of ``path`` and when each was last changed, in epoch milliseconds (none
+    if it does not exist yet).
 
     A metadata call on the driver through the cluster's file system client.
     """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return {}
+    return {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(p) if s.isDirectory()}
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``."""
+    return list(subfolder_times(spark, path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
