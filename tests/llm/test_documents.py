@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendwave.llm.language_model import score_texts
 from trendwave.llm.near_duplicates import keep_one_of_each, near_duplicate_groups, similarity
-from trendwave.llm.packing import pack
+from trendwave.llm.packing import Packer, Piece, pack
 from trendwave.llm.personal_data import find_personal_data, mask_personal_data
 from trendwave.llm.quality_rules import MEASURES, POLICIES, ablation, add_ledger, fit_word_weights, keep_good, mask
 from trendwave.llm.repeated_text import remove_repeated_text
@@ -211,7 +211,32 @@ def test_packed_pieces_rebuild_every_document(docs, texts, tokenizer_path):
         for offset, length in sorted(parts):
             assert offset == used
             used += length
-        assert used <= 4096 and used & (used - 1) == 0
+        assert used <= 4096
+    # Whole documents, but for the long ones and a few that fill gaps; no scraps, and little padding.
+    tokens = {i: sum(len(p) // 4 for _, p in parts) for i, parts in pieces.items()}
+    assert sum(len(parts) > 1 for i, parts in pieces.items() if tokens[i] <= 4096) <= len(tokens) // 8
+    assert all(len(p) >= 4 * 64 for i, parts in pieces.items() if len(parts) > 1 for _, p in parts)
+
+
+def test_sequences_are_nearly_full():
+    # Made-up lengths: many short documents, some of about half a sequence, some longer than one.
+    rng, packer, sequences = random.Random(9), Packer(4096, 64), []
+    lengths = [int(rng.lognormvariate(6, 1.2)) + 1 for _ in range(5000)] + [2049] * 50 + [1] * 100 + [20_000] * 5
+    for i, n in enumerate(lengths):
+        packer.add(Piece(i, np.zeros(n, "<u4"), 0, n))
+        if i % 500 == 0:
+            sequences += packer.full()
+    sequences += packer.rest()
+    found = defaultdict(list)
+    for sequence in sequences:
+        assert sum(map(len, sequence)) <= 4096
+        for piece in sequence:
+            found[piece.key].append((piece.start, piece.end))
+    for i, n in enumerate(lengths):
+        ends = [0, *(end for _, end in sorted(found[i]))]
+        assert [start for start, _ in sorted(found[i])] == ends[:-1] and ends[-1] == n
+    assert sum(lengths) > 0.99 * 4096 * len(sequences)
+    assert sum(len(found[i]) > 1 for i, n in enumerate(lengths) if n <= 4096) < 0.12 * len(lengths)
 
 
 def test_empty_tables(docs, tokenizer_path):

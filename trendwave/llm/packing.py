@@ -1,19 +1,19 @@
 """Pack tokenised documents into fixed-length training sequences.
 
-Harmonic packing: piece lengths fall into classes of ``capacity / k`` tokens, and
-a sequence of class ``k`` holds exactly ``k`` pieces.  Here ``k`` runs over the
-powers of two, and a document is cut into pieces of exactly those lengths
-(largest first), so a full sequence has no padding.  Every task fills its own
-sequences without talking to others; there is no shuffle.  What a task has left
-of a class at its end goes into shorter sequences whose length is again a power
-of two, so they need no padding either.
+Harmonic packing: documents fall into classes by how many of their length fit a sequence,
+and a sequence of class ``k`` takes exactly ``k`` whole documents.  The gap that they leave
+is filled from documents that are longer than a sequence and must be cut anyway, or else by
+cutting the largest one that waits.  Small gaps stay, so that no document is cut into scraps.
+Every task fills its own sequences without talking to others; there is no shuffle.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from unicodedata import is_normalized
 
 import numpy as np
@@ -29,6 +29,10 @@ from trendwave.sources import read_table
 
 CAPACITY = 4096
 END_ID = 2
+#: Ids of the smallest piece that a document is cut into, and the largest gap that stays.
+LEAST = 64
+#: Classes of documents; those that would fit a sequence more often are in the last one.
+CLASSES = 64
 #: Distinct parts of words whose ids a worker process remembers before it starts afresh.
 REMEMBERED_PARTS = 1 << 20
 
@@ -104,24 +108,92 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def cut(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut each length into full capacities and then falling powers of two:
-    the index of the length, the start and the size of every piece."""
-    powers = capacity >> np.arange(1, capacity.bit_length())
-    rest = (lengths % capacity)[:, None] & powers
-    sizes = np.concatenate([np.repeat(capacity, (lengths // capacity).sum()), rest[rest > 0]])
-    owner = np.concatenate([np.repeat(np.arange(len(lengths)), lengths // capacity), np.nonzero(rest)[0]])
-    order = np.argsort(owner, kind="stable")
-    owner, sizes = owner[order], sizes[order]
-    ends = np.cumsum(sizes)
-    return owner, ends - sizes - (np.cumsum(lengths) - lengths)[owner], sizes
+@dataclass(slots=True)
+class Piece:
+    """Part of a document's ids: all of them, unless they don't fit a sequence or fill a gap."""
+    key: object
+    ids: np.ndarray
+    start: int
+    end: int
+
+    def __len__(self) -> int:
+        return self.end - self.start
+
+
+class Packer:
+    """Sequences of whole documents in harmonic classes, with the gaps filled from few cut ones.
+
+    Its memory is bounded: a class waits for fewer pieces than fill a sequence.
+    """
+
+    def __init__(self, capacity: int, least: int):
+        self.capacity, self.least = capacity, min(least, capacity)
+        self.classes: dict[int, list[Piece]] = defaultdict(list)
+        self.long: list[Piece] = []  # documents that no sequence can hold
+
+    def add(self, piece: Piece) -> None:
+        if len(piece) > self.capacity:
+            self.long.append(piece)
+        else:
+            self.classes[min(self.capacity // len(piece), CLASSES)].append(piece)
+
+    def _cut(self, piece: Piece, room: int) -> list[Piece]:
+        """``piece`` in two, the first for ``room``; neither is a scrap.  One if that can't be."""
+        size = min(room, len(piece) - self.least)
+        if size < self.least:
+            return [piece]
+        middle = piece.start + size
+        return [Piece(piece.key, piece.ids, piece.start, middle), Piece(piece.key, piece.ids, middle, piece.end)]
+
+    def _filled(self, sequence: list[Piece]) -> list[Piece]:
+        """``sequence`` with its gap filled from a long document, or else from the largest one waiting."""
+        room = self.capacity - sum(map(len, sequence))
+        while room >= self.least:
+            held = self.long or self.classes[min((k for k, v in self.classes.items() if v), default=1)]
+            if not held:
+                break
+            piece = held.pop()
+            if len(piece) > room:
+                piece, *rest = self._cut(piece, room)
+                if not rest:
+                    held.append(piece)
+                    break
+                self.add(rest[0])
+            sequence.append(piece)
+            room -= len(piece)
+        return sequence
+
+    def full(self) -> Iterator[list[Piece]]:
+        """All sequences that can be filled now, those of small documents first."""
+        for k in range(CLASSES, 0, -1):
+            while len(self.classes[k]) >= k:
+                held = self.classes[k]
+                taken, held[-k:] = held[-k:], []
+                yield self._filled(taken)
+        while self.long:
+            first, *rest = self._cut(self.long.pop(), self.capacity)
+            for piece in rest:
+                self.add(piece)
+            yield [first]
+
+    def rest(self) -> Iterator[list[Piece]]:
+        """Sequences of what still waits at the end, the largest first; only the last has much padding."""
+        yield from self.full()
+        while any(self.classes.values()):
+            sequence, room = [], self.capacity
+            for k in sorted(self.classes):
+                held = self.classes[k]
+                while held and len(held[-1]) <= room:
+                    sequence.append(held.pop())
+                    room -= len(sequence[-1])
+            yield self._filled(sequence)
 
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
-         capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+         capacity: int = CAPACITY, end_id: int = END_ID, least: int = LEAST) -> DataFrame:
     """Pieces of all documents with their place in a training sequence.
 
     Returns ``key``, ``start`` and ``length`` (the piece within its document's
@@ -129,52 +201,40 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
     id), ``sequence_id`` and ``offset`` (the piece within its sequence).  A null
     or empty text has the end id alone.  Repeated rows and keys are packed as
     they come, a null key stays null, other columns are not read, and an empty
-    table gives an empty result.  ``capacity`` must be a power of two.
+    table gives an empty result.  No cut leaves a piece of under ``least`` ids, so a
+    sequence may stay that many short of ``capacity``; each task's last one may stay shorter.
     """
-    if capacity < 1 or capacity & (capacity - 1):
-        raise ValueError("capacity must be a power of two")
     kind = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path)
-        next_id = TaskContext.get().partitionId() << 40
-        waiting: dict[int, pa.Table] = {}  # per piece length, fewer pieces than fill a sequence
+        encode, packer = word_encoder(tokenizer_path), Packer(capacity, least)
+        next_id, key_type = TaskContext.get().partitionId() << 40, None
 
-        def place(pieces: pa.Table, size: int, per_sequence: int) -> Iterator[pa.RecordBatch]:
+        def placed(sequences: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:
             nonlocal next_id
-            at = np.arange(pieces.num_rows)
-            placed = (pieces.append_column("sequence_id", pa.array(next_id + at // per_sequence))
-                      .append_column("offset", pa.array(at % per_sequence * size)))
-            next_id += -(-pieces.num_rows // per_sequence)
-            yield from placed.combine_chunks().to_batches()
+            rows, number, offset = [], [], []
+            for sequence in sequences:
+                at = 0
+                for piece in sequence:
+                    rows.append(piece)
+                    number.append(next_id)
+                    offset.append(at)
+                    at += len(piece)
+                next_id += 1
+            if rows:
+                yield pa.record_batch({
+                    "key": pa.array([p.key for p in rows], key_type), "start": pa.array([p.start for p in rows], pa.int64()),
+                    "length": pa.array([len(p) for p in rows], pa.int64()), "ids": pa.array([p.ids[p.start:p.end].tobytes() for p in rows], pa.binary()),
+                    "doc_tokens": pa.array([len(p.ids) for p in rows], pa.int64()), "sequence_id": pa.array(number, pa.int64()), "offset": pa.array(offset, pa.int64())})
 
         for part in text_slices(batches):
+            key_type = part.column("key").type
             ids, counts = encode(part.column("text"))
-            lengths = counts + 1
-            ends = np.cumsum(lengths)
-            whole = np.full(ends[-1], end_id, dtype="<u4")
-            whole[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
-            owner, start, size = cut(lengths, capacity)
-            bounds = np.concatenate([[0], np.cumsum(size)]).astype(np.int64) * 4
-            pieces = pa.table({
-                "key": part.column("key").take(pa.array(owner)), "start": start, "length": size,
-                "ids": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(whole)]).cast(pa.binary()),
-                "doc_tokens": lengths[owner]})
-            for length in np.unique(size).tolist():
-                own = pieces.filter(pa.array(size == length))
-                if length in waiting:
-                    own = pa.concat_tables([waiting.pop(length), own])
-                full = own.num_rows - own.num_rows % (capacity // length)
-                if full:
-                    yield from place(own.slice(0, full), length, capacity // length)
-                if full < own.num_rows:
-                    waiting[length] = own.slice(full).combine_chunks()
-        for length, own in sorted(waiting.items()):
-            at = 0
-            for power in range(own.num_rows.bit_length() - 1, -1, -1):
-                if own.num_rows >> power & 1:
-                    yield from place(own.slice(at, 1 << power), length, 1 << power)
-                    at += 1 << power
+            ends = np.cumsum(counts)
+            for name, low, high in zip(part.column("key").to_pylist(), ends - counts, ends, strict=True):
+                packer.add(Piece(name, np.append(ids[low:high], np.uint32(end_id)).astype("<u4"), 0, int(high - low) + 1))
+            yield from placed(packer.full())
+        yield from placed(packer.rest())
 
     return kind.mapInArrow(fill, f"key {kind.schema['key'].dataType.simpleString()}, {PIECES}").withColumnRenamed("key", key)
 
