@@ -263,3 +263,28 @@ def test_repeated_shingles_count_by_their_weight(spark):
     group = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     want = [similarity(sets[2 * pair], sets[2 * pair + 1]) >= 0.8 for pair in range(40)]
     assert [group[2 * pair] == group[2 * pair + 1] for pair in range(40)] == want and 0 < sum(want) < 40
+
+
+def test_base_spans_equal_plain_patterns(spark):
+    # Made-up texts of the signs that make up mail addresses, network addresses, cards and phone numbers.
+    rng = random.Random(12)
+    bits = ["@", ".", "-", " ", "+", "(", ")", "é", "a", "b.c", "x_y", "255", "256", "10.0.0.1", "4111 1111 1111 1111", "4242424242424242", "+49 30 1234567", "0", "7", "12", "\n", "DE89 3704 0044 0532 0130 00"]
+    texts = {i: "".join(rng.choices(bits, k=rng.randrange(60))) for i in range(1500)}
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    want = {i: {(m.start(), m.end(), kind) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, t) if valid(m[0])} for i, t in texts.items()}
+    rows = find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: {(s.start, s.end, s.kind) for s in r.personal if s.kind != "iban"} for r in rows} == want
+    assert min(sum(k == kind for spans in want.values() for *_, k in spans) for kind in kinds) > 20
+
+
+def test_masking_takes_the_first_of_overlapping_spans(spark):
+    # Made-up data, among many numbers that are none.
+    numbers = ", ".join(str(i) for i in range(10_000, 40_000))
+    docs = spark.createDataFrame([(1, f"call +49 30 1234567 or é@b.co, {numbers}, 4242424242424242"), (2, "a.10.0.0.1@b.co"), (3, "")], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked == {1: f"call [phone] or é@b.co, {numbers}, [card]", 2: "[email]", 3: ""}

@@ -8,6 +8,8 @@ handled where it is read, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,21 +76,46 @@ VALID = {
 }
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and in whatever loop it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's integers, all up to it combined (such as their sum).
+
+    An array that grows by one element at a time is copied each time.  This one grows in
+    blocks of about the square root of its length, so long arrays take no quadratic time.
+    """
+    none = F.array().cast("array<int>")
+
+    def within(block: Column) -> Column:
+        return F.aggregate(block, none, lambda done, x: F.concat(done, F.array(F.when(F.size(done) == 0, x).otherwise(combine(F.get(done, F.size(done) - 1), x)))))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.when(state["last"].isNull(), block).otherwise(F.transform(block, lambda x: combine(state["last"], x)))
+        return bound(moved, lambda m: F.struct(F.element_at(m, -1).alias("last"), F.concat(state["all"], F.array(m)).alias("all")))
+
+    def whole(v: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(v))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.size(v) - 1, size), lambda at: within(F.slice(v, at + 1, size)))
+        start = F.struct(F.lit(None).cast("int").alias("last"), F.array().cast("array<array<int>>").alias("all"))
+        return F.when(F.size(v) == 0, none).otherwise(F.flatten(F.aggregate(blocks, start, join)["all"]))
+
+    return bound(values, whole)
+
+
 def _spans(text: Column, found: Column, kind: str) -> Column:
     """Confirmed spans of one kind.  The pieces between the matches give their places."""
     pieces = F.split(text, PATTERNS[kind], -1)
-    pairs = F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda m, p: F.struct(m.alias("match"), F.char_length(p).alias("gap")))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<match: string, start: int, end: int>>").alias("all"))
-
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["end"] + pair["gap"]
-        end = begin + F.char_length(pair["match"])
-        return F.struct((begin + TAKEN[kind] if kind in TAKEN else end).alias("end"), F.concat(state["all"], F.array(F.struct(pair["match"].alias("match"), begin.alias("start"), end.alias("end")))).alias("all"))
-
-    valid = F.filter(F.aggregate(pairs, start, add)["all"], lambda s: VALID[kind](s["match"]))
+    taken = lambda m: F.lit(TAKEN[kind]) if kind in TAKEN else F.char_length(m)
+    ends = running(F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda m, p: F.char_length(p) + taken(m)), lambda a, b: a + b)
+    placed = F.zip_with(found, ends, lambda m, end: F.struct(m.alias("match"), (end - taken(m)).alias("start"), (end - taken(m) + F.char_length(m)).alias("end")))
+    valid = F.filter(placed, lambda s: VALID[kind](s["match"]))
     if kind in TAKEN:
+        none = F.array().cast("array<struct<match: string, start: int, end: int>>")
         apart = lambda kept, s: F.coalesce(F.get(kept, F.size(kept) - 1)["end"] <= s["start"], F.lit(True))
-        valid = F.aggregate(valid, start["all"], lambda kept, s: F.when(apart(kept, s), F.concat(kept, F.array(s))).otherwise(kept))
+        valid = F.aggregate(valid, none, lambda kept, s: F.when(apart(kept, s), F.concat(kept, F.array(s))).otherwise(kept))
 
     def scored(s: Column) -> Column:
         near = F.substr(text, F.greatest(s["start"] - NEARBY + 1, F.lit(1)), F.least(s["start"], F.lit(NEARBY)))
@@ -120,12 +147,11 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in brackets,
     such as ``[email]``.  Of overlapping spans the first gives the name."""
     body = F.coalesce(F.col(text), F.lit(""))
-
-    def add(state: Column, s: Column) -> Column:
-        new = F.concat(state["text"], F.substr(body, state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]"))
-        return F.struct(F.when(s["start"] >= state["at"], new).otherwise(state["text"]).alias("text"), F.greatest(s["end"], state["at"]).alias("at"))
-
-    masked = F.aggregate("personal", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), add, lambda s: F.concat(s["text"], F.substr(body, s["at"] + 1)))
+    covered = running(F.transform("personal", lambda s: s["end"]), F.greatest)
+    # What lies before each span that starts beyond all earlier ones, and its name.
+    before = F.zip_with("personal", F.concat(F.array(F.lit(0)), covered), lambda s, at: F.when(
+        s["start"] >= at, F.concat(F.substr(body, at + 1, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))))
+    masked = F.concat(F.array_join(before, ""), F.substr(body, F.array_max(F.transform("personal", lambda s: s["end"])) + 1))
     found = find_personal_data(docs, text)
     return found.withColumn(text, F.when(F.size("personal") > 0, masked).otherwise(F.col(text))).select(*(F.col(f"`{c}`") for c in docs.columns if c != "personal"))
 
