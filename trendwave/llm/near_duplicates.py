@@ -35,7 +35,9 @@ BANDS, ROWS = 24, 6
 #: Least similarity of a link, and the standard error of its estimate there.
 SIMILARITY, ERROR = 0.8, 0.025
 #: Texts of one bucket, and bytes of whole texts, that a task compares at once.
-BUCKET_PART, PART_BYTES = 4096, 16 << 20
+BUCKET_PART, PART_BYTES = 4096, 8 << 20
+#: Bytes of text whose words are looked at together.
+SLICE_BYTES = 1 << 20
 #: Texts of a part through which the parts of a split bucket are connected.
 HUBS = 8
 
@@ -61,16 +63,21 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     return signature.reshape(n, registers)
 
 
+def _weighted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, sorted by text: hashes, texts and how often each occurs."""
+    found, owner = shingles(*word_hashes(texts), WIDTH)
+    order = np.lexsort((found, owner))
+    found, owner = found[order], owner[order]
+    new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])[:len(found)])
+    return found[new], owner[new], np.diff(np.append(new, len(found)))
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, max_bytes=2 * SLICE_BYTES):
         texts = part.column("text")
-        words, counts = word_hashes(texts)
-        found, owner = shingles(words, counts, WIDTH)
-        order = np.lexsort((found, owner))
-        found, owner = found[order], owner[order]
-        new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])[:len(found)])
-        weights = np.diff(np.append(new, len(found))).astype(float)
-        signature = prob_min_hash(found[new], weights, owner[new], part.num_rows)
+        found, owner, weights = _weighted(texts)
+        counts = np.bincount(owner, minlength=part.num_rows)  # 0 for texts without words
+        signature = prob_min_hash(found, weights.astype(float), owner, part.num_rows)
         band = np.zeros((part.num_rows, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
             band = mixed(band * np.uint64(0x9E3779B97F4A7C15) + signature[:, k:BANDS * ROWS:ROWS])
@@ -99,14 +106,20 @@ class _Exact:
     """The shingles of a group's texts, to compare one of them with many."""
 
     def __init__(self, texts: pa.Array):
-        found, owner = shingles(*word_hashes(texts), WIDTH)
-        code = np.unique(found, return_inverse=True)[1] if len(found) else np.zeros(0, np.int64)
-        pairs, self.weights = np.unique(owner * (len(found) + 1) + code, return_counts=True)
-        owner, self.codes = np.divmod(pairs, len(found) + 1)
+        hashes, owners, weights, first = [], [], [], 0
+        for part in text_slices([pa.record_batch([texts], names=["text"])], max_bytes=SLICE_BYTES):
+            found, owner, times = _weighted(part.column("text"))
+            hashes.append(found)
+            owners.append(owner + first)
+            weights.append(times)
+            first += part.num_rows
+        owner, self.weights = np.concatenate(owners), np.concatenate(weights)
+        known, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.codes = codes.astype(np.int32)
         self.starts = np.searchsorted(owner, np.arange(len(texts)))
         self.sizes = np.searchsorted(owner, np.arange(len(texts)), side="right") - self.starts
         self.repeats = np.bincount(owner, weights=self.weights > 1, minlength=len(texts)) > 0
-        self.marked = np.zeros(len(found) + 1, bool)
+        self.marked = np.zeros(len(known), bool)
 
     def _multiset(self, i: int) -> np.ndarray:
         part = slice(self.starts[i], self.starts[i] + self.sizes[i])
