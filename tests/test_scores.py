@@ -3,6 +3,8 @@ DuckDB fold and against the sequential step rule."""
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def test_closed_form_equals_fold(spark, sf01):
     assert_same_rows(spark_rows(closed, hist.columns), spark_rows(hist), 1e-12)
 
 
-def test_fold_overflow_stays_infinite():
+def test_fold_overflow_is_infinite_until_it_is_nan():
     steps = [(0, 1, 20_000_000, None), (1, 1, 10_000, None), (2, 1, 10_000_000, None),
              (3, 1, 30_000_000, None), (4, 1, 30_005_000, None)]
     states = [s for _, s in fold_batches(steps, ZERO_STATE)]
@@ -92,9 +94,9 @@ def test_fold_overflow_stays_infinite():
     assert states[1][1] == float("inf")
     # ... which a later batch 999 periods ahead keeps infinite,
     assert states[2][1] == float("inf")
-    # and so does one 2000 periods ahead, whose factor underflows to 0.
-    assert states[3][1] == float("inf")
-    assert states[4][1] == float("inf")
+    # until one 2000 periods ahead, whose factor underflows to 0, makes it NaN for good.
+    assert math.isnan(states[3][1])
+    assert math.isnan(states[4][1])
     # The first batch of a key decays a zero score: zero, whatever the factor.
     assert [s for _, s in fold_batches([(0, 2, -10**12, None)], ZERO_STATE)][0][1] == 1.0
 
