@@ -183,7 +183,7 @@ def test_scores_equal_relational_definition(docs, texts, order):
         counts.update((a,) for a in w)
         for size in range(2, longest + 1):
             counts.update(tuple(w[i:i + size]) for i in range(len(w) - size + 1))
-    for row in (score_texts(docs, order=order) if order else score_texts(docs)).collect():
+    for row in (score_texts(docs, order=order, chunk_bytes=10_000) if order else score_texts(docs)).collect():
         want, w = 0.0, words[row.doc_id]
         for i, word in enumerate(w):
             most = min(i + 1, longest)
