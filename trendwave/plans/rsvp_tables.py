@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trendwave.defaults import ALPHA, PERIOD_MS
 from trendwave.functions.scalars import batch_of, is_accepted
 from trendwave.operators import approx, reports, rsvp_state, scoring, trending
+from trendwave.operators.backtest import backtest_periods
 from trendwave.operators.prepare import project_rsvps, scoring_input
 from trendwave.sources.tables import read_table
 
@@ -140,6 +141,12 @@ def trending_topics_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     return trending.top_per_group(peaks, "hour", 10, "topic", "peak_score", keep=("rsvps",))
 
 
+def decay_period_backtest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How well scores with a period of ten seconds, a minute, ten minutes and an hour
+    foretell the ten events with the most yes answers in the next hour."""
+    return backtest_periods(scoring_input(_rsvps(spark, table_dir)), (PERIOD_MS, 60_000, 600_000, HOUR_MS))
+
+
 def event_scores_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every event's final score decayed to the latest ``last_mtime`` of all events."""
     return trending.scores_as_of(event_decayed_scores(spark, table_dir))
