@@ -27,7 +27,7 @@ def backtest_periods(rows: DataFrame, periods_ms: tuple[int, ...], key: str = "e
     must divide an hour, so no batch reaches over a forecast.  An hour is tested if it has
     rows and earlier ones exist; without any, all counts are 0 and the rate is null.
 
-    The rows are counted once, per key and shortest common batch; every period starts
+    The rows are counted once, per key and shortest common batch, and stored; every period starts
     from those counts.  A key's score is carried to each later hour with rows until
     the key changes, and each task passes on only its ``k`` best keys of an hour.
     """
@@ -38,10 +38,10 @@ def backtest_periods(rows: DataFrame, periods_ms: tuple[int, ...], key: str = "e
     active = counts.groupBy(key, hour).agg(F.sum("n").alias("n"))
     # One row per hour that has rows, numbered from 1, so long gaps between hours cost nothing.
     hours = active.select("hour").distinct().select(
-        "hour", F.row_number().over(Window.orderBy("hour")).alias("at"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last"))
+        "hour", F.row_number().over(Window.orderBy("hour")).alias("at"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last")).checkpoint()
     outcomes = top_per_group(active, "hour", k, key, "n").join(hours, "hour").where("at > 1").select("at", key)
     until = F.coalesce(F.lead("at").over(Window.partitionBy(key).orderBy("at")), "last")
-    spans = active.join(hours, "hour").select(key, "hour", "at", until.alias("until")).where("at < until")
+    spans = active.join(hours, "hour").select(key, "hour", "at", until.alias("until")).where("at < until").checkpoint()
 
     def scores(period: int) -> DataFrame:
         summary = counts.groupBy(key, batch_of("last_mtime", period).alias("batch")).agg(
