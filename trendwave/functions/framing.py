@@ -22,6 +22,8 @@ import pyarrow as pa
 _SIGNIFICANT = re.compile(rb'[{}"\\]')
 _ESCAPED = re.compile(rb"\\.", re.DOTALL)
 _OPEN, _CLOSE, _QUOTE, _BACKSLASH = 0x7B, 0x7D, 0x22, 0x5C
+#: Bytes of objects that are passed on at once; those of one payload stay together.
+SLICE_BYTES = 4 << 20
 
 
 def pieces(data: bytes, depth: int = 0, in_string: bool = False) -> Iterator[tuple[int, int, bool, bool]]:
@@ -75,22 +77,31 @@ def balance(data: bytes) -> tuple[bool, int, int]:
 
 
 def split_batches(payload_col: str, keep: list[str]):
-    """``mapInArrow`` function: one output row per object of each payload."""
+    """``mapInArrow`` function: one output row per object of each payload.
+
+    Objects are passed on as they are found, so a task holds few of them, however many
+    payloads come in a batch.
+    """
+    def rows(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        index, numbers, objects, complete = zip(*found, strict=True)
+        take = pa.array(index, pa.int64())
+        cols = [batch.column(c).take(take) for c in keep]
+        cols += [pa.array(numbers, pa.int32()), pa.array(objects, pa.binary()),
+                 pa.array(complete, pa.bool_())]
+        return pa.RecordBatch.from_arrays(cols, names=keep + ["object_no", "object", "complete"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads = batch.column(payload_col).to_pylist()
-            index, numbers, objects, complete = [], [], [], []
-            for i, p in enumerate(payloads):
+            found, size = [], 0
+            for i, payload in enumerate(batch.column(payload_col)):
+                p = payload.as_py()
                 if p is None:
                     continue
-                for j, (obj, done) in enumerate(split_objects(p)):
-                    index.append(i)
-                    numbers.append(j)
-                    objects.append(obj)
-                    complete.append(done)
-            take = pa.array(index, pa.int64())
-            cols = [batch.column(c).take(take) for c in keep]
-            cols += [pa.array(numbers, pa.int32()), pa.array(objects, pa.binary()),
-                     pa.array(complete, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["object_no", "object", "complete"])
+                found += [(i, j, *split) for j, split in enumerate(split_objects(p))]
+                size += len(p)
+                if found and size >= SLICE_BYTES:
+                    yield rows(batch, found)
+                    found, size = [], 0
+            if found:
+                yield rows(batch, found)
     return run
