@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 #: Columns of a summary after its key: the batch, rows, latest time, then the first
 #: row's time, whether it has a tie-breaking id, that id and its topic list.
 COLUMNS = ("batch", "n", "latest", "first", "has_tie", "tie", "topics")
-#: Rows that a task gathers before it reduces them again.
-GATHERED = 100_000
+#: Rows that a task gathers before it reduces them.
+GATHERED = 50_000
 
 
 def as_summaries(rows: DataFrame, key: str, batch: str, time: str, tie: str, topics: str | None) -> DataFrame:
@@ -69,17 +69,24 @@ def reduced(rows: pa.Table, key: str) -> pa.Table:
 
 
 def reduce_task(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``mapInArrow`` function: one summary for each key and batch in a task's input."""
+    """``mapInArrow`` function: few summaries for each key and batch in a task's input.
+
+    Where keys and batches repeat, there is one for each.  Where most rows have their own,
+    what was gathered is passed on, so a task never holds more than ``GATHERED`` rows or so.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        size = floor = 0
+        size = 0
         for batch in batches:
             if batch.num_rows:
                 held.append(reduced(pa.Table.from_batches([batch]), key))
                 size += held[-1].num_rows
-            if size > 2 * floor + GATHERED:
+            if size > GATHERED:
                 held = [reduced(pa.concat_tables(held), key)]
-                size = floor = held[0].num_rows
+                size = held[0].num_rows
+                if size > GATHERED // 2:
+                    yield from held[0].to_batches()
+                    held, size = [], 0
         if held:
             yield from reduced(pa.concat_tables(held), key).to_batches()
     return run
