@@ -28,8 +28,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -85,7 +84,7 @@ class DecayedScoreProcessor(StatefulProcessor):
             raise ValueError(f"unknown mode {mode!r}; use 'all' or 'first'")
         self.rule = period_ms, alpha, late
         self.mode = mode
-        self.columns = [key, "batch"] + STATE_SCHEMA.names
+        self.row = Row(key, "batch", *STATE_SCHEMA.names)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.latest = handle.getValueState("latest", "block long")
@@ -100,17 +99,16 @@ class DecayedScoreProcessor(StatefulProcessor):
         n, latest, first, _, _, topics = summary
         return step(state, *((n, latest) if self.mode == "all" else (1, first)), topics, *self.rule)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         new: dict[int, dict[int, tuple]] = {}
-        for part in rows:
-            for b, *numbers, topics in zip(*(part[c].tolist() for c in COLUMNS), strict=True):
-                summary = (*numbers, None if topics is None else list(topics))
-                found = new.setdefault(b // BLOCK, {})
-                found[b] = combine(found[b], summary) if b in found else summary
+        for row in rows:
+            b, *summary = (row[c] for c in COLUMNS)
+            found = new.setdefault(b // BLOCK, {})
+            found[b] = combine(found[b], tuple(summary)) if b in found else tuple(summary)
         if not new:
             return
         start, later = min(new), []
-        latest = at = self.latest.get()[0] if self.latest.exists() else None
+        latest = at = (self.latest.get() or (None,))[0]
         while at is not None and at > start:
             later.append(at)
             at = self._block(at)[0]
@@ -128,20 +126,18 @@ class DecayedScoreProcessor(StatefulProcessor):
                     previous, state = before, own
             for b, summary in new.get(number, {}).items():
                 summaries[b] = combine(summaries[b], summary) if b in summaries else summary
-            ordered, held, changed = sorted(summaries), state, []
+            ordered, held = sorted(summaries), state
             for b in ordered:
                 state = self._after(state, summaries[b])
                 if b >= since:
-                    changed.append((key[0], b, *state))
+                    yield self.row(key[0], b, *state)
             self.blocks.updateValue((number,), (previous, *held[1:], json.dumps([(b, *summaries[b]) for b in ordered])))
             previous = number
-            yield pd.DataFrame(changed, columns=self.columns)
         if previous != latest:
             self.latest.update((previous,))
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.blocks.updateValue((SEED,), (None, float(row["score"]), int(row["last_mtime"]), int(row["rsvp_count"]), "[]"))
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.blocks.updateValue((SEED,), (None, *(initialState[c] for c in STATE_SCHEMA.names[1:]), "[]"))
         self.latest.update((SEED,))
 
     def close(self) -> None:
@@ -164,10 +160,8 @@ def decayed_scores_stream(rows: DataFrame, key: str = "event_id", batch: str = "
     """
     use_rocksdb_state(rows.sparkSession)
     initial = None if seed is None else seed.select(key, *STATE_SCHEMA.names[1:]).groupBy(key)
-    changelog = summarised(rows, key, batch, time, tie, topics).groupBy(key).transformWithStateInPandas(
+    return summarised(rows, key, batch, time, tie, topics).groupBy(key).transformWithState(
         DecayedScoreProcessor(key, period_ms, alpha, late, mode), changelog_schema(rows.schema[key]), "Append", "None", initialState=initial)
-    # A score is never null, but NaN comes back from pandas as null.
-    return changelog.withColumn("score", F.coalesce("score", F.lit(float("nan"))))
 
 
 def trend_stream(decoded: DataFrame, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
