@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows, spark_rows
+from trendwave.functions import pair_counts
 from trendwave.operators.discovery import hottest_nearby, related
 from trendwave.plans import discovery as D
 
@@ -37,6 +41,23 @@ def test_related_counts_members_once(spark):
     assert sorted(map(tuple, got.collect())) == [("a", 1, "c", 2, 1.0), ("b", 1, "a", 1, 1 / 3), ("c", 1, "a", 2, 1.0)]
 
 
+def test_pairs_of_many_sets_are_counted_before_they_are_passed_on(monkeypatch):
+    # Made-up sets over few items: the pairs passed on don't grow with the sets.
+    rng = random.Random(2)
+    sets = [(sorted(rng.sample("abcdefgh", rng.randrange(1, 8))), rng.randrange(1, 4)) for _ in range(3000)]
+    want = Counter()
+    for items, members in sets:
+        want.update(dict.fromkeys(itertools.combinations(items, 2), members))
+    batches = [pa.record_batch({"items": [s[0] for s in part], "members": [s[1] for s in part]}) for part in itertools.batched(sets, 500)]
+    for gathered, most in ((1 << 20, 1), (4000, 4)):
+        monkeypatch.setattr(pair_counts, "GATHERED", gathered)
+        rows = [tuple(r.values()) for b in pair_counts.count_pairs(iter(batches)) for r in b.to_pylist()]
+        got = Counter()
+        for item, other, shared in rows:
+            got[item, other] += shared
+        assert got == want and len(rows) <= most * 28
+
+
 def _km(a, b):
     (la, oa), (lb, ob) = (tuple(map(math.radians, p)) for p in (a, b))
     return 2 * 6371 * math.asin(math.sqrt(math.sin((la - lb) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((oa - ob) / 2) ** 2))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendwave.functions.pair_counts import count_pairs
+from trendwave.sources.tables import use_small_batches
 from trendwave.sources.workspace import new_folder
 
 EARTH_KM = 6371.0
@@ -20,16 +22,17 @@ def related(audience: DataFrame, item: str, member: str, k: int = 5) -> DataFram
     to the greater ``shared``, then to the name.  Items without a shared member aren't listed.
 
     Many members follow exactly the same items.  They are counted as one set with a weight
-    before pairs are formed, so the pairs grow with the distinct sets, and they are summed
-    before they are shuffled.
+    before pairs are formed, so the pairs grow with the distinct sets.  The sets are dealt
+    over all cores, since their pairs are far more work than their bytes suggest, and each
+    task counts the pairs of many sets before it passes them on.
     """
     rows = audience.select(F.col(item).alias("item"), F.col(member).alias("member")).where("item IS NOT NULL AND member IS NOT NULL")
     sets = rows.groupBy("member").agg(F.sort_array(F.collect_set("item")).alias("items")).groupBy("items").agg(F.count("*").alias("members"))
-    # Each set is written out from one side first, so a long set never holds all its pairs at once.
-    one = sets.select("members", F.posexplode("items").alias("place", "item"), "items")
-    sizes = one.groupBy("item").agg(F.sum("members").alias("size"))
-    rest = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = one.select("members", "item", F.explode(rest).alias("other")).groupBy("item", "other").agg(F.sum("members").alias("shared"))
+    sizes = sets.select("members", F.explode("items").alias("item")).groupBy("item").agg(F.sum("members").alias("size"))
+    use_small_batches(audience.sparkSession)
+    dealt = sets.repartition(audience.sparkSession.sparkContext.defaultParallelism)
+    kind = rows.schema["item"].dataType.simpleString()
+    pairs = dealt.mapInArrow(count_pairs, f"item {kind}, other {kind}, shared long").groupBy("item", "other").agg(F.sum("shared").alias("shared"))
     both = pairs.unionByName(pairs.select(F.col("other").alias("item"), F.col("item").alias("other"), "shared"))
     known = both.join(sizes, "item").join(sizes.select(F.col("item").alias("other"), F.col("size").alias("other_size")), "other")
     scored = known.withColumn("overlap", F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared")))
