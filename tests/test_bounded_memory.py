@@ -25,3 +25,12 @@ def test_workers_get_batches_bounded_by_bytes(spark):
     sizes = spread(wide.coalesce(1)).coalesce(1).mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
     found = [r.size for r in sizes.collect()]
     assert sum(found) > 3 * BATCH_BYTES and max(found) < 1.1 * BATCH_BYTES
+
+
+def test_a_worker_holds_few_megabytes_of_a_large_feed(spark):
+    chunks = spark.range(200).select("id", F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), 100_000), F.lit('"}')).cast("binary").alias("payload"))
+    given = spread(chunks.coalesce(1)).coalesce(1).mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r.size for r in given.collect()) < 3_000_000
+    payload = b'{"a": "' + b"x" * 100_000 + b'"}'
+    framed = framing.split_batches("payload", [])(iter([pa.record_batch({"payload": [payload] * 80})]))
+    assert max(part.nbytes for part in framed) < 2_000_000

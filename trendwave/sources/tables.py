@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Bytes of rows that a Python worker gets at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
