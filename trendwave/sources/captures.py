@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendwave.functions.framing import balance, pieces
+from trendwave.sources.tables import use_small_batches
 
 #: Bytes of a piece, about; a single brace-free run may be longer.
 PIECE_BYTES = 1 << 20
@@ -65,6 +66,7 @@ def _in_pieces(piece_bytes: int):
 
 def store_pieces(parts: DataFrame, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Write the bytes that :func:`read_captures` gave in pieces to ``path``, and read them back."""
+    use_small_batches(parts.sparkSession)
     parts.mapInArrow(_in_pieces(piece_bytes), PIECES).write.mode("overwrite").parquet(path)
     return parts.sparkSession.read.schema(PIECES).parquet(path)
 
