@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from trendwave.functions import avro
-from trendwave.functions.batch_summaries import summarised
+from trendwave.functions.batch_summaries import COLUMNS, listed_summaries, summarised
 from trendwave.functions.decay_fold import ZERO_STATE, fold_batches
 from trendwave.operators import scoring, trending
 from trendwave.operators.prepare import as_epoch_ms
@@ -130,6 +130,14 @@ def test_tasks_pass_on_one_row_per_key_and_batch(spark):
     assert passed.count() == 12 and passed.agg(F.sum("n")).first()[0] == 5000
 
 
+def test_summaries_of_a_key_reach_its_state_in_one_row_per_task(spark):
+    rows = spark.createDataFrame([(k, i % 50, i, i, ["t", None]) for i in range(1000) for k in ("hot", None)], ROWS).repartition(4)
+    passed = listed_summaries(rows, "event_id", "batch", "mtime", "rsvp_id", "topic_name").collect()
+    assert sorted(str(r.event_id) for r in passed) == ["None"] * 4 + ["hot"] * 4
+    assert all(len(r[c]) == len(r.batch) == len(set(r.batch)) for r in passed for c in COLUMNS)
+    assert sum(sum(r.n) for r in passed) == 2000
+
+
 def test_stream_resumes_from_checkpoint(spark):
     root = new_folder(spark, "test-resume")
     for part in PARTS:
@@ -247,6 +255,16 @@ def test_live_ranking_by_shared_time_keeps_all_contenders(spark):
     assert_same_rows(spark_rows(spark.read.parquet(f"{root}/live/ranking")), spark_rows(want))
 
 
+def test_latest_rows_of_a_bucket_are_written_as_one_file(spark):
+    root = new_folder(spark, "test-live-files")
+    parts = [[(f"k{i}", b, b * 10_000, i, None) for i in range(200)] for b in (10, 11)]
+    _land(spark, parts, ROWS, f"{root}/in")
+    changelog = scores.decayed_scores_stream(_read(spark, f"{root}/in", ROWS))
+    run_to_end(live.live_top_k(changelog, f"{root}/live", f"{root}/ck", k=2, trigger=DRAIN, buckets=3))
+    folders = [f.rsplit("/", 1)[0] for f in spark.read.parquet(f"{root}/live/latest").inputFiles()]
+    assert len(folders) == len(set(folders)) == 6
+
+
 def test_trend_job_quarantines_undecodable(spark):
     root = new_folder(spark, "test-trend-job")
     encoded = log.encode_avro(as_epoch_ms(spark.createDataFrame(

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Columns of a summary after its key: the batch, rows, latest time, then the first
 #: row's time, whether it has a tie-breaking id, that id and its topic list.
@@ -68,6 +69,25 @@ def reduced(rows: pa.Table, key: str) -> pa.Table:
     return out
 
 
+def listed(rows: pa.Table, key: str) -> pa.Table:
+    """One row for each key of ``rows``, with the columns of its summaries as lists of equal length."""
+    code = rows.column(key).combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    order = np.argsort(code, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(code[order]) != 0]))
+    ordered, bounds = rows.take(pa.array(order)), pa.array(np.append(starts, len(order)), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, ordered.column(c).combine_chunks()) for c in COLUMNS]
+    return pa.table([ordered.column(key).take(pa.array(starts)), *lists], names=[key, *COLUMNS])
+
+
+def list_task(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` function: as :func:`reduce_task`, with the summaries of a key in one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in reduce_task(key)(batches):
+            if batch.num_rows:
+                yield from listed(pa.Table.from_batches([batch]), key).to_batches()
+    return run
+
+
 def reduce_task(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``mapInArrow`` function: few summaries for each key and batch in a task's input.
 
@@ -100,3 +120,11 @@ def summarised(rows: DataFrame, key: str, batch: str, time: str, tie: str, topic
     """
     staged = as_summaries(rows, key, batch, time, tie, topics)
     return staged.mapInArrow(reduce_task(key), staged.schema)
+
+
+def listed_summaries(rows: DataFrame, key: str, batch: str, time: str, tie: str, topics: str | None) -> DataFrame:
+    """:func:`summarised` rows with the summaries of a key in lists: few rows, which a
+    function that takes them one by one reads many times faster."""
+    staged = as_summaries(rows, key, batch, time, tie, topics)
+    out = T.StructType([staged.schema[key], *(T.StructField(c, T.ArrayType(staged.schema[c].dataType)) for c in COLUMNS)])
+    return staged.mapInArrow(list_task(key), out)

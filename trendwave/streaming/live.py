@@ -84,7 +84,8 @@ def live_top_k(changelog: DataFrame, root: str, checkpoint: str, k: int = 10, ke
         paths = [f"{root}/latest/bucket={b}/v={v}" for b, v in older.items() if v is not None]
         if paths:
             rows = final_states(rows.unionByName(spark.read.schema(rows.schema).parquet(*paths)), key)
-        (rows.withColumns({"bucket": bucket, "v": F.lit(batch_id)}).write.partitionBy("bucket", "v")
+        # One task writes a bucket; else every task would add a file to each.
+        (rows.withColumns({"bucket": bucket, "v": F.lit(batch_id)}).repartition("bucket").write.partitionBy("bucket", "v")
          .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{root}/latest"))
         new = [f"{root}/latest/bucket={b}/v={batch_id}" for b in touched]
         best = f"{root}/contenders/v={batch_id}"

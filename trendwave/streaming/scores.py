@@ -16,8 +16,10 @@ before it and the block before it.  Rows in time order read and write the latest
 only; a late row goes back along the blocks to its own, and no further.  What it then
 costs is in proportion to the rows it corrects.
 
-Before the shuffle each task reduces its rows to one per key and batch, so a hot key
-sends few rows to the task that holds its state.
+Before the shuffle each task reduces its rows to one summary per key and batch, so a hot
+key sends few of them to the task that holds its state.  Spark hands rows to and from the
+state one at a time, so the summaries of a key travel as lists in one row, and so do its
+changelog rows until they are parted again.
 
 :func:`trend_stream` is the whole analyzer: message log, Avro decode,
 accepted rows, batch of log time, decayed score per event.
@@ -34,7 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from trendwave.defaults import ALPHA, PERIOD_MS
-from trendwave.functions.batch_summaries import COLUMNS, combine, summarised
+from trendwave.functions.batch_summaries import COLUMNS, combine, listed_summaries
 from trendwave.functions.decay_fold import ZERO_STATE, step
 from trendwave.operators.prepare import arrival_scoring_rows
 
@@ -76,7 +78,10 @@ def latest_versions(changelog: DataFrame, key: str = "event_id") -> DataFrame:
 
 
 class DecayedScoreProcessor(StatefulProcessor):
-    """The decayed score of a key after each of its batches, with an optional initial value."""
+    """The decayed score of a key after each of its batches, with an optional initial value.
+
+    Rows hold lists: in, the columns of a key's summaries; out, those of its changelog.
+    """
 
     def __init__(self, key: str, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
                  late: str = "rewind", mode: str = "all"):
@@ -102,9 +107,9 @@ class DecayedScoreProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         new: dict[int, dict[int, tuple]] = {}
         for row in rows:
-            b, *summary = (row[c] for c in COLUMNS)
-            found = new.setdefault(b // BLOCK, {})
-            found[b] = combine(found[b], tuple(summary)) if b in found else tuple(summary)
+            for b, *summary in zip(*(row[c] for c in COLUMNS), strict=True):
+                found = new.setdefault(b // BLOCK, {})
+                found[b] = combine(found[b], tuple(summary)) if b in found else tuple(summary)
         if not new:
             return
         start, later = min(new), []
@@ -126,11 +131,13 @@ class DecayedScoreProcessor(StatefulProcessor):
                     previous, state = before, own
             for b, summary in new.get(number, {}).items():
                 summaries[b] = combine(summaries[b], summary) if b in summaries else summary
-            ordered, held = sorted(summaries), state
+            ordered, held, changed = sorted(summaries), state, []
             for b in ordered:
                 state = self._after(state, summaries[b])
                 if b >= since:
-                    yield self.row(key[0], b, *state)
+                    changed.append((b, *state))
+            if changed:
+                yield self.row(key[0], *map(list, zip(*changed, strict=True)))
             self.blocks.updateValue((number,), (previous, *held[1:], json.dumps([(b, *summaries[b]) for b in ordered])))
             previous = number
         if previous != latest:
@@ -160,8 +167,11 @@ def decayed_scores_stream(rows: DataFrame, key: str = "event_id", batch: str = "
     """
     use_rocksdb_state(rows.sparkSession)
     initial = None if seed is None else seed.select(key, *STATE_SCHEMA.names[1:]).groupBy(key)
-    return summarised(rows, key, batch, time, tie, topics).groupBy(key).transformWithState(
-        DecayedScoreProcessor(key, period_ms, alpha, late, mode), changelog_schema(rows.schema[key]), "Append", "None", initialState=initial)
+    found, *columns = changelog_schema(rows.schema[key])
+    lists = T.StructType([found, *(T.StructField(c.name, T.ArrayType(c.dataType)) for c in columns)])
+    changes = listed_summaries(rows, key, batch, time, tie, topics).groupBy(key).transformWithState(
+        DecayedScoreProcessor(key, period_ms, alpha, late, mode), lists, "Append", "None", initialState=initial)
+    return changes.select(key, F.inline(F.arrays_zip(*(c.name for c in columns))))
 
 
 def trend_stream(decoded: DataFrame, period_ms: int = PERIOD_MS, alpha: float = ALPHA,
