@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tests.compare import assert_same_rows, spark_rows
 from trendwave.functions import avro
@@ -138,6 +142,69 @@ def test_summaries_of_a_key_reach_its_state_in_one_row_per_task(spark):
     assert sum(sum(r.n) for r in passed) == 2000
 
 
+class _Parents(StatefulProcessor):
+    """Per row, the parent of the process that passed it on and that of its own."""
+
+    def init(self, handle):
+        pass
+
+    def handleInputRows(self, key, rows, timerValues):
+        yield from (Row(before=r.parent, here=os.getppid()) for r in rows)
+
+    def close(self):
+        pass
+
+
+def test_python_processes_serve_both_rows_and_state(spark):
+    root = new_folder(spark, "test-workers")
+    _land(spark, PARTS[:1], ROWS, f"{root}/in")
+    rows = _read(spark, f"{root}/in", ROWS)
+    scores.decayed_scores_stream(rows)
+    passed = rows.select(F.lit(0).alias("parent")).mapInArrow(
+        lambda batches: (b.set_column(0, "parent", pa.array([os.getppid()] * b.num_rows, pa.int32())) for b in batches), "parent int")
+    seen = passed.groupBy("parent").transformWithState(_Parents(), "before int, here int", "Append", "None")
+    run_to_end(write_stream(seen, f"{root}/out", f"{root}/ck", trigger=DRAIN))
+    found = spark.read.parquet(f"{root}/out").collect()
+    assert len(found) == len(PARTS[0]) and all(r.before == r.here for r in found)
+
+
+class _CountedState:
+    """A state store in memory that counts its calls."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def getValueState(self, name, *schemas):
+        return self
+
+    getMapState = getValueState
+
+    def get(self):
+        return self.getValue(None)
+
+    def update(self, value):
+        self.updateValue(None, value)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.values.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+
+def test_calls_to_the_state_do_not_grow_with_the_keys():
+    state = _CountedState()
+    processor = scores.DecayedScoreProcessor("k")
+    processor.init(state)
+    columns = Row("k", *COLUMNS)
+    for batch in (10, 11, 40):
+        rows = [columns(f"k{i}", [batch], [1], [batch * 10_000], [batch * 10_000], [1], [i], [None]) for i in range(500)]
+        assert len(list(processor.handleInputRows((0,), iter(rows), None))) == 500
+    assert state.calls <= 15
+
+
 def test_stream_resumes_from_checkpoint(spark):
     root = new_folder(spark, "test-resume")
     for part in PARTS:

@@ -1,7 +1,7 @@
 """Decayed trend scores kept as Structured Streaming state.
 
-:func:`decayed_scores_stream` is the core operator: rows of accepted RSVPs are grouped
-by key, and one state per key is kept with no timeout.  The changelog has one row per
+:func:`decayed_scores_stream` is the core operator: rows of accepted RSVPs are folded
+by key, and the state of every key is kept with no timeout.  The changelog has one row per
 key and logical batch (the ``batch`` column); idle keys emit nothing.
 
 The logical batch is a column rather than the micro-batch itself: a trigger may cut a
@@ -11,10 +11,15 @@ again, which appends corrected changelog rows with a greater ``rsvp_count``.
 :func:`latest_versions` reads a changelog with one row per key and batch: the same rows
 in whatever order and cuts the stream arrived.
 
-The summaries lie in blocks, each an entry of RocksDB map state that knows the score
-before it and the block before it.  Rows in time order read and write the latest block
-only; a late row goes back along the blocks to its own, and no further.  What it then
-costs is in proportion to the rows it corrects.
+The summaries lie in blocks, each of which knows the score before it and the block before
+it.  Rows in time order read and write the latest block only; a late row goes back along
+the blocks to its own, and no further.  What it then costs is in proportion to the rows it
+corrects.
+
+Every call from Python to the state store takes far longer than folding a row.  Keys are
+therefore dealt to groups by a hash, and the blocks of one time that a group's keys have are
+one entry of its RocksDB map state.  A micro-batch reads and writes each entry once at most,
+so the calls grow with the time that it spans, not with the number of keys.
 
 Before the shuffle each task reduces its rows to one summary per key and batch, so a hot
 key sends few of them to the task that holds its state.  Spark hands rows to and from the
@@ -27,7 +32,7 @@ accepted rows, batch of log time, decayed score per event.
 
 from __future__ import annotations
 
-import json
+import pickle
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -50,8 +55,13 @@ STATE_SCHEMA = T.StructType([
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: By default, Spark runs functions over tables in other Python processes than functions over state.
+TRACEBACK_CONF = "spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled"
+
 #: Batches of a block.  It must not change while a checkpoint lives.
 BLOCK = 32
+#: Groups that keys are dealt to.  It must not change while a checkpoint lives.
+GROUPS = 512
 #: Number of the block that holds a seeded state; all others come after it.
 SEED = -(1 << 62)
 
@@ -66,6 +76,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(PROVIDER_CONF, ROCKSDB)
 
 
+def share_workers(spark: SparkSession) -> None:
+    """Let the Python processes that read and reduce rows serve the state as well.
+
+    Spark keeps a pool of processes for each set of environment variables, and shortened
+    tracebacks, which functions over state don't have, are one of these.
+    """
+    if spark.conf.get(TRACEBACK_CONF, None) is None:
+        spark.conf.set(TRACEBACK_CONF, "false")
+
+
 def changelog_schema(key_field: T.StructField, batch: str = "batch") -> T.StructType:
     """Columns of a score changelog: key, batch, topics, score, last_mtime, rsvp_count."""
     return T.StructType([key_field, T.StructField(batch, T.LongType())] + list(STATE_SCHEMA.fields))
@@ -77,8 +97,39 @@ def latest_versions(changelog: DataFrame, key: str = "event_id") -> DataFrame:
     return changelog.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
+class Blocks(dict):
+    """A group's blocks by number, each read from the state when it is first asked for.
+
+    A block holds for each key the block before it, the score, time and count before it, and
+    its summaries by batch.  The summaries stay packed until their key is folded.
+    """
+
+    def __init__(self, stored):
+        super().__init__()
+        self.stored = stored
+        self.changed: set[int] = set()
+
+    def __missing__(self, number: int) -> dict:
+        found = self.stored.getValue((number,))
+        self[number] = pickle.loads(found[0]) if found else {}
+        return self[number]
+
+    def get_key(self, number: int, key) -> tuple[int | None, tuple, dict[int, tuple]]:
+        """The block before it, the state before it, and its summaries by batch."""
+        previous, *before, summaries = self[number][key]
+        return previous, (None, *before), pickle.loads(summaries)
+
+    def set_key(self, number: int, key, previous: int | None, state: tuple, summaries: dict[int, tuple]) -> None:
+        self[number][key] = (previous, *state[1:], pickle.dumps(summaries))
+        self.changed.add(number)
+
+    def save(self) -> None:
+        for number in sorted(self.changed):
+            self.stored.updateValue((number,), (pickle.dumps(self[number]),))
+
+
 class DecayedScoreProcessor(StatefulProcessor):
-    """The decayed score of a key after each of its batches, with an optional initial value.
+    """The decayed score of each key of a group after each of its batches, with optional initial values.
 
     Rows hold lists: in, the columns of a key's summaries; out, those of its changelog.
     """
@@ -89,63 +140,70 @@ class DecayedScoreProcessor(StatefulProcessor):
             raise ValueError(f"unknown mode {mode!r}; use 'all' or 'first'")
         self.rule = period_ms, alpha, late
         self.mode = mode
+        self.key = key
         self.row = Row(key, "batch", *STATE_SCHEMA.names)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", "block long")
-        self.blocks = handle.getMapState("blocks", "block long", "previous long, score double, last_mtime long, rsvp_count long, batches string")
-
-    def _block(self, number: int) -> tuple[int | None, tuple, dict[int, tuple]]:
-        """The block before it, the state before it, and its summaries by batch."""
-        previous, score, last, count, batches = self.blocks.getValue((number,))
-        return previous, (None, score, last, count), {b: tuple(s) for b, *s in json.loads(batches)}
+        self.latest = handle.getValueState("latest", "blocks binary")
+        self.blocks = handle.getMapState("blocks", "block long", "keys binary")
 
     def _after(self, state: tuple, summary: tuple) -> tuple:
         n, latest, first, _, _, topics = summary
         return step(state, *((n, latest) if self.mode == "all" else (1, first)), topics, *self.rule)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        new: dict[int, dict[int, tuple]] = {}
+        new: dict[object, dict[int, dict[int, tuple]]] = {}
         for row in rows:
+            of_key = new.setdefault(row[self.key], {})
             for b, *summary in zip(*(row[c] for c in COLUMNS), strict=True):
-                found = new.setdefault(b // BLOCK, {})
+                found = of_key.setdefault(b // BLOCK, {})
                 found[b] = combine(found[b], tuple(summary)) if b in found else tuple(summary)
         if not new:
             return
-        start, later = min(new), []
-        latest = at = (self.latest.get() or (None,))[0]
+        stored = self.latest.get()
+        latest, blocks = pickle.loads(stored[0]) if stored else {}, Blocks(self.blocks)
+        for name, found in new.items():
+            changed: list[tuple] = []
+            latest[name] = self._fold(name, found, latest.get(name), blocks, changed)
+            yield self.row(name, *map(list, zip(*changed, strict=True)))
+        blocks.save()
+        self.latest.update((pickle.dumps(latest),))
+
+    def _fold(self, key, new: dict[int, dict[int, tuple]], latest: int | None, blocks: Blocks, changed: list[tuple]) -> int:
+        """Add new summaries to a key's blocks and its changelog rows to ``changed``; returns its latest block."""
+        start, later, at = min(new), [], latest
         while at is not None and at > start:
             later.append(at)
-            at = self._block(at)[0]
+            at = blocks[at][key][0]
         known, state, previous = {*later, at}, ZERO_STATE, at
         if at is not None and at < start:
-            _, state, summaries = self._block(at)
+            _, state, summaries = blocks.get_key(at, key)
             for b in sorted(summaries):
                 state = self._after(state, summaries[b])
         since = min(new[start])
         for number in sorted({*later, *new}):
             summaries: dict[int, tuple] = {}
             if number in known:
-                before, own, summaries = self._block(number)
+                before, own, summaries = blocks.get_key(number, key)
                 if number == start:
                     previous, state = before, own
             for b, summary in new.get(number, {}).items():
                 summaries[b] = combine(summaries[b], summary) if b in summaries else summary
-            ordered, held, changed = sorted(summaries), state, []
-            for b in ordered:
+            held = state
+            for b in sorted(summaries):
                 state = self._after(state, summaries[b])
                 if b >= since:
                     changed.append((b, *state))
-            if changed:
-                yield self.row(key[0], *map(list, zip(*changed, strict=True)))
-            self.blocks.updateValue((number,), (previous, *held[1:], json.dumps([(b, *summaries[b]) for b in ordered])))
+            blocks.set_key(number, key, previous, held, summaries)
             previous = number
-        if previous != latest:
-            self.latest.update((previous,))
+        return previous
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.blocks.updateValue((SEED,), (None, *(initialState[c] for c in STATE_SCHEMA.names[1:]), "[]"))
-        self.latest.update((SEED,))
+        blocks, names = Blocks(self.blocks), STATE_SCHEMA.names[1:]
+        for seed in initialState["seeds"]:
+            blocks.set_key(SEED, seed[self.key], None, (None, *(seed[c] for c in names)), {})
+        blocks.save()
+        self.latest.update((pickle.dumps(dict.fromkeys(blocks[SEED], SEED)),))
 
     def close(self) -> None:
         pass
@@ -166,10 +224,13 @@ def decayed_scores_stream(rows: DataFrame, key: str = "event_id", batch: str = "
     ``last_mtime`` and ``rsvp_count``.
     """
     use_rocksdb_state(rows.sparkSession)
-    initial = None if seed is None else seed.select(key, *STATE_SCHEMA.names[1:]).groupBy(key)
+    share_workers(rows.sparkSession)
+    group = F.pmod(F.xxhash64(key), F.lit(GROUPS)).alias("_group")
+    initial = None if seed is None else (
+        seed.groupBy(group).agg(F.collect_list(F.struct(key, *STATE_SCHEMA.names[1:])).alias("seeds")).groupBy("_group"))
     found, *columns = changelog_schema(rows.schema[key])
     lists = T.StructType([found, *(T.StructField(c.name, T.ArrayType(c.dataType)) for c in columns)])
-    changes = listed_summaries(rows, key, batch, time, tie, topics).groupBy(key).transformWithState(
+    changes = listed_summaries(rows, key, batch, time, tie, topics).select("*", group).groupBy("_group").transformWithState(
         DecayedScoreProcessor(key, period_ms, alpha, late, mode), lists, "Append", "None", initialState=initial)
     return changes.select(key, F.inline(F.arrays_zip(*(c.name for c in columns))))
 
